@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .._col import as_col
 
@@ -34,7 +35,7 @@ def strip_blank(c) -> Column:
     return F.regexp_replace(as_col(c), r"(?U)^\s+|\s+$", "")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC normalisation; Spark has no built-in for it."""
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
