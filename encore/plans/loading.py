@@ -51,7 +51,9 @@ def load_event_log(wh: Warehouse, lines: DataFrame, paths: Sequence[str] | None
     scratch = scratch_path(wh.spark, "parsed-events")
     parsed.write.parquet(scratch)
     parsed = wh.spark.read.parquet(scratch)
-    wh.append(EVENT_QUARANTINE, raw_json.event_quarantine(parsed), tag)
+    # Staging is published last: its tagged batch marks the step as done.
+    if tag is None or not wh.has_batch(EVENT_QUARANTINE, tag):
+        wh.append(EVENT_QUARANTINE, raw_json.event_quarantine(parsed), tag)
     wh.append(schemas.STAGING_EVENTS.name, raw_json.good_events(parsed), tag)
     return parsed
 
@@ -62,7 +64,8 @@ def load_song_files(wh: Warehouse, docs: DataFrame, tag: str | None = None) -> D
     scratch = scratch_path(wh.spark, "parsed-songs")
     parsed.write.parquet(scratch)
     parsed = wh.spark.read.parquet(scratch)
-    wh.append(SONG_QUARANTINE, raw_json.song_quarantine(parsed), tag)
+    if tag is None or not wh.has_batch(SONG_QUARANTINE, tag):
+        wh.append(SONG_QUARANTINE, raw_json.song_quarantine(parsed), tag)
     wh.append(schemas.STAGING_SONGS.name, raw_json.good_songs(parsed), tag)
     return parsed
 
