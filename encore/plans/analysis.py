@@ -154,3 +154,131 @@ def heavy_hitter_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_plays_by_level(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """A reproducible 10% sample of plays, at the same rate in every level."""
     return sketches.stratified_sample(_plays(spark, data_dir), "level", 0.1, seed)
+
+
+# Reference SQL (DuckDB dialect) over views named like the stored tables.
+_DAY = "CAST(TIMESTAMP '1970-01-01 00:00:00' + to_seconds(CAST({c} // 1000 AS BIGINT)) AS DATE)"
+
+NULL_REPORT_SQL = """
+SELECT 'staged_events' AS table_name, 'ts' AS column_name, count(*) FILTER (WHERE ts IS NULL) AS null_count,
+       count(*) AS rows_total FROM staged_events
+UNION ALL SELECT 'staged_events', 'userId', count(*) FILTER (WHERE userId IS NULL), count(*) FROM staged_events
+UNION ALL SELECT 'staged_songs', 'song_id', count(*) FILTER (WHERE song_id IS NULL), count(*) FROM staged_songs
+UNION ALL SELECT 'staged_songs', 'artist_id', count(*) FILTER (WHERE artist_id IS NULL), count(*) FROM staged_songs
+"""
+
+DUPLICATE_KEY_REPORT_SQL = """
+SELECT 'users' AS table_name, CAST(user_id AS VARCHAR) AS key_value, count(*) AS row_count FROM (
+  SELECT DISTINCT userId AS user_id, firstName, lastName, gender, level FROM staged_events WHERE userId IS NOT NULL)
+GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'songs', song_id, count(*) FROM (
+  SELECT DISTINCT song_id, title, artist_id, year, duration FROM staged_songs WHERE song_id IS NOT NULL)
+GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'artists', artist_id, count(*) FROM (
+  SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude FROM staged_songs
+  WHERE artist_id IS NOT NULL) GROUP BY 2 HAVING count(*) > 1
+"""
+
+_TEXT_LIMITS_EVENTS = {"artist": 65535, "auth": 256, "firstName": 256, "gender": 1, "lastName": 256,
+                       "level": 4, "location": 256, "method": 3, "page": 256, "song": 256, "userAgent": 256}
+_TEXT_LIMITS_SONGS = {"artist_id": 256, "artist_location": 256, "artist_name": 65535, "song_id": 256,
+                      "title": 256}
+
+STRING_LENGTH_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE octet_length(encode({c})) > {n}) "
+     f"AS violations, CAST(max(octet_length(encode({c}))) AS INT) AS max_bytes FROM {t} "
+     f"HAVING count(*) FILTER (WHERE octet_length(encode({c})) > {n}) > 0"
+     for t, limits in (("staged_events", _TEXT_LIMITS_EVENTS), ("staged_songs", _TEXT_LIMITS_SONGS))
+     for c, n in limits.items()])
+
+ORPHAN_KEY_REPORT_SQL = """
+SELECT 'users' AS dimension, CAST(user_id AS VARCHAR) AS key_value, count(*) AS plays FROM prior_songplays
+WHERE user_id NOT IN (SELECT user_id FROM prior_users) GROUP BY 2
+UNION ALL SELECT 'songs', song_id, count(*) FROM prior_songplays
+WHERE song_id NOT IN (SELECT song_id FROM staged_songs WHERE song_id IS NOT NULL) GROUP BY 2
+UNION ALL SELECT 'artists', artist_id, count(*) FROM prior_songplays
+WHERE artist_id NOT IN (SELECT artist_id FROM staged_songs WHERE artist_id IS NOT NULL) GROUP BY 2
+"""
+
+UNMATCHED_PLAYS_SQL = """
+SELECT ts, userId, sessionId, itemInSession, song, artist,
+  CASE WHEN song IS NULL OR artist IS NULL THEN 'no_song'
+       WHEN NOT EXISTS (SELECT 1 FROM staged_songs s WHERE s.title = e.song AND s.artist_name = e.artist) THEN 'no_match'
+       ELSE 'no_ids' END AS reason
+FROM staged_events e
+WHERE page = 'NextSong' AND ts IS NOT NULL AND userId IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM staged_songs s WHERE s.title = e.song AND s.artist_name = e.artist
+                  AND s.song_id IS NOT NULL AND s.artist_id IS NOT NULL)
+"""
+
+CATALOGUE_TITLE_CONFLICTS_SQL = """
+SELECT c.title, c.artist_name, c.song_ids,
+  (SELECT count(*) FROM staged_events e WHERE e.page = 'NextSong' AND e.ts IS NOT NULL AND e.userId IS NOT NULL
+     AND e.song = c.title AND e.artist = c.artist_name) AS plays
+FROM (SELECT title, artist_name, count(DISTINCT song_id) AS song_ids FROM staged_songs
+      WHERE title IS NOT NULL AND artist_name IS NOT NULL AND song_id IS NOT NULL
+      GROUP BY 1, 2 HAVING count(DISTINCT song_id) >= 2) c
+"""
+
+REPEATED_EVENT_REPORT_SQL = """
+SELECT userId, sessionId, ts, page, song, artist, sum(n) AS copies, count(*) AS variants FROM (
+  SELECT *, count(*) AS n FROM staged_events GROUP BY ALL)
+GROUP BY userId, sessionId, ts, page, song, artist HAVING sum(n) >= 2
+"""
+
+_LEVEL_ROWS = """(SELECT DISTINCT userId AS user_id, ts, itemInSession, lower(trim(level)) AS level
+  FROM staged_events WHERE userId IS NOT NULL AND ts IS NOT NULL AND level IS NOT NULL)"""
+
+LEVEL_CHANGE_EVENTS_SQL = f"""
+SELECT user_id, ts, prev AS from_level, level AS to_level FROM (
+  SELECT *, lag(level) OVER (PARTITION BY user_id ORDER BY ts, itemInSession NULLS FIRST, level) AS prev
+  FROM {_LEVEL_ROWS}) WHERE prev IS NOT NULL AND prev <> level
+"""
+
+USER_LEVEL_HISTORY_SQL = f"""
+SELECT user_id, level, ts AS valid_from,
+       lead(ts) OVER (PARTITION BY user_id ORDER BY ts, itemInSession NULLS FIRST, level) AS valid_to,
+       lead(ts) OVER (PARTITION BY user_id ORDER BY ts, itemInSession NULLS FIRST, level) IS NULL AS is_current
+FROM (SELECT *, lag(level) OVER (PARTITION BY user_id ORDER BY ts, itemInSession NULLS FIRST, level) AS prev
+      FROM {_LEVEL_ROWS}) WHERE prev IS NULL OR prev <> level
+"""
+
+SESSION_SUMMARY_SQL = """
+SELECT userId AS user_id, sessionId AS session_id, min(ts) AS first_ts, max(ts) AS last_ts,
+       max(ts) - min(ts) AS duration_ms, count(*) AS events, count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       count(DISTINCT CASE WHEN page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL
+                           THEN struct_pack(s := song, a := artist) END) AS distinct_songs
+FROM (SELECT DISTINCT * FROM staged_events WHERE userId IS NOT NULL AND sessionId IS NOT NULL AND ts IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+SESSIONIZE_BY_GAP_SQL = """
+SELECT user_id, CAST(session_seq AS INT) AS session_seq, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS events
+FROM (SELECT *, sum(CASE WHEN prev IS NULL OR ts - prev > 1800000 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session_seq
+      FROM (SELECT *, lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS prev
+            FROM (SELECT DISTINCT userId AS user_id, ts FROM staged_events WHERE userId IS NOT NULL AND ts IS NOT NULL)))
+GROUP BY user_id, session_seq
+"""
+
+SONG_TRANSITIONS_SQL = """
+SELECT from_artist, from_song, to_artist, to_song, count(*) AS transitions FROM (
+  SELECT artist AS from_artist, song AS from_song,
+         lead(artist) OVER w AS to_artist, lead(song) OVER w AS to_song, lead(ts) OVER w AS nts
+  FROM (SELECT DISTINCT * FROM staged_events WHERE page = 'NextSong' AND userId IS NOT NULL
+        AND sessionId IS NOT NULL AND ts IS NOT NULL AND song IS NOT NULL AND artist IS NOT NULL)
+  WINDOW w AS (PARTITION BY userId, sessionId ORDER BY ts, itemInSession NULLS FIRST, song, artist))
+WHERE nts IS NOT NULL GROUP BY ALL
+"""
+
+NORMALIZED_TITLE_MATCH_SQL = """
+SELECT DISTINCT e.ts AS start_time, e.userId AS user_id, e.level, s.song_id, s.artist_id,
+       e.sessionId AS session_id, e.location, e.userAgent AS user_agent
+FROM staged_events e JOIN staged_songs s
+  ON lower(trim(regexp_replace(nfc_normalize(e.song), '\\s+', ' ', 'g'))) = lower(trim(regexp_replace(nfc_normalize(s.title), '\\s+', ' ', 'g')))
+ AND lower(trim(regexp_replace(nfc_normalize(e.artist), '\\s+', ' ', 'g'))) = lower(trim(regexp_replace(nfc_normalize(s.artist_name), '\\s+', ' ', 'g')))
+WHERE e.page = 'NextSong' AND e.ts IS NOT NULL AND e.userId IS NOT NULL
+  AND s.song_id IS NOT NULL AND s.artist_id IS NOT NULL
+"""

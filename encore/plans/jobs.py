@@ -270,3 +270,54 @@ def upsert_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = raw_json.good_songs(parsed)
     wh.replace("songs", merge_songs(wh.read("songs"), delivered))
     return wh.read("songs")
+
+
+# Reference SQL (DuckDB dialect) over views named like the stored tables.
+_PLAY_ROWS = """(SELECT DISTINCT e.ts AS start_time, e.userId AS user_id, e.level, s.song_id, s.artist_id,
+       e.sessionId AS session_id, e.location, e.userAgent AS user_agent
+  FROM staged_events e JOIN staged_songs s ON e.song = s.title AND e.artist = s.artist_name
+  WHERE e.page = 'NextSong' AND e.ts IS NOT NULL AND e.userId IS NOT NULL
+    AND s.song_id IS NOT NULL AND s.artist_id IS NOT NULL)"""
+_ORDER8 = ("start_time NULLS FIRST, user_id NULLS FIRST, level NULLS FIRST, song_id NULLS FIRST, "
+           "artist_id NULLS FIRST, session_id NULLS FIRST, location NULLS FIRST, user_agent NULLS FIRST")
+
+APPEND_NEW_SONGPLAYS_SQL = f"""
+SELECT (SELECT max(songplay_id) FROM prior_songplays) + row_number() OVER (ORDER BY {_ORDER8}) AS songplay_id, *
+FROM (SELECT * FROM {_PLAY_ROWS} c WHERE NOT EXISTS (
+  SELECT 1 FROM prior_songplays p WHERE p.start_time IS NOT DISTINCT FROM c.start_time
+    AND p.user_id IS NOT DISTINCT FROM c.user_id AND p.level IS NOT DISTINCT FROM c.level
+    AND p.song_id IS NOT DISTINCT FROM c.song_id AND p.artist_id IS NOT DISTINCT FROM c.artist_id
+    AND p.session_id IS NOT DISTINCT FROM c.session_id AND p.location IS NOT DISTINCT FROM c.location
+    AND p.user_agent IS NOT DISTINCT FROM c.user_agent))
+"""
+
+_ON_DAY = "CAST(TIMESTAMP '1970-01-01 00:00:00' + to_seconds(CAST(start_time // 1000 AS BIGINT)) AS DATE) = DATE '2025-12-01'"
+
+REPLACE_DAY_OF_PLAYS_SQL = f"""
+SELECT * FROM prior_songplays WHERE NOT ({_ON_DAY})
+UNION ALL
+SELECT (SELECT max(songplay_id) FROM prior_songplays) + row_number() OVER (ORDER BY {_ORDER8}) AS songplay_id, *
+FROM {_PLAY_ROWS} WHERE {_ON_DAY}
+"""
+
+EXPORT_PLAYS_BY_MONTH_SQL = f"""
+SELECT CAST(year(d) AS INT) AS year, CAST(month(d) AS INT) AS month, count(*) AS plays
+FROM (SELECT CAST(TIMESTAMP '1970-01-01 00:00:00' + to_seconds(CAST(start_time // 1000 AS BIGINT)) AS DATE) AS d
+      FROM {_PLAY_ROWS}) GROUP BY 1, 2
+"""
+
+DEDUPE_STAGED_EVENTS_SQL = "SELECT DISTINCT * FROM staged_events"
+
+UPSERT_USERS_SQL = """
+WITH src AS (
+  SELECT user_id, first_name, last_name, gender, level FROM (
+    SELECT userId AS user_id, firstName AS first_name, lastName AS last_name, gender, level,
+           row_number() OVER (PARTITION BY userId ORDER BY ts DESC NULLS LAST, itemInSession DESC NULLS LAST,
+             level DESC NULLS LAST, firstName DESC NULLS LAST, lastName DESC NULLS LAST, gender DESC NULLS LAST) AS r
+    FROM staged_events WHERE userId IS NOT NULL) WHERE r = 1),
+tgt AS (
+  SELECT user_id, first_name, last_name, gender, level FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY level DESC NULLS LAST, first_name DESC NULLS LAST,
+             last_name DESC NULLS LAST, gender DESC NULLS LAST) AS r FROM prior_users) WHERE r = 1)
+SELECT * FROM src UNION ALL SELECT * FROM tgt WHERE user_id NOT IN (SELECT user_id FROM src)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same, duck
-from encore.plans import reports, star_tables
+from encore.plans import analysis, jobs, reports, star_tables
 
 CASES = [
     (star_tables.filter_play_events, star_tables.FILTER_PLAY_EVENTS_SQL),
@@ -39,6 +39,24 @@ CASES = [
     (reports.churned_users, reports.CHURNED_USERS_SQL),
     (reports.catalogue_by_artist, reports.CATALOGUE_BY_ARTIST_SQL),
     (reports.plays_enriched, reports.PLAYS_ENRICHED_SQL),
+    (analysis.null_report, analysis.NULL_REPORT_SQL),
+    (analysis.string_length_violations, analysis.STRING_LENGTH_VIOLATIONS_SQL),
+    (analysis.orphan_key_report, analysis.ORPHAN_KEY_REPORT_SQL),
+    (analysis.unmatched_plays, analysis.UNMATCHED_PLAYS_SQL),
+    (analysis.catalogue_title_conflicts, analysis.CATALOGUE_TITLE_CONFLICTS_SQL),
+    (analysis.repeated_event_report, analysis.REPEATED_EVENT_REPORT_SQL),
+    (analysis.level_change_events, analysis.LEVEL_CHANGE_EVENTS_SQL),
+    (analysis.user_level_history, analysis.USER_LEVEL_HISTORY_SQL),
+    (analysis.session_summary, analysis.SESSION_SUMMARY_SQL),
+    (analysis.sessionize_by_gap, analysis.SESSIONIZE_BY_GAP_SQL),
+    (analysis.song_transitions, analysis.SONG_TRANSITIONS_SQL),
+    (analysis.normalized_title_match, analysis.NORMALIZED_TITLE_MATCH_SQL),
+    (jobs.bucketed_staging_build, star_tables.ASSIGN_PLAY_IDS_SQL),
+    (jobs.append_new_songplays, jobs.APPEND_NEW_SONGPLAYS_SQL),
+    (jobs.replace_day_of_plays, jobs.REPLACE_DAY_OF_PLAYS_SQL),
+    (jobs.export_plays_by_month, jobs.EXPORT_PLAYS_BY_MONTH_SQL),
+    (jobs.dedupe_staged_events, jobs.DEDUPE_STAGED_EVENTS_SQL),
+    (jobs.upsert_users, jobs.UPSERT_USERS_SQL),
 ]
 
 
