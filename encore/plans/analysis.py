@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.text import match_key
-from ..operators import quality, sketches, star, timeline
+from ..operators import graph, quality, sketches, star, timeline
 from ..sources import staged
 
 
@@ -129,6 +129,23 @@ def song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.song_transitions(_ev(spark, data_dir))
 
 
+# -- graphs -----------------------------------------------------------------------------
+
+def artist_listening_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists grouped into communities linked by being played in one session."""
+    return graph.artist_components(_plays(spark, data_dir))
+
+
+def song_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random-walk (PageRank) score of each song over session transitions."""
+    return graph.transition_rank(timeline.song_transitions(_ev(spark, data_dir)))
+
+
+def similar_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each song's five most similar songs by cosine similarity of listener sets."""
+    return graph.similar_songs(_plays(spark, data_dir))
+
+
 # -- sketches and samples ----------------------------------------------------------------
 
 def approx_listeners_per_song(spark: SparkSession, data_dir: str) -> DataFrame:

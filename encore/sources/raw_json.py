@@ -93,16 +93,18 @@ def _check_paths(spec: schemas.TableSpec, paths: Sequence[str] | None) -> list[s
     return paths
 
 
-def parse_event_lines(lines: DataFrame, paths: Sequence[str] | None = None) -> DataFrame:
+def parse_event_lines(lines: DataFrame, paths: Sequence[str] | None = None,
+                      keep: Sequence[str] = ()) -> DataFrame:
     """Judge and convert every log line.
 
     Input columns: log_file, line_no, file_time, line. Output: those minus ``line``, plus
     ``blank`` (line empty or white space only), ``reason`` and ``column_name`` (NULL for a
     good line), and the 18 typed staging columns (NULL for blank and bad lines).
     ``paths`` maps the nth JSON path to the nth column; a list of the wrong length is
-    rejected before any data is read.
+    rejected before any data is read. ``keep`` names input columns to carry through.
     """
     spec = schemas.STAGING_EVENTS
+    keep = list(keep)
     paths = _check_paths(spec, paths)
     line = F.col("line")
     blank = line.rlike(_WS_ONLY)
@@ -110,16 +112,16 @@ def parse_event_lines(lines: DataFrame, paths: Sequence[str] | None = None) -> D
     one_object = (wrapped.isNotNull() & line.rlike(_STARTS_OBJECT)
                   & (F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1))
     parsed = lines.select(
-        "log_file", "line_no", "file_time", blank.alias("blank"),
+        "log_file", "line_no", "file_time", *keep, blank.alias("blank"),
         F.when(~blank & one_object, F.variant_get(wrapped, "$[0]", "variant")).alias("_obj"),
     )
-    keep = ["log_file", "line_no", "file_time", "blank", "_obj"]
-    typed = fence(_typed_columns(fence(parsed), "_obj", spec, paths, keep))
+    carried = ["log_file", "line_no", "file_time", *keep, "blank", "_obj"]
+    typed = fence(_typed_columns(fence(parsed), "_obj", spec, paths, carried))
     malformed = ~F.col("blank") & F.col("_obj").isNull()
     reason = F.when(malformed, F.lit("malformed")).when(F.col("_obj").isNotNull(), F.col("_reason"))
     good = F.col("_obj").isNotNull() & F.col("_reason").isNull()
     return typed.select(
-        "log_file", "line_no", "file_time", "blank", reason.alias("reason"),
+        "log_file", "line_no", "file_time", *keep, "blank", reason.alias("reason"),
         F.when(F.col("_obj").isNotNull(), F.col("_column")).alias("column_name"),
         *[F.when(good, F.col(c)).alias(c) for c in spec.names])
 
