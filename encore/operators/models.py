@@ -195,8 +195,11 @@ def fit_factors(plays: DataFrame, rank: int = 16, reg: float = 0.05, alpha: floa
     songs = _indexed(plays)
     counts = (plays.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays"))
               .join(songs, "song_id"))
+    # One block per core: the factor blocks are the unit of parallel work.
+    blocks = max(1, plays.sparkSession.sparkContext.defaultParallelism)
     als = ALS(rank=rank, maxIter=15, regParam=reg, alpha=alpha, implicitPrefs=True, userCol="user_id",
-              itemCol="song_ix", ratingCol="plays", coldStartStrategy="drop", seed=seed, nonnegative=True)
+              itemCol="song_ix", ratingCol="plays", coldStartStrategy="drop", seed=seed, nonnegative=True,
+              numUserBlocks=blocks, numItemBlocks=blocks)
     return als.fit(counts), songs
 
 
@@ -287,14 +290,16 @@ def daily_plays(events: DataFrame) -> DataFrame:
 
 
 def forecast_daily_plays(events: DataFrame, last_training_day: date, horizon: int = 7,
-                         history_days: int = 28, backtests: int = 4) -> DataFrame:
+                         history_days: int = 28, backtests: int = 8, margin: float = 0.03) -> DataFrame:
     """Forecast the ``horizon`` days after ``last_training_day`` from training days only.
 
     Candidate forecasters over the last ``history_days`` (mean, median, lower quantiles,
     and the mean scaled by a weekday profile) are scored by mean absolute percentage
     error on ``backtests`` rolling weekly origins inside the training period; the best
-    is applied at the real origin. The daily series is one row per day, so every step
-    is a small grouped aggregate."""
+    is applied at the real origin. The plain mean is the reference: another method must
+    beat it by ``margin`` (relative) on the backtests to be chosen, so noise in a short
+    history does not pick a fragile method. The daily series is one row per day, so
+    every step is a small grouped aggregate."""
     series = daily_plays(events).where(F.col("day") <= F.lit(last_training_day))
     origins = [last_training_day - timedelta(days=7 * b) for b in range(backtests, -1, -1)]
 
@@ -326,7 +331,8 @@ def forecast_daily_plays(events: DataFrame, last_training_day: date, horizon: in
     targets = window_of("target", -1, horizon).where(F.col("origin") < F.lit(last_training_day)).withColumn("wd", weekday)
     errors = (predictions(targets).where(F.col("plays") > 0)
               .groupBy("method").agg(F.avg(F.abs(F.col("plays") - F.col("forecast")) / F.col("plays")).alias("mape")))
-    best = errors.orderBy("mape", "method").limit(1)
+    handicap = F.when(F.col("method") == "mean", F.lit(1.0)).otherwise(F.lit(1.0 + margin))
+    best = errors.orderBy(F.col("mape") * handicap, "method").limit(1)
     future = events.sparkSession.createDataFrame(
         [(last_training_day, last_training_day + timedelta(days=i)) for i in range(1, horizon + 1)], "origin date, day date")
     future = future.withColumn("plays", F.lit(None).cast("double")).withColumn("wd", weekday)
