@@ -292,6 +292,8 @@ PLAYS_ENRICHED_SQL = f"""
 SELECT p.*, u.first_name, u.last_name, u.gender, s.title, s.duration, a.name AS artist_name,
        CAST(hour({_SECOND.format(c='p.start_time')}) AS INT) AS hour,
        CAST(dayofweek({_SECOND.format(c='p.start_time')}) AS INT) AS weekday
-FROM {_PLAYS} p LEFT JOIN ({USERS_LATEST_LEVEL_SQL}) u USING (user_id)
-LEFT JOIN ({SONGS_ONE_ROW_SQL}) s USING (song_id) LEFT JOIN ({ARTISTS_ONE_ROW_SQL}) a USING (artist_id)
+FROM {_PLAYS} p LEFT JOIN (SELECT user_id, first_name, last_name, gender FROM ({USERS_LATEST_LEVEL_SQL})) u
+  ON u.user_id = p.user_id
+LEFT JOIN (SELECT song_id, title, duration FROM ({SONGS_ONE_ROW_SQL})) s ON s.song_id = p.song_id
+LEFT JOIN (SELECT artist_id, name FROM ({ARTISTS_ONE_ROW_SQL})) a ON a.artist_id = p.artist_id
 """

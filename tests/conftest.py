@@ -1,18 +1,13 @@
-"""Shared fixtures: one local Spark session, the data folders, and a DuckDB comparison helper."""
+"""Shared fixtures: one local Spark session and the data folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
-from decimal import Decimal
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["event_lines", "song_docs", "staged_events", "staged_songs", "prior_songplays", "prior_users"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -42,47 +37,3 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf01(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        p = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(p):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
-    if isinstance(v, Decimal):
-        return round(float(v), 9)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    return v
-
-
-def _key(row):
-    return tuple((x is not None, str(type(x)), x) for x in row)
-
-
-def rows_of(df, columns=None):
-    cols = columns or df.columns
-    return sorted((tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect()), key=_key)
-
-
-def sql_rows(con, sql, columns):
-    rel = con.sql(sql)
-    names = rel.columns
-    idx = [names.index(c) for c in columns]
-    return sorted((tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()), key=_key)
-
-
-def assert_same(df, con, sql, columns=None):
-    columns = columns or df.columns
-    got = rows_of(df, columns)
-    want = sql_rows(con, sql, columns)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    assert got == want

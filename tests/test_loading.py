@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from conftest import rows_of
+from helpers import rows_of
 from json_rules import judge_doc, judge_line
 from encore import schemas
 from encore.plans import loading

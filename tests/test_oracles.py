@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same, duck
+from helpers import assert_same, duck
 from encore.plans import analysis, jobs, reports, star_tables
 
 CASES = [

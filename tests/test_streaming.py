@@ -10,7 +10,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from helpers import rows_of
 from encore.functions import calendar as cal
 from encore.operators import conform, timeline
 from encore.sources import raw_json
