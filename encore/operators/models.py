@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions import calendar as cal
 from .keys import sequential_ids
+from .scalars import with_scalars
 from .star import PLAY_PAGE
 from .timeline import level_change_events, _level_rows
 
@@ -134,7 +135,7 @@ def segment_features(events: DataFrame) -> DataFrame:
         (F.count_if(F.lower(F.trim(F.col("level"))) == "paid") / F.count(F.lit(1))).alias("x5"))
     cols = ["x1", "x2", "x3", "x4", "x5"]
     stats = agg.agg(*[F.avg(c).alias(f"m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"s_{c}") for c in cols])
-    z = agg.crossJoin(F.broadcast(stats)).select("user_id", *[
+    z = with_scalars(agg, stats).select("user_id", *[
         F.when(F.col(f"s_{c}") > 0, (F.col(c) - F.col(f"m_{c}")) / F.col(f"s_{c}")).otherwise(F.lit(0.0)).alias(c)
         for c in cols])
     return z
@@ -149,12 +150,14 @@ def listener_segments(events: DataFrame, k: int = 5, seed: int = 7, max_rounds:
     model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-9).fit(vec)
     assigned = model.transform(vec).select("user_id", *cols, F.col("prediction").cast("int").alias("segment"))
     for i in range(max_rounds):
-        means = assigned.groupBy("segment").agg(*[F.avg(c).alias(f"c_{c}") for c in cols])
-        # k rows of means: a bounded table broadcast to every task.
-        dist = reduce(lambda a, b: a + b, [(F.col(c) - F.col(f"c_{c}")) ** 2 for c in cols])
-        scored = assigned.drop("segment").crossJoin(F.broadcast(means)).withColumn("_d", dist)
-        best = (scored.groupBy("user_id", *cols)
-                .agg(F.min_by("segment", F.struct("_d", "segment")).alias("segment")))
+        # k means of five numbers each: a bounded set brought to the driver and written
+        # into the distance expressions.
+        means = {r.segment: [r[f"c_{c}"] for c in cols] for r in
+                 assigned.groupBy("segment").agg(*[F.avg(c).alias(f"c_{c}") for c in cols]).collect()}
+        dists = [F.struct(reduce(lambda a, b: a + b, [(F.col(c) - F.lit(m[j])) ** 2 for j, c in enumerate(cols)]).alias("d"),
+                          F.lit(s).alias("segment")) for s, m in sorted(means.items())]
+        best = assigned.select("user_id", *cols, F.least(*dists)["segment"].cast("int").alias("segment")) \
+            if len(dists) > 1 else assigned
         best = best.checkpoint()
         moved = best.join(assigned.select("user_id", F.col("segment").alias("_old")), "user_id") \
                     .where(F.col("segment") != F.col("_old")).limit(1).count()
@@ -229,10 +232,12 @@ def _top_unplayed(candidates: DataFrame, played: DataFrame, k: int) -> DataFrame
 def popularity_recommendations(train: DataFrame, catalogue: DataFrame, k: int = 10) -> DataFrame:
     played = train.select("user_id", "song_id").distinct()
     depth = played.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
-    top = _popular(train, catalogue, k + depth).select("song_id", F.col("_n").cast("double").alias("score"))
+    # The candidate list holds k plus the most songs any user played: enough for every
+    # user to keep k after removing their own plays, and bounded by the catalogue.
+    top = [(r.song_id, float(r._n)) for r in _popular(train, catalogue, k + depth).collect()]
+    candidates = F.array(*[F.struct(F.lit(s).alias("song_id"), F.lit(n).alias("score")) for s, n in top])
     users = train.select("user_id").distinct()
-    # The candidate list is bounded by k plus the most songs any user played.
-    return _top_unplayed(users.crossJoin(F.broadcast(top)), played, k)
+    return _top_unplayed(users.select("user_id", F.explode(candidates).alias("c")).select("user_id", "c.*"), played, k)
 
 
 def als_recommendations(train: DataFrame, catalogue: DataFrame, k: int = 10, rank: int = 16,
@@ -248,7 +253,7 @@ def als_recommendations(train: DataFrame, catalogue: DataFrame, k: int = 10, ran
     if blend:
         pop = train.groupBy("song_id").agg(F.count(F.lit(1)).alias("_n"))
         top = pop.agg(F.max("_n").alias("_m"))
-        scored = (scored.join(pop, "song_id", "left").crossJoin(F.broadcast(top))
+        scored = (with_scalars(scored.join(pop, "song_id", "left"), top)
                   .withColumn("score", F.col("score") + blend * F.coalesce(F.col("_n"), F.lit(0)) / F.col("_m")))
     return _top_unplayed(scored.select("user_id", "song_id", "score"), played, k)
 

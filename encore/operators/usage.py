@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import calendar as cal
 from ..functions.text import platform_of, region_code
+from .scalars import with_scalars
 from .star import PLAY_PAGE
 
 CANCEL_PAGE = "Cancellation Confirmation"
@@ -90,9 +91,8 @@ def platform_share(events: DataFrame) -> DataFrame:
     rows = events.where(F.col("userId").isNotNull())
     per = (rows.groupBy(platform_of("userAgent").alias("platform"))
            .agg(F.countDistinct("userId").alias("users"), F.count(F.lit(1)).alias("events")))
-    # The grand total is one row; a cross join with one row is a broadcast of one value.
     total = rows.agg(F.count(F.lit(1)).alias("_total"))
-    return (per.crossJoin(F.broadcast(total))
+    return (with_scalars(per, total)
             .select("platform", "users", "events", (F.col("events") / F.col("_total")).alias("share")))
 
 

@@ -20,6 +20,7 @@ from .. import schemas
 from ..functions import calendar as cal
 from ..operators import conform, star
 from ..operators.keys import sequential_ids
+from ..operators.scalars import with_scalars
 from ..session import scratch_path
 from ..sources import raw_json, staged
 from ..sources.warehouse import Warehouse
@@ -113,8 +114,7 @@ def table_profile(wh: Warehouse) -> DataFrame:
         rows = df.agg(F.count(F.lit(1)).alias("row_count"),
                       F.count_distinct(F.col(t.names[0])).alias("distinct_keys"))
         distinct_rows = df.select(*cols).distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-        # Both sides are single-row aggregates.
-        parts.append(rows.crossJoin(distinct_rows).select(
+        parts.append(with_scalars(rows, distinct_rows).select(
             F.lit(t.name).alias("table_name"), "row_count", "distinct_rows", "distinct_keys"))
     return reduce(DataFrame.unionByName, parts)
 
