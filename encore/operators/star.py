@@ -53,21 +53,26 @@ def _catalogue_keys(songs: DataFrame) -> DataFrame:
             .distinct())
 
 
-def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
+def songplay_rows(events: DataFrame, songs: DataFrame, range_partitioned: bool = False) -> DataFrame:
     """The play fact without its key: NextSong events with a time and a user, matched to
     catalogue rows by exact title and artist name, distinct over the eight columns.
 
     The left join of the original statement acts as an inner join because every matched
-    column must be non-NULL, so it is written as an inner join."""
+    column must be non-NULL, so it is written as an inner join. With
+    ``range_partitioned`` the matched rows are range-partitioned on the eight columns
+    before DISTINCT, so a following sort on them (key numbering) needs no second shuffle
+    of the fact."""
     e = events.where((F.col("page") == PLAY_PAGE) & F.col("ts").isNotNull()
                      & F.col("userId").isNotNull() & F.col("song").isNotNull()
                      & F.col("artist").isNotNull())
     s = _catalogue_keys(songs)
     j = e.join(s, (e.song == s.title) & (e.artist == s.artist_name), "inner")
-    return (j.select(F.col("ts").alias("start_time"), F.col("userId").alias("user_id"), "level",
-                     "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",
-                     F.col("userAgent").alias("user_agent"))
-            .distinct())
+    rows = j.select(F.col("ts").alias("start_time"), F.col("userId").alias("user_id"), "level",
+                    "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",
+                    F.col("userAgent").alias("user_agent"))
+    if range_partitioned:
+        rows = rows.repartitionByRange(*schemas.PLAY_COLUMNS)
+    return rows.distinct()
 
 
 def users_rows(events: DataFrame) -> DataFrame:

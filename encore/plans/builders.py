@@ -31,7 +31,7 @@ def numbered_songplays(rows: DataFrame, start: int = 0) -> DataFrame:
 
 
 def write_songplays(wh: Warehouse, events: DataFrame, songs: DataFrame, tag: str | None = None) -> str:
-    rows = star.songplay_rows(events, songs)
+    rows = star.songplay_rows(events, songs, range_partitioned=True)
     fact = numbered_songplays(rows, next_songplay_id(wh))
     return wh.append("songplays", guard_not_null(fact, schemas.SONGPLAYS.required), tag)
 

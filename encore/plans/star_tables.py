@@ -45,7 +45,8 @@ def build_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_play_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play fact numbered by its position in the order of all eight columns."""
-    rows = star.songplay_rows(staged.staged_events(spark, data_dir), staged.staged_songs(spark, data_dir))
+    rows = star.songplay_rows(staged.staged_events(spark, data_dir), staged.staged_songs(spark, data_dir),
+                              range_partitioned=True)
     return builders.numbered_songplays(rows, 0)
 
 
