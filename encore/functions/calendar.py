@@ -50,6 +50,16 @@ def month_start(day) -> Column:
     return F.trunc(as_col(day), "month")
 
 
+def ntz_of_instant(ts) -> Column:
+    """The UTC wall-clock TIMESTAMP_NTZ of an instant (a TIMESTAMP), whatever the session zone."""
+    return _epoch_ntz() + F.unix_micros(as_col(ts)) * F.expr("INTERVAL '0.000001' SECOND")
+
+
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a naive datetime, without any zone conversion."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def ntz_epoch_millis(ts_ntz) -> Column:
     """Epoch milliseconds of a TIMESTAMP_NTZ read as UTC (sub-millisecond part truncated)."""
     t = as_col(ts_ntz)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
+from ..functions import calendar as cal
 from ..operators.quality import late_lines
 from ..session import scratch_path
 from ..sources import raw_json, staged
@@ -84,11 +85,12 @@ def incremental_event_load(wh: Warehouse, lines: DataFrame, source: str = "event
     reloads the files rather than losing them. Returns the loaded rows with log_file and
     line_no (read back from the scratch table of this run)."""
     mark = read_high_water(wh, source) or initial_mark
-    todo = lines if mark is None else lines.where(F.col("file_time") > F.lit(mark).cast("timestamp_ntz"))
+    todo = lines if mark is None else lines.where(F.col("file_time") > cal.ntz_literal(mark))
     parsed = load_event_log(wh, todo)
     newest = parsed.agg(F.max("file_time")).first()[0]
     if newest is not None:
-        wh.append(LOAD_MARKS, wh.spark.createDataFrame([(source, newest)], LOAD_MARKS_SCHEMA))
+        mark_row = wh.spark.range(1).select(F.lit(source).alias("source"), cal.ntz_literal(newest).alias("high_water"))
+        wh.append(LOAD_MARKS, mark_row)
     return raw_json.good_events(parsed, with_source=True)
 
 

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
+from ..functions import calendar as cal
 
 _WS_ONLY = r"^[ \t\r\n\f\u000B]*$"
 _STARTS_OBJECT = r"^[ \t\r\n]*\{"
@@ -224,7 +225,7 @@ def read_log_files(spark: SparkSession, location: str) -> DataFrame:
     files = (spark.read.option("recursiveFileLookup", "true").option("wholetext", "true")
              .text(location)
              .select(F.col("_metadata.file_path").alias("log_file"),
-                     F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_time"),
+                     cal.ntz_of_instant(F.col("_metadata.file_modification_time")).alias("file_time"),
                      F.col("value")))
     body = F.regexp_replace(F.col("value"), r"\n$", "")
     return (files.select("log_file", "file_time", F.posexplode(F.split(body, "\n")).alias("pos", "line"))

@@ -104,6 +104,12 @@ class Warehouse:
         """Replace the whole table atomically with these rows."""
         return self._publish(name, self._conform(name, df), "replace", tag)
 
+    def create(self, names=None) -> None:
+        """Create tables that do not exist yet, empty (registered ones by default)."""
+        for name in names or [t.name for t in schemas.ALL_TABLES]:
+            if not self._batches(name):
+                self.replace(name, self.spark.createDataFrame([], schemas.BY_NAME[name].schema), tag="create")
+
     def reset(self, names=None) -> None:
         """Empty tables (all registered ones by default) by publishing empty replace batches."""
         for name in names or [t.name for t in schemas.ALL_TABLES]:
