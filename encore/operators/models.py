@@ -25,7 +25,7 @@ from ..functions import calendar as cal
 from .keys import sequential_ids
 from .scalars import with_scalars
 from .star import PLAY_PAGE
-from .timeline import level_change_events, _level_rows
+from .timeline import level_change_events, level_rows
 
 HOLDOUT_MOD = 5
 DAY_MS = 86_400_000
@@ -106,7 +106,7 @@ def upgrade_scores(events: DataFrame) -> DataFrame:
     """Upgrade probability for users whose first level is free, from activity before
     their first level change (all activity for others), never from level or the
     upgrade-submission page."""
-    lv = _level_rows(events)
+    lv = level_rows(events)
     first_level = (lv.groupBy("user_id")
                    .agg(F.min_by("level", F.struct("ts", "itemInSession", "level")).alias("_first")))
     free_users = first_level.where(F.col("_first") == "free").select("user_id")

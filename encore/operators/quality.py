@@ -54,10 +54,8 @@ def null_report(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 def duplicate_keys(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """Key values held by more than one row, with the row count, key rendered as text."""
-    k = F.col(key)
     dtype = dict(df.dtypes)[key]
-    text = F.date_format(k, "yyyy-MM-dd HH:mm:ss") if dtype.startswith("timestamp") else k.cast("string")
-    return (df.groupBy(k.alias("_k")).agg(F.count(F.lit(1)).alias("row_count"))
+    return (df.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("row_count"))
             .where(F.col("row_count") > 1)
             .select(F.lit(table_name).alias("table_name"),
                     (F.date_format("_k", "yyyy-MM-dd HH:mm:ss") if dtype.startswith("timestamp")
@@ -109,7 +107,13 @@ def unmatched_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
     cat = (songs.where(F.col("title").isNotNull() & F.col("artist_name").isNotNull())
            .groupBy("title", "artist_name")
            .agg(F.max(F.col("song_id").isNotNull() & F.col("artist_id").isNotNull()).alias("_usable")))
-    j = plays.join(cat, (plays.song == cat.title) & (plays.artist == cat.artist_name), "left")
+    # Plays without both keys skip the join (their reason needs no catalogue row).
+    keyed = F.col("song").isNotNull() & F.col("artist").isNotNull()
+    k = plays.where(keyed)
+    j = k.join(cat, (k.song == cat.title) & (k.artist == cat.artist_name), "left").unionByName(
+        plays.where(~keyed).select(*plays.columns, F.lit(None).cast("string").alias("title"),
+                                   F.lit(None).cast("string").alias("artist_name"),
+                                   F.lit(None).cast("boolean").alias("_usable")))
     reason = (F.when(F.col("song").isNull() | F.col("artist").isNull(), "no_song")
               .when(F.col("_usable").isNull(), "no_match")
               .when(~F.col("_usable"), "no_ids"))

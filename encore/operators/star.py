@@ -33,12 +33,17 @@ def join_events_songs(events: DataFrame, songs: DataFrame) -> DataFrame:
 
     A left outer equi-join: NULL keys never match, an event matching k rows gives k rows,
     one matching none gives one row with NULL ids."""
-    s = songs.select(F.col("title").alias("_title"), F.col("artist_name").alias("_artist_name"),
-                     "song_id", "artist_id")
-    e = events.select("ts", "userId", "page", "song", "artist", "sessionId", "itemInSession")
-    j = e.join(s, (e.song == s._title) & (e.artist == s._artist_name), "left")
-    return j.select("ts", "userId", "page", "song", "artist", "sessionId", "itemInSession",
-                    "song_id", "artist_id")
+    cols = ["ts", "userId", "page", "song", "artist", "sessionId", "itemInSession"]
+    s = (songs.where(F.col("title").isNotNull() & F.col("artist_name").isNotNull())
+         .select(F.col("title").alias("_title"), F.col("artist_name").alias("_artist_name"), "song_id", "artist_id"))
+    keyed = F.col("song").isNotNull() & F.col("artist").isNotNull()
+    e = events.where(keyed).select(*cols)
+    j = e.join(s, (e.song == s._title) & (e.artist == s._artist_name), "left").select(*cols, "song_id", "artist_id")
+    # Events without both keys can match nothing. They skip the join: sent through a
+    # shuffle they would all hash to one partition.
+    unkeyed = events.where(~keyed).select(
+        *cols, F.lit(None).cast("string").alias("song_id"), F.lit(None).cast("string").alias("artist_id"))
+    return j.unionByName(unkeyed)
 
 
 def _catalogue_keys(songs: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -218,18 +218,29 @@ def load_songs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def read_log_files(spark: SparkSession, location: str) -> DataFrame:
     """Every JSON Lines file under ``location`` (nested folders included) as one row per
-    line: log_file, line_no (1-based), file_time (the file's modification time), line.
-
-    Each file is read whole by one task, which suits hourly log files; line numbers need
-    the whole file in order."""
-    files = (spark.read.option("recursiveFileLookup", "true").option("wholetext", "true")
-             .text(location)
-             .select(F.col("_metadata.file_path").alias("log_file"),
-                     cal.ntz_of_instant(F.col("_metadata.file_modification_time")).alias("file_time"),
-                     F.col("value")))
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
-    return (files.select("log_file", "file_time", F.posexplode(F.split(body, "\n")).alias("pos", "line"))
-            .select("log_file", (F.col("pos") + 1).cast("int").alias("line_no"), "file_time", "line"))
+    line: log_file, line_no (1-based), file_time (the file's modification time, UTC), line.
+
+    Files are read as splittable text, so a large file is spread over many tasks. A
+    line's number is its position inside its split plus the lines of the file's earlier
+    splits: each task numbers its rows, and a small table with one row per (file, split)
+    gives every split its offset."""
+    rows = (spark.read.option("recursiveFileLookup", "true").text(location)
+            .select(F.col("_metadata.file_path").alias("log_file"),
+                    F.col("_metadata.file_block_start").alias("_block"),
+                    cal.ntz_of_instant(F.col("_metadata.file_modification_time")).alias("file_time"),
+                    F.col("value").alias("line"),
+                    F.spark_partition_id().alias("_pid"),
+                    F.monotonically_increasing_id().alias("_row")))
+    splits = (rows.groupBy("log_file", "_block", "_pid")
+              .agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")))
+    before = Window.partitionBy("log_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("log_file", "_block", "_pid", "_first",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # One row per file split: bounded by the input size over the split size.
+    numbered = rows.join(F.broadcast(offsets), ["log_file", "_block", "_pid"])
+    return numbered.select(
+        "log_file", (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int").alias("line_no"),
+        "file_time", "line")
 
 
 def read_song_files(spark: SparkSession, location: str) -> DataFrame:

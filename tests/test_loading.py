@@ -123,3 +123,27 @@ def test_song_docs_layouts(spark):
     assert parsed["f.json"].rows[0].title == "a}{b"
     good = raw_json.good_songs(raw_json.parse_song_docs(df))
     assert sorted(r.song_id for r in good.collect()) == ["S1", "S2", "S3", "S8"]
+
+
+def test_log_files_numbered_across_splits(spark):
+    import os
+    import tempfile
+    # Made-up log files, large enough to be cut into many splits.
+    root = tempfile.mkdtemp(prefix="logsplit-")
+    os.makedirs(f"{root}/a/b")
+    expected = {}
+    for name, n in (("a/one.json", 3000), ("a/b/two.json", 1500)):
+        lines = [f'{{"userId":{i},"page":"NextSong","pad":"{"x" * (i % 50)}"}}' if i % 97 else "" for i in range(n)]
+        with open(f"{root}/{name}", "w") as f:
+            f.write("\n".join(lines) + "\n")
+        expected[name] = lines
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+        got = raw_json.read_log_files(spark, root).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(got) == 4500
+    for r in got:
+        name = r.log_file.split(root.rstrip("/") + "/", 1)[1]
+        assert expected[name][r.line_no - 1] == r.line
