@@ -35,10 +35,17 @@ def strip_blank(c) -> Column:
     return F.regexp_replace(as_col(c), r"(?U)^\s+|\s+$", "")
 
 
-@F.pandas_udf(T.StringType())
-def nfc(s: pd.Series) -> pd.Series:
-    """Unicode NFC normalisation; Spark has no built-in for it."""
-    return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+def _nfc_udf():
+    # Built as a nested function so it travels to the Python workers by value and they
+    # need nothing from this package.
+    def normalize_nfc(s: pd.Series) -> pd.Series:
+        return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+    return F.pandas_udf(normalize_nfc, T.StringType())
+
+
+def nfc(c) -> Column:
+    """Unicode NFC normalisation (a vectorised pandas UDF; Spark has no built-in for it)."""
+    return _nfc_udf()(as_col(c))
 
 
 def match_key(c) -> Column:

@@ -16,12 +16,11 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from .. import schemas
 from ..functions import calendar as cal
@@ -230,47 +229,47 @@ SESSION_SCHEMA = T.StructType([
 _SESSION_STATE = T.StructType([T.StructField("times", T.ArrayType(T.LongType()))])
 
 
-def _sessions_of(times: list[int], gap_ms: int) -> list[tuple[int, int, int]]:
-    out = []
-    for t in times:
-        if out and t - out[-1][1] <= gap_ms:
-            s, _, n = out[-1]
-            out[-1] = (s, t, n + 1)
-        else:
-            out.append((t, t, 1))
-    return out
-
-
-def _session_update(gap_ms: int):
+def _session_update(gap_ms: int, columns: list[str]):
     """Per-user state: the distinct times of the user's still-open sessions. Each batch
     re-cuts the user's open sessions, emits every session that appeared, changed or
     vanished (merged, emitted with live = false), and drops from state the sessions that
-    the watermark has closed."""
-    def update(key, pdfs, state: GroupState):
+    the watermark has closed.
+
+    Everything the function needs is defined inside it, so it travels to the Python
+    workers by value."""
+    def sessions_of(times):
+        out = []
+        for t in times:
+            if out and t - out[-1][1] <= gap_ms:
+                s, _, n = out[-1]
+                out[-1] = (s, t, n + 1)
+            else:
+                out.append((t, t, 1))
+        return out
+
+    def update(key, pdfs, state):
+        import pandas as pd
         user_id = int(key[0])
-        old_times = list(state.get[0]) if state.exists else []
-        new_times = set(old_times)
-        for pdf in pdfs:
-            new_times.update(int(t) for t in pdf["ts"])
-        if state.hasTimedOut:
-            new_times = set(old_times)
-        times = sorted(new_times)
-        before = {s: (e, n) for s, e, n in _sessions_of(sorted(old_times), gap_ms)}
-        after = _sessions_of(times, gap_ms)
-        rows = []
-        for s, e, n in after:
-            if before.get(s) != (e, n):
-                rows.append((user_id, s, e, n, True))
+        old_times = sorted(state.get[0]) if state.exists else []
+        times = set(old_times)
+        if not state.hasTimedOut:
+            for pdf in pdfs:
+                times.update(int(t) for t in pdf["ts"])
+        times = sorted(times)
+        before = {s: (e, n) for s, e, n in sessions_of(old_times)}
+        after = sessions_of(times)
+        rows = [(user_id, s, e, n, True) for s, e, n in after if before.get(s) != (e, n)]
         after_starts = {s for s, _, _ in after}
         rows += [(user_id, s, e, n, False) for s, (e, n) in before.items() if s not in after_starts]
         watermark = state.getCurrentWatermarkMs()
-        open_times = [t for t in times if any(s <= t <= e and e + gap_ms >= watermark for s, e, _ in after)]
+        open_sessions = [(s, e) for s, e, _ in after if e + gap_ms >= watermark]
+        open_times = [t for t in times if any(s <= t <= e for s, e in open_sessions)]
         if state.hasTimedOut or not open_times:
             state.remove()
         else:
             state.update((open_times,))
             state.setTimeoutTimestamp(max(open_times) + gap_ms + 1)
-        yield pd.DataFrame(rows, columns=[f.name for f in SESSION_SCHEMA.fields])
+        yield pd.DataFrame(rows, columns=columns)
     return update
 
 
@@ -283,7 +282,8 @@ def start_sessions(lines: DataFrame, out_dir: str, checkpoint: str, gap_ms: int
               .select("userId", "ts", _event_time().alias("event_time"))
               .withWatermark("event_time", f"{lateness_ms} milliseconds"))
     sessions = points.groupBy("userId").applyInPandasWithState(
-        _session_update(gap_ms), SESSION_SCHEMA, _SESSION_STATE, "update", GroupStateTimeout.EventTimeTimeout)
+        _session_update(gap_ms, [f.name for f in SESSION_SCHEMA.fields]), SESSION_SCHEMA, _SESSION_STATE,
+        "update", GroupStateTimeout.EventTimeTimeout)
     return _start(sessions, checkpoint, _batch_writer(out_dir, lambda df, _: df), "sessions",
                   output_mode="update", **kw)
 
