@@ -241,8 +241,9 @@ def popularity_recommendations(train: DataFrame, catalogue: DataFrame, k: int =
 
 
 def als_recommendations(train: DataFrame, catalogue: DataFrame, k: int = 10, rank: int = 16,
-                        blend: float = 0.0) -> DataFrame:
-    """Top-k unplayed catalogue songs by ALS score, optionally blended with popularity."""
+                        blends=(0.0,)) -> dict[float, DataFrame]:
+    """Top-k unplayed catalogue songs by ALS score, for each popularity blend weight in
+    ``blends`` (0 is plain ALS). One ALS fit serves every blend."""
     played = train.select("user_id", "song_id").distinct()
     depth = played.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
     model, songs = fit_factors(train, rank)
@@ -250,12 +251,14 @@ def als_recommendations(train: DataFrame, catalogue: DataFrame, k: int = 10, ran
     scored = (recs.select("user_id", F.explode("recommendations").alias("r"))
               .select("user_id", F.col("r.song_ix").alias("song_ix"), F.col("r.rating").alias("score"))
               .join(songs, "song_ix").join(catalogue, "song_id"))
-    if blend:
-        pop = train.groupBy("song_id").agg(F.count(F.lit(1)).alias("_n"))
-        top = pop.agg(F.max("_n").alias("_m"))
-        scored = (with_scalars(scored.join(pop, "song_id", "left"), top)
-                  .withColumn("score", F.col("score") + blend * F.coalesce(F.col("_n"), F.lit(0)) / F.col("_m")))
-    return _top_unplayed(scored.select("user_id", "song_id", "score"), played, k)
+    pop = train.groupBy("song_id").agg(F.count(F.lit(1)).alias("_n"))
+    top = pop.agg(F.max("_n").alias("_m"))
+    with_pop = with_scalars(scored.join(pop, "song_id", "left"), top).cache()
+    out = {}
+    for b in blends:
+        blended = with_pop.withColumn("score", F.col("score") + b * F.coalesce(F.col("_n"), F.lit(0)) / F.col("_m"))
+        out[b] = _top_unplayed(blended.select("user_id", "song_id", "score"), played, k)
+    return out
 
 
 def hit_rate(recs: DataFrame, test: DataFrame) -> float:
@@ -268,23 +271,23 @@ def hit_rate(recs: DataFrame, test: DataFrame) -> float:
 
 
 def recommend_songs(plays: DataFrame, catalogue: DataFrame, cutoff_ms: int, k: int = 10,
-                    validation_days: int = 7) -> DataFrame:
+                    validation_days: int = 7, blends=(0.0, 1.0)) -> DataFrame:
     """Ten unplayed catalogue songs per user with training plays.
 
-    Candidates (popularity, ALS, ALS blended with popularity) are compared on the last
-    ``validation_days`` of the training period, fitted on the days before it; the best
-    is refitted on all training plays. Plays at or after ``cutoff_ms`` are never read."""
+    Candidates (popularity, and ALS blended with popularity at each weight in
+    ``blends``) are compared by hit rate on the last ``validation_days`` of the
+    training period, fitted on the days before it; the best is refitted on all training
+    plays (popularity wins ties). Plays at or after ``cutoff_ms`` are never read."""
     train = plays.where(F.col("start_time") < cutoff_ms)
     split = cutoff_ms - validation_days * DAY_MS
     fit_part, check_part = train.where(F.col("start_time") < split), train.where(F.col("start_time") >= split)
-    candidates = {
-        "popularity": lambda t: popularity_recommendations(t, catalogue, k),
-        "als": lambda t: als_recommendations(t, catalogue, k),
-        "als_blend": lambda t: als_recommendations(t, catalogue, k, blend=1.0),
-    }
-    scores = {name: hit_rate(make(fit_part), check_part) for name, make in candidates.items()}
+    scores = {"popularity": hit_rate(popularity_recommendations(fit_part, catalogue, k), check_part)}
+    for b, recs in als_recommendations(fit_part, catalogue, k, blends=blends).items():
+        scores[b] = hit_rate(recs, check_part)
     best = max(scores, key=lambda n: (scores[n], n == "popularity"))
-    return candidates[best](train)
+    if best == "popularity":
+        return popularity_recommendations(train, catalogue, k)
+    return als_recommendations(train, catalogue, k, blends=(best,))[best]
 
 
 # -- daily plays forecast ----------------------------------------------------------------
