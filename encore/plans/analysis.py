@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.text import match_key
 from ..operators import graph, quality, sketches, star, timeline
+from ..operators.scalars import with_scalars
 from ..sources import staged
 
 
@@ -102,6 +103,20 @@ def tolerant_songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
             .distinct())
 
 
+def join_key_skew(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """The play-match join keys (artist, song) and artists holding the largest shares of
+    play events, to decide where salting or a wider bucket count is needed."""
+    plays = _ev(spark, data_dir).where((F.col("page") == star.PLAY_PAGE) & F.col("song").isNotNull()
+                                       & F.col("artist").isNotNull())
+    per_key = plays.groupBy("artist", "song").agg(F.count(F.lit(1)).alias("events"))
+    per_artist = per_key.groupBy("artist").agg(F.sum("events").alias("events")).withColumn("song", F.lit(None).cast("string"))
+    keys = per_key.withColumn("level", F.lit("artist_song")).unionByName(per_artist.withColumn("level", F.lit("artist")))
+    total = plays.agg(F.count(F.lit(1)).alias("_total"))
+    ranked = keys.orderBy(F.col("events").desc(), "level", "artist", "song").limit(top)
+    return with_scalars(ranked, total).select("level", "artist", "song", "events",
+                                              (F.col("events") / F.col("_total")).alias("share"))
+
+
 # -- timelines and sessions --------------------------------------------------------------
 
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,3 +314,11 @@ FROM staged_events e JOIN staged_songs s
 WHERE e.page = 'NextSong' AND e.ts IS NOT NULL AND e.userId IS NOT NULL
   AND s.song_id IS NOT NULL AND s.artist_id IS NOT NULL
 """
+
+JOIN_KEY_SKEW_SQL = """
+WITH p AS (SELECT artist, song FROM staged_events WHERE page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL),
+k AS (SELECT 'artist_song' AS level, artist, song, count(*) AS events FROM p GROUP BY artist, song
+      UNION ALL SELECT 'artist', artist, NULL, count(*) FROM p GROUP BY artist)
+SELECT level, artist, song, events, events / (SELECT count(*) FROM p) AS share FROM k
+ORDER BY events DESC, level NULLS FIRST, artist NULLS FIRST, song NULLS FIRST LIMIT 20
+"""

@@ -140,6 +140,15 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_lines(parsed.where(~F.col("blank") & F.col("reason").isNull()))
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined log lines per delivery day and reason, with the files affected, to
+    alert when a feed starts sending broken lines."""
+    parsed = raw_json.parse_event_lines(spread(staged.event_lines(spark, data_dir)))
+    return (parsed.where(F.col("reason").isNotNull())
+            .groupBy(F.to_date("file_time").alias("delivery_day"), "reason")
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("log_file").alias("files")))
+
+
 def incremental_log_load(spark: SparkSession, data_dir: str,
                          high_water: datetime = datetime(2025, 12, 16)) -> DataFrame:
     """Rows of the files that landed after the high-water mark, with file and line."""

@@ -92,7 +92,8 @@ class Warehouse:
         batches = self._batches(name)
         seq = (batches[-1][0] + 1) if batches else 1
         final = f"{table}/{seq:08d}-{kind}-{tag}"
-        if not self._fs.rename(self._Path(pending), self._Path(final)):
+        # Some file systems move a folder into an existing target instead of failing.
+        if self._fs.exists(self._Path(final)) or not self._fs.rename(self._Path(pending), self._Path(final)):
             raise OSError(f"could not publish {pending} as {final}")
         return final
 

@@ -147,3 +147,16 @@ def test_log_files_numbered_across_splits(spark):
     for r in got:
         name = r.log_file.split(root.rstrip("/") + "/", 1)[1]
         assert expected[name][r.line_no - 1] == r.line
+
+
+def test_quarantine_summary_adds_up_the_quarantine(spark, sf01):
+    from collections import Counter
+    q = loading.quarantine_report(spark, sf01).join(
+        spark.read.parquet(f"{sf01}/event_lines.parquet").select("log_file", "line_no", "file_time"),
+        ["log_file", "line_no"]).collect()
+    want_lines = Counter((r.file_time.date(), r.reason) for r in q)
+    want_files = Counter()
+    for key in {(r.file_time.date(), r.reason, r.log_file) for r in q}:
+        want_files[key[:2]] += 1
+    got = {(r.delivery_day, r.reason): (r.lines, r.files) for r in loading.quarantine_summary(spark, sf01).collect()}
+    assert got == {k: (n, want_files[k]) for k, n in want_lines.items()}

@@ -40,6 +40,7 @@ CASES = [
     (reports.catalogue_by_artist, reports.CATALOGUE_BY_ARTIST_SQL),
     (reports.plays_enriched, reports.PLAYS_ENRICHED_SQL),
     (analysis.null_report, analysis.NULL_REPORT_SQL),
+    (analysis.join_key_skew, analysis.JOIN_KEY_SKEW_SQL),
     (analysis.string_length_violations, analysis.STRING_LENGTH_VIOLATIONS_SQL),
     (analysis.orphan_key_report, analysis.ORPHAN_KEY_REPORT_SQL),
     (analysis.unmatched_plays, analysis.UNMATCHED_PLAYS_SQL),
