@@ -214,7 +214,10 @@ def export_by_month(plays: DataFrame, location: str) -> DataFrame:
     return the row count of each folder written."""
     day = cal.utc_date("start_time")
     out = plays.withColumn("year", F.year(day)).withColumn("month", F.month(day))
-    (out.repartition("year", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Range-partitioning on the play time gives each task a contiguous time range: a
+    # month is spread over several tasks however many plays it holds, and each task
+    # writes into one or two month folders.
+    (out.repartitionByRange("start_time").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month").parquet(location))
     months = out.select("year", "month").distinct()
     written = plays.sparkSession.read.parquet(location)
