@@ -151,6 +151,12 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def bucketed_staging_build(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
     """Store both staging tables bucketed by their join keys, then build the fact from
     them; the join then reads each bucket pair without shuffling staging rows."""
+    return builders.numbered_songplays(bucketed_play_rows(spark, data_dir, buckets), 0)
+
+
+def bucketed_play_rows(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+    """The fact's rows (without keys) built from staging tables stored in ``buckets``
+    buckets on (artist, song) and (artist_name, title)."""
     root = scratch_path(spark, "bucketed")
     suffix = uuid.uuid4().hex[:8]
     ev_name, so_name = f"staging_events_b{suffix}", f"staging_songs_b{suffix}"
@@ -158,8 +164,7 @@ def bucketed_staging_build(spark: SparkSession, data_dir: str, buckets: int = 16
      .option("path", f"{root}/{ev_name}").saveAsTable(ev_name))
     (staged.staged_songs(spark, data_dir).write.bucketBy(buckets, "artist_name", "title")
      .option("path", f"{root}/{so_name}").saveAsTable(so_name))
-    rows = star.songplay_rows(spark.table(ev_name), spark.table(so_name))
-    return builders.numbered_songplays(rows, 0)
+    return star.songplay_rows(spark.table(ev_name), spark.table(so_name))
 
 
 def _null_safe_anti(left: DataFrame, right: DataFrame, cols) -> DataFrame:
