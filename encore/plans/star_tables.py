@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .. import schemas
 from ..operators import star
 from ..session import scratch_path
 from ..sources import staged
@@ -83,7 +82,6 @@ def play_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.songplay_rows(staged.staged_events(spark, data_dir), staged.staged_songs(spark, data_dir))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("DataFrame", "SparkSession", "schemas")]
 
 
 # Reference SQL (DuckDB dialect) stating what each query returns, over views named like

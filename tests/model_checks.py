@@ -7,7 +7,6 @@ from datetime import timedelta
 import numpy as np
 from pyspark.sql import functions as F
 
-from encore.functions import calendar as cal
 from encore.operators import models
 
 
@@ -21,13 +20,6 @@ def auc(pairs) -> float | None:
     return wins / (len(pos) * len(neg))
 
 
-def recommendation_hit_rates(recs, plays, cutoff_ms, k=10):
-    train = plays.where(F.col("start_time") < cutoff_ms)
-    test = plays.where(F.col("start_time") >= cutoff_ms)
-    catalogue = None
-    return models.hit_rate(recs, test), test, train
-
-
 def popularity_hit_rate(plays, catalogue, cutoff_ms, k=10):
     train = plays.where(F.col("start_time") < cutoff_ms)
     test = plays.where(F.col("start_time") >= cutoff_ms)

@@ -4,7 +4,6 @@ restarts, failing writes, raw JSON folders and session time zones."""
 from __future__ import annotations
 
 import datetime as dt
-import json
 import os
 import tempfile
 from decimal import Decimal
