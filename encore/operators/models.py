@@ -304,7 +304,7 @@ def forecast_daily_plays(events: DataFrame, last_training_day: date, horizon: in
     Candidate forecasters over the last ``history_days`` (mean, median, lower quantiles,
     and the mean scaled by a weekday profile) are scored by mean absolute percentage
     error on ``backtests`` rolling weekly origins inside the training period; the best
-    is applied at the real origin. The plain mean is the reference: another method must
+    is applied at the real origin. The plain mean is the baseline: another method must
     beat it by ``margin`` (relative) on the backtests to be chosen, so noise in a short
     history does not pick a fragile method. The daily series is one row per day, so
     every step is a small grouped aggregate."""

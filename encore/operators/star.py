@@ -62,8 +62,8 @@ def songplay_rows(events: DataFrame, songs: DataFrame, range_partitioned: bool =
     """The play fact without its key: NextSong events with a time and a user, matched to
     catalogue rows by exact title and artist name, distinct over the eight columns.
 
-    The left join of the original statement acts as an inner join because every matched
-    column must be non-NULL, so it is written as an inner join. With
+    Every matched catalogue column must be non-NULL, so a left join would keep no
+    unmatched event; the match is written as an inner join. With
     ``range_partitioned`` the matched rows are range-partitioned on the eight columns
     before DISTINCT, so a following sort on them (key numbering) needs no second shuffle
     of the fact."""

@@ -3,8 +3,8 @@ incremental maintenance jobs of the star tables.
 
 Steps of one run are tagged ``<run id>.<step>``; a step whose tagged batch is already
 published is skipped, so a run restarted with the same id resumes at the first
-unfinished step and never doubles a table. A new run id appends again, as the original
-job does when it is rerun without a reset.
+unfinished step and never doubles a table. Loads and builds only append, so a run with
+a new run id and no reset adds its rows a second time.
 """
 
 from __future__ import annotations
