@@ -4,25 +4,27 @@ current result. Running one again with the same checkpoint processes nothing twi
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import scratch_path
 from . import log_stream
 
 
-def log_location(data_dir: str, name: str = "event_lines") -> str:
-    """Where the raw lines land: the table's folder, or a glob matching its one file."""
+def log_location(spark: SparkSession, data_dir: str, name: str = "event_lines") -> str:
+    """Where the raw lines land: the table's folder, or a glob matching its one file
+    (a file stream watches folders)."""
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    return path if os.path.isdir(path) else f"{data_dir.rstrip('/')}/{name}[.]parquet"
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return path if fs.exists(p) and fs.getFileStatus(p).isDirectory() else f"{data_dir.rstrip('/')}/{name}[.]parquet"
 
 
 def _run(spark, data_dir, start, read, label):
     out, ckpt = scratch_path(spark, f"{label}-out"), scratch_path(spark, f"{label}-ckpt")
     for _ in range(2):
         # The second start resumes from the checkpoint and finds nothing new to do.
-        q = start(log_stream.line_stream(spark, log_location(data_dir)), out, ckpt)
+        q = start(log_stream.line_stream(spark, log_location(spark, data_dir)), out, ckpt)
         q.awaitTermination()
     return read(spark, out)
 
