@@ -195,23 +195,28 @@ def append_new_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     return append_new_songplays_job(wh, staged.staged_events(spark, data_dir), staged.staged_songs(spark, data_dir))
 
 
-def replace_day(stored: DataFrame, candidates: DataFrame, day: date) -> DataFrame:
-    """The fact with one UTC day rebuilt: other days unchanged, the day's plays numbered
-    on from the largest stored key (kept or removed)."""
+def rebuilt_day(stored: DataFrame, candidates: DataFrame, day: date) -> DataFrame:
+    """One UTC day of plays rebuilt from candidates, numbered on from the largest stored
+    key (whether that row is kept or replaced)."""
     on_day = cal.utc_date("start_time") == F.lit(day)
-    kept = stored.where(~on_day)
     start = stored.agg(F.coalesce(F.max("songplay_id"), F.lit(-1)) + 1).first()[0]
     fresh = sequential_ids(candidates.where(on_day), schemas.PLAY_COLUMNS, "songplay_id", start)
-    return star.conform(kept, schemas.SONGPLAYS).unionByName(star.conform(fresh, schemas.SONGPLAYS))
+    return star.conform(fresh, schemas.SONGPLAYS)
+
+
+def replace_day_job(wh: Warehouse, events: DataFrame, songs: DataFrame, day: date) -> DataFrame:
+    """Rebuild one day of the stored fact from the staged events and swap it in
+    atomically; every other day keeps its rows and keys."""
+    candidates = star.songplay_rows(events, songs)
+    wh.replace_day("songplays", rebuilt_day(wh.read("songplays"), candidates, day), day)
+    return wh.read("songplays")
 
 
 def replace_day_of_plays(spark: SparkSession, data_dir: str, day: date = date(2025, 12, 1)) -> DataFrame:
     """A stored fact with 2025-12-01 rebuilt from the staged events, replaced atomically."""
     wh = Warehouse(spark, scratch_path(spark, "warehouse"))
     wh.replace("songplays", staged.prior_songplays(spark, data_dir))
-    candidates = star.songplay_rows(staged.staged_events(spark, data_dir), staged.staged_songs(spark, data_dir))
-    wh.replace("songplays", replace_day(wh.read("songplays"), candidates, day))
-    return wh.read("songplays")
+    return replace_day_job(wh, staged.staged_events(spark, data_dir), staged.staged_songs(spark, data_dir), day)
 
 
 def export_by_month(plays: DataFrame, location: str) -> DataFrame:

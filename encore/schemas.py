@@ -31,6 +31,8 @@ class TableSpec:
     byte_limits: dict[str, int] = field(default_factory=dict)
     required: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
+    # An epoch-millisecond column whose UTC day can be replaced on its own.
+    day_of: str | None = None
 
     @property
     def schema(self) -> T.StructType:
@@ -84,6 +86,7 @@ SONGPLAYS = TableSpec(
     byte_limits={"level": 4},
     required=("start_time", "user_id", "song_id", "artist_id"),
     key=("songplay_id",),
+    day_of="start_time",
 )
 
 USERS = TableSpec(

@@ -9,6 +9,9 @@ and a job that dies part way leaves only a hidden folder behind.
 * ``replace`` publishes a ``replace`` batch; batches older than the newest replace no
   longer belong to the table. That makes overwrite and reset atomic without deleting
   anything the job did not create in the same run.
+* ``replace_day`` publishes a ``day`` batch holding one UTC day's rows of a table with a
+  day column; older batches' rows of that day no longer belong to the table. One day
+  is replaced atomically without rewriting the other days.
 * A batch may carry a tag (for instance ``<run id>.<step>``); ``has_batch`` lets a
   restarted job see which steps already committed.
 
@@ -20,12 +23,16 @@ from __future__ import annotations
 
 import re
 import uuid
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import schemas
+from ..functions import calendar as cal
 
-_BATCH = re.compile(r"^(\d{8})-(append|replace)-(.+)$")
+_BATCH = re.compile(r"^(\d{8})-(append|replace|day)-(.+)$")
 
 
 class Warehouse:
@@ -68,15 +75,26 @@ class Warehouse:
     def read(self, name: str, schema=None) -> DataFrame:
         spec = schemas.BY_NAME.get(name)
         schema = schema or (spec.schema if spec else None)
-        paths = [b[3] for b in self.live_batches(name)]
-        if not paths:
+        batches = self.live_batches(name)
+        if not batches:
             if schema is None:
                 raise FileNotFoundError(f"table {name} has no data and no declared schema")
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*paths)
+        if not any(b[1] == "day" for b in batches):
+            return reader.parquet(*[b[3] for b in batches])
+        # Each batch loses the days that a later day batch replaced.
+        parts, replaced = [], set()
+        for seq, kind, tag, path in reversed(batches):
+            part = reader.parquet(path)
+            if replaced:
+                part = part.where(~cal.utc_date(spec.day_of).isin(sorted(replaced)))
+            parts.append(part)
+            if kind == "day":
+                replaced.add(date.fromisoformat(tag.split(".", 1)[0]))
+        return reduce(DataFrame.unionByName, reversed(parts))
 
     def count(self, name: str) -> int:
         return self.read(name).count()
@@ -105,6 +123,18 @@ class Warehouse:
         """Replace the whole table atomically with these rows."""
         return self._publish(name, self._conform(name, df), "replace", tag)
 
+    def replace_day(self, name: str, df: DataFrame, day: date, tag: str | None = None) -> str:
+        """Replace one UTC day of a table atomically with these rows; a row outside that
+        day fails the write."""
+        spec = schemas.BY_NAME[name]
+        if not spec.day_of:
+            raise ValueError(f"{name} has no day column")
+        on_day = cal.utc_date(spec.day_of) == F.lit(day)
+        guarded = df.withColumn(spec.day_of, F.when(on_day, F.col(spec.day_of)).otherwise(
+            F.raise_error(F.lit(f"row outside {day} in a day replacement")).cast("bigint")))
+        label = f"{day.isoformat()}.{tag or uuid.uuid4().hex[:12]}"
+        return self._publish(name, self._conform(name, guarded), "day", label)
+
     def create(self, names=None) -> None:
         """Create tables that do not exist yet, empty (registered ones by default)."""
         for name in names or [t.name for t in schemas.ALL_TABLES]:

@@ -158,3 +158,26 @@ def test_time_rows_ignore_session_time_zone(spark):
     assert before == after
     # -1 ms truncates toward zero, into the epoch's own second.
     assert T(1970, 1, 1) in {r[0] for r in before}
+
+
+def test_replace_day_twice_keeps_other_days(spark, sf001):
+    from datetime import date
+
+    from encore.sources import staged
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="dayswap-"))
+    prior = staged.prior_songplays(spark, sf001)
+    wh.replace("songplays", prior)
+    ev, so = staged.staged_events(spark, sf001), staged.staged_songs(spark, sf001)
+    day = date(2025, 12, 1)
+    on_day = F.to_date(F.timestamp_millis("start_time")) == F.lit(day)
+    first = jobs.replace_day_job(wh, ev, so, day)
+    others = sorted(tuple(r) for r in prior.where(~on_day).collect())
+    assert sorted(tuple(r) for r in first.where(~on_day).collect()) == others
+    eight = [c for c in first.columns if c != "songplay_id"]
+    once = sorted(tuple(r) for r in first.select(*eight).collect())
+    second = jobs.replace_day_job(wh, ev, so, day)
+    assert sorted(tuple(r) for r in second.select(*eight).collect()) == once
+    assert second.select("songplay_id").distinct().count() == second.count()
+    outside = prior.where(~on_day).limit(1)
+    with pytest.raises(Exception, match="outside"):
+        wh.replace_day("songplays", outside, day)
