@@ -15,6 +15,7 @@ still change a result.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -121,28 +122,42 @@ _IDENTITY = ["user_id", "session_id", "item_in_session", "ts"]
 def start_dedupe(lines: DataFrame, out_dir: str, checkpoint: str, **kw) -> StreamingQuery:
     """Emit each event identity (user, session, item, ts) once, from its first line in
     arrival order (file_time, log_file, line_no). Earlier batches arrived earlier; inside a
-    batch the arrival order decides; identities already emitted are skipped."""
+    batch the arrival order decides; identities already emitted are skipped.
+
+    Emitted rows are stored by batch and UTC event day, so each batch compares its
+    events only with the earlier output of the days it touches."""
     spark = lines.sparkSession
     parsed = raw_json.parse_event_lines(lines)
 
-    def build(batch_df: DataFrame, batch_id: int) -> DataFrame:
+    def write(batch_df: DataFrame, batch_id: int) -> None:
         good = _good(batch_df).where(F.col("ts").isNotNull()).select(
             "log_file", "line_no", "file_time", F.col("userId").alias("user_id"),
             F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"), "ts", "page")
         first = (good.groupBy(*_IDENTITY)
                  .agg(F.min_by(F.struct("log_file", "line_no", "page"),
                                F.struct("file_time", "log_file", "line_no")).alias("f"))
-                 .select("f.log_file", "f.line_no", *_IDENTITY, "f.page"))
-        earlier = read_batches(spark, out_dir, DEDUPED_SCHEMA).where(F.col("batch") < batch_id)
-        cond = [first[c].eqNullSafe(earlier[c]) for c in _IDENTITY]
-        new = first.join(earlier, cond[0] & cond[1] & cond[2] & cond[3], "left_anti")
-        return new.select(*[f.name for f in DEDUPED_SCHEMA.fields])
+                 .select("f.log_file", "f.line_no", *_IDENTITY, "f.page")
+                 .withColumn("day", cal.utc_date("ts"))).persist()
+        try:
+            # The days of one micro-batch: a handful of values.
+            days = [r.day for r in first.select("day").distinct().collect()]
+            earlier = (read_batches(spark, out_dir, DEDUPED_DAY_SCHEMA)
+                       .where((F.col("batch") < batch_id) & F.col("day").isin(days)))
+            cond = [first[c].eqNullSafe(earlier[c]) for c in _IDENTITY + ["day"]]
+            new = first.join(earlier, reduce(lambda a, b: a & b, cond), "left_anti")
+            (new.select(*[f.name for f in DEDUPED_DAY_SCHEMA.fields]).write.mode("overwrite")
+             .partitionBy("day").parquet(f"{out_dir}/batch={batch_id}"))
+        finally:
+            first.unpersist()
+
+    return _start(parsed, checkpoint, write, "dedupe", **kw)
+
 
-    return _start(parsed, checkpoint, _batch_writer(out_dir, build), "dedupe", **kw)
+DEDUPED_DAY_SCHEMA = T.StructType(DEDUPED_SCHEMA.fields + [T.StructField("day", T.DateType())])
 
 
 def deduped_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, out_dir, DEDUPED_SCHEMA).drop("batch")
+    return read_batches(spark, out_dir, DEDUPED_DAY_SCHEMA).drop("batch", "day")
 
 
 # -- hourly play counts ------------------------------------------------------------------
