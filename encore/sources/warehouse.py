@@ -135,6 +135,20 @@ class Warehouse:
         label = f"{day.isoformat()}.{tag or uuid.uuid4().hex[:12]}"
         return self._publish(name, self._conform(name, guarded), "day", label)
 
+    def compact(self, name: str, files: int | None = None) -> str:
+        """Rewrite a table's live rows as one replace batch (optionally into ``files``
+        files), so reads after many appends or day swaps scan few folders. Superseded
+        batches stay on storage until an operator removes them."""
+        rows = self.read(name)
+        if files:
+            rows = rows.repartition(files)
+        return self.replace(name, rows, tag="compact")
+
+    def superseded(self, name: str) -> list[str]:
+        """Paths of published batches that no longer belong to the table."""
+        live = {b[3] for b in self.live_batches(name)}
+        return [b[3] for b in self._batches(name) if b[3] not in live]
+
     def create(self, names=None) -> None:
         """Create tables that do not exist yet, empty (registered ones by default)."""
         for name in names or [t.name for t in schemas.ALL_TABLES]:

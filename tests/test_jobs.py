@@ -181,3 +181,16 @@ def test_replace_day_twice_keeps_other_days(spark, sf001):
     outside = prior.where(~on_day).limit(1)
     with pytest.raises(Exception, match="outside"):
         wh.replace_day("songplays", outside, day)
+
+
+def test_compaction_keeps_rows_and_lists_old_batches(spark, sf001):
+    from datetime import date
+
+    from encore.sources import staged
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="compact-"))
+    wh.replace("songplays", staged.prior_songplays(spark, sf001))
+    jobs.replace_day_job(wh, staged.staged_events(spark, sf001), staged.staged_songs(spark, sf001), date(2025, 12, 1))
+    before = sorted(tuple(r) for r in wh.read("songplays").collect())
+    wh.compact("songplays", files=2)
+    assert sorted(tuple(r) for r in wh.read("songplays").collect()) == before
+    assert len(wh.live_batches("songplays")) == 1 and len(wh.superseded("songplays")) == 2
