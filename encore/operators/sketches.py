@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from ..functions import calendar as cal
 
-# HyperLogLog precision: 2^12 registers give about 1.6% standard error.
+# HyperLogLog precision: 2^12 registers give about 1.6% relative standard error, 2^14
+# about 0.8%. Small counts are kept exactly by the sketch's list and set modes.
 HLL_LG_K = 12
+HLL_LG_K_DAILY = 14
 
 
 def approx_listeners_per_song(plays: DataFrame) -> DataFrame:
@@ -27,7 +29,8 @@ def approx_daily_listeners(events: DataFrame) -> DataFrame:
     """Estimated distinct users per UTC day, plus a NULL-day row for the whole span that
     merges the daily sketches instead of rescanning the events."""
     rows = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
-    daily = rows.groupBy(cal.utc_date("ts").alias("day")).agg(F.hll_sketch_agg("userId", HLL_LG_K).alias("_s"))
+    # A few sketches (one per day) of 2^14 registers each: 5% is over six standard errors.
+    daily = rows.groupBy(cal.utc_date("ts").alias("day")).agg(F.hll_sketch_agg("userId", HLL_LG_K_DAILY).alias("_s"))
     span = daily.agg(F.hll_union_agg("_s").alias("_s")).select(F.lit(None).cast("date").alias("day"), "_s")
     return daily.unionByName(span).select("day", F.hll_sketch_estimate("_s").alias("users_estimate"))
 
