@@ -187,7 +187,7 @@ def _fill_empty_segments(assigned: DataFrame, cols, k: int) -> DataFrame:
 # -- latent factors and recommendations ---------------------------------------------------
 
 def _indexed(plays: DataFrame):
-    """Dense integer ids for users and songs (ALS needs integers), assigned by Spark."""
+    """Dense integer ids for songs (ALS needs integer item ids; user ids already are)."""
     songs = sequential_ids(plays.select("song_id").distinct(), ["song_id"], "song_ix").select(
         "song_id", F.col("song_ix").cast("int"))
     return songs
@@ -198,8 +198,9 @@ def fit_factors(plays: DataFrame, rank: int = 16, reg: float = 0.05, alpha: floa
     songs = _indexed(plays)
     counts = (plays.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays"))
               .join(songs, "song_id"))
-    # One block per core: the factor blocks are the unit of parallel work.
-    blocks = max(1, plays.sparkSession.sparkContext.defaultParallelism)
+    # About one factor block per core, capped: more blocks than that only add shuffle
+    # overhead to every ALS iteration.
+    blocks = max(1, min(256, plays.sparkSession.sparkContext.defaultParallelism))
     als = ALS(rank=rank, maxIter=15, regParam=reg, alpha=alpha, implicitPrefs=True, userCol="user_id",
               itemCol="song_ix", ratingCol="plays", coldStartStrategy="drop", seed=seed, nonnegative=True,
               numUserBlocks=blocks, numItemBlocks=blocks)
