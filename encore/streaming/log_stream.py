@@ -179,6 +179,7 @@ def start_hourly_plays(lines: DataFrame, out_dir: str, checkpoint: str,
     plays = (_good(parsed).where((F.col("page") == "NextSong") & F.col("ts").isNotNull()
                                  & _not_too_late(lateness_ms))
              .select("_text", "ts", "userId", _event_time().alias("event_time"))
+             # State keeps a 256-bit digest of each line, not the line itself.
              .withWatermark("event_time", f"{lateness_ms} milliseconds")
              .dropDuplicates(["_text", "event_time"]))
 
@@ -200,8 +201,8 @@ def hourly_play_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _parse_keeping_text(lines: DataFrame) -> DataFrame:
-    """Parsed lines with the raw text kept in ``_text``."""
-    return raw_json.parse_event_lines(lines.withColumn("_text", F.col("line")), keep=["_text"])
+    """Parsed lines with a SHA-256 digest of the raw text in ``_text``."""
+    return raw_json.parse_event_lines(lines.withColumn("_text", F.sha2(F.col("line"), 256)), keep=["_text"])
 
 
 # -- latest user state -------------------------------------------------------------------
