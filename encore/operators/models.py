@@ -4,7 +4,7 @@ recommendations, and a daily plays forecast.
 
 Features are per-user aggregates computed with grouped aggregations; training runs on
 Spark ML. Users with ``user_id % 5 == 0`` are held out of training everywhere so the
-scores can be judged on users the model never saw.
+scores can be evaluated on users the model never saw.
 """
 
 from __future__ import annotations

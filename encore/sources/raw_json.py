@@ -96,7 +96,7 @@ def _check_paths(spec: schemas.TableSpec, paths: Sequence[str] | None) -> list[s
 
 def parse_event_lines(lines: DataFrame, paths: Sequence[str] | None = None,
                       keep: Sequence[str] = ()) -> DataFrame:
-    """Judge and convert every log line.
+    """Check and convert every log line.
 
     Input columns: log_file, line_no, file_time, line. Output: those minus ``line``, plus
     ``blank`` (line empty or white space only), ``reason`` and ``column_name`` (NULL for a
@@ -145,7 +145,7 @@ def load_events(lines: DataFrame, paths: Sequence[str] | None = None) -> tuple[D
 
 
 def parse_song_docs(docs: DataFrame) -> DataFrame:
-    """Judge and convert every song file.
+    """Check and convert every song file.
 
     Input columns: song_file, doc. A file is good if its text is one or more complete
     JSON objects separated only by white space. Output: one row per file with ``reason``,

@@ -58,7 +58,7 @@ def convert(v, dtype):
     raise ValueError(dtype)
 
 
-def judge_object(obj, spec, paths=None):
+def assess_object(obj, spec, paths=None):
     """(row, reason, column) of one decoded JSON object."""
     keys = [p[2:] for p in (paths or [f"$.{c}" for c in spec.names])]
     row, bad, long_ = [], None, None
@@ -77,7 +77,7 @@ def judge_object(obj, spec, paths=None):
     return tuple(row), None, None
 
 
-def judge_line(line, paths=None):
+def assess_line(line, paths=None):
     """('blank'|'good'|'bad', row, reason, column) of one log line."""
     if line.strip(" \t\r\n\f\v") == "":
         return "blank", None, None, None
@@ -87,11 +87,11 @@ def judge_line(line, paths=None):
         return "bad", None, "malformed", None
     if not isinstance(obj, dict):
         return "bad", None, "malformed", None
-    row, reason, col = judge_object(obj, schemas.STAGING_EVENTS, paths)
+    row, reason, col = assess_object(obj, schemas.STAGING_EVENTS, paths)
     return ("bad" if reason else "good"), row, reason, col
 
 
-def judge_doc(doc):
+def assess_doc(doc):
     """(rows, reason) of one song file; rows is None for a bad file."""
     dec = json.JSONDecoder()
     i, objs = 0, []
@@ -111,7 +111,7 @@ def judge_doc(doc):
         return None, "malformed"
     rows = []
     for obj in objs:
-        row, reason, _ = judge_object(obj, schemas.STAGING_SONGS)
+        row, reason, _ = assess_object(obj, schemas.STAGING_SONGS)
         if reason:
             return None, reason
         rows.append(row)

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from helpers import rows_of
-from json_rules import judge_doc, judge_line
+from json_rules import assess_doc, assess_line
 from encore import schemas
 from encore.plans import loading
 from encore.sources import raw_json
@@ -31,7 +31,7 @@ def test_load_event_logs_matches_rules(spark, data_root, data):
     raw = spark.read.parquet(f"{d}/event_lines.parquet").select("log_file", "line_no", "line").collect()
     want_good, want_bad = Counter(), {}
     for r in raw:
-        kind, row, reason, col = judge_line(r.line)
+        kind, row, reason, col = assess_line(r.line)
         if kind == "good":
             want_good[_norm_row(row)] += 1
         elif kind == "bad":
@@ -49,7 +49,7 @@ def test_load_song_files_matches_rules(spark, data_root, data):
     raw = spark.read.parquet(f"{d}/song_docs.parquet").collect()
     want = Counter()
     for r in raw:
-        rows, _ = judge_doc(r.doc)
+        rows, _ = assess_doc(r.doc)
         for row in rows or []:
             want[_norm_row(row)] += 1
     got = Counter(_norm_row(tuple(r)) for r in loading.load_song_files_query(spark, d).collect())
@@ -89,7 +89,7 @@ def test_odd_lines(spark):
     assert (out[12].reason, out[12].column_name) == ("bad_value", "status")
     assert out[13].userId is None and out[13].firstName == "Zoë" == out[13].lastName
     for n, r in out.items():
-        kind, row, reason, col = judge_line(lines[n - 1])
+        kind, row, reason, col = assess_line(lines[n - 1])
         assert (r.reason, r.column_name) == (reason, col), n
 
 

@@ -1,4 +1,4 @@
-"""Approximate and learned queries, judged the way their purpose states: error bounds
+"""Approximate and learned queries, checked the way their purpose states: error bounds
 against exact answers, and held-out quality against simple baselines."""
 
 from __future__ import annotations
