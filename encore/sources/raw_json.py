@@ -187,13 +187,13 @@ def parse_song_docs(docs: DataFrame) -> DataFrame:
                         F.coalesce(*long_, F.lit(None).cast("string")).alias("long"))
 
     typed = raw.select("song_file", F.transform("_raw", typed_struct).alias("_objs"))
-    judged = typed.select(
+    checked = typed.select(
         "song_file", "_objs",
         F.get(F.filter("_objs", lambda o: o["bad"].isNotNull() | o["long"].isNotNull()), 0).alias("_first"))
     reason = (F.when(F.col("_objs").isNull(), F.lit("malformed"))
               .when(F.col("_first.bad").isNotNull(), F.lit("bad_value"))
               .when(F.col("_first.long").isNotNull(), F.lit("too_long")))
-    return fence(judged).select(
+    return fence(checked).select(
         "song_file", reason.alias("reason"), F.coalesce("_first.bad", "_first.long").alias("column_name"),
         F.when(F.col("_objs").isNotNull() & F.col("_first").isNull(),
                F.transform("_objs", lambda o: o["row"])).alias("rows"))
