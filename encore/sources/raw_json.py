@@ -162,8 +162,10 @@ def parse_song_docs(docs: DataFrame) -> DataFrame:
     # text value of a one-object file is never touched.
     several = F.try_parse_json(F.concat(
         F.lit("["), F.regexp_replace(doc, r"\}[ \t\r\n]*\{", "},{"), F.lit("]")))
+    # A file that parses as an array once wrapped held comma-separated values, which is
+    # not a file of objects separated by white space.
     arr = F.when(single_ok, F.try_variant_get(single, "$", "array<variant>")).otherwise(
-        F.when(doc.rlike(_STARTS_OBJECT), F.try_variant_get(several, "$", "array<variant>")))
+        F.when(single.isNull() & doc.rlike(_STARTS_OBJECT), F.try_variant_get(several, "$", "array<variant>")))
     objects_only = F.forall(F.col("_arr"), lambda e: F.startswith(F.schema_of_variant(e), F.lit("OBJECT")))
     staged = fence(docs.select("song_file", arr.alias("_arr")))
     staged = staged.select("song_file", F.when(F.col("_arr").isNotNull() & objects_only, F.col("_arr")).alias("_arr"))

@@ -112,6 +112,7 @@ def test_song_docs_layouts(spark):
         ("d.json", '{"song_id": "S5", "title": "' + "t" * 257 + '"}'),
         ("e.json", '{"song_id": "S6", "year": "n/a"}\n{"song_id": "S7"}'),
         ("f.json", '{"song_id": "S8", "title": "a}{b"}'),
+        ("g.json", '{"song_id": "S9"},{"song_id": "S10"}'),
     ]
     df = spark.createDataFrame(docs, schemas.SONG_DOCS_SCHEMA)
     parsed = {r.song_file: r for r in raw_json.parse_song_docs(df).collect()}
@@ -121,6 +122,7 @@ def test_song_docs_layouts(spark):
     assert (parsed["d.json"].reason, parsed["d.json"].column_name) == ("too_long", "title")
     assert parsed["e.json"].reason == "bad_value" and parsed["e.json"].rows is None
     assert parsed["f.json"].rows[0].title == "a}{b"
+    assert parsed["g.json"].reason == "malformed"
     good = raw_json.good_songs(raw_json.parse_song_docs(df))
     assert sorted(r.song_id for r in good.collect()) == ["S1", "S2", "S3", "S8"]
 
