@@ -19,6 +19,9 @@ Conversion rules, per column type:
   integer column, out-of-range values) is ``bad_value``. Decimals round half away from
   zero.
 
+An object with a repeated key is not valid here (the VARIANT parser rejects it), so it
+counts as malformed rather than letting one of the values win silently.
+
 A bad line (or any bad object of a song file) goes to quarantine with the first reason:
 ``malformed``, then ``bad_value``, then ``too_long``, and the first offending column in
 schema order.
