@@ -129,6 +129,11 @@ def level_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.level_change_events(_ev(spark, data_dir))
 
 
+def session_page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page sequences that lead to upgrades, downgrades and cancellations."""
+    return timeline.page_paths(_ev(spark, data_dir))
+
+
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Span, events, plays and distinct songs of each logged session."""
     return timeline.session_summary(_ev(spark, data_dir))
