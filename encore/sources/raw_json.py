@@ -231,18 +231,20 @@ def read_log_files(spark: SparkSession, location: str) -> DataFrame:
     gives every split its offset."""
     rows = (spark.read.option("recursiveFileLookup", "true").text(location)
             .select(F.col("_metadata.file_path").alias("log_file"),
+                    F.xxhash64(F.col("_metadata.file_path")).alias("_fid"),
                     F.col("_metadata.file_block_start").alias("_block"),
                     cal.ntz_of_instant(F.col("_metadata.file_modification_time")).alias("file_time"),
                     F.col("value").alias("line"),
                     F.spark_partition_id().alias("_pid"),
                     F.monotonically_increasing_id().alias("_row")))
-    splits = (rows.groupBy("log_file", "_block", "_pid")
+    splits = (rows.groupBy("_fid", "_block", "_pid")
               .agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")))
-    before = Window.partitionBy("log_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("log_file", "_block", "_pid", "_first",
+    before = Window.partitionBy("_fid").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_fid", "_block", "_pid", "_first",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    # One row per file split: bounded by the input size over the split size.
-    numbered = rows.join(F.broadcast(offsets), ["log_file", "_block", "_pid"])
+    # One row of five numbers per file split (about 40 bytes): 100 TB in 128 MB splits is
+    # under a million rows, small enough to ship to every task, so the lines never move.
+    numbered = rows.join(F.broadcast(offsets), ["_fid", "_block", "_pid"])
     return numbered.select(
         "log_file", (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int").alias("line_no"),
         "file_time", "line")
