@@ -217,12 +217,6 @@ def user_song_factors(plays: DataFrame, rank: int = 16) -> DataFrame:
     return users.unionByName(items)
 
 
-def _popular(train: DataFrame, catalogue: DataFrame, n: int) -> DataFrame:
-    """The n most played training songs that are in the catalogue (ties by song_id)."""
-    counts = train.groupBy("song_id").agg(F.count(F.lit(1)).alias("_n")).join(catalogue, "song_id")
-    return counts.orderBy(F.col("_n").desc(), "song_id").limit(n)
-
-
 def _top_unplayed(candidates: DataFrame, played: DataFrame, k: int) -> DataFrame:
     fresh = candidates.join(played, ["user_id", "song_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "song_id")
@@ -230,15 +224,37 @@ def _top_unplayed(candidates: DataFrame, played: DataFrame, k: int) -> DataFrame
         "user_id", F.col("rank").cast("int"), "song_id")
 
 
-def popularity_recommendations(train: DataFrame, catalogue: DataFrame, k: int = 10) -> DataFrame:
+def popularity_recommendations(train: DataFrame, catalogue: DataFrame, k: int = 10,
+                               rank_chunk: int = 10_000) -> DataFrame:
+    """Each user's k most played training songs (catalogue songs, ties by song_id) that
+    the user has not played.
+
+    Songs get a global popularity rank. If a user's played songs hold ranks
+    q1 < q2 < ..., the user's k-th unplayed rank is k + c, where c counts the played
+    ranks with q_j - j <= k; so the user needs exactly the ranks 1 .. k + c as
+    candidates, which is at most k plus the user's own plays. The running position j is
+    counted per (user, block of ``rank_chunk`` ranks) plus the counts of the user's
+    earlier blocks, so no single task orders all of one heavy user's plays."""
     played = train.select("user_id", "song_id").distinct()
-    depth = played.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
-    # The candidate list holds k plus the most songs any user played: enough for every
-    # user to keep k after removing their own plays, and bounded by the catalogue.
-    top = [(r.song_id, float(r._n)) for r in _popular(train, catalogue, k + depth).collect()]
-    candidates = F.array(*[F.struct(F.lit(s).alias("song_id"), F.lit(n).alias("score")) for s, n in top])
-    users = train.select("user_id").distinct()
-    return _top_unplayed(users.select("user_id", F.explode(candidates).alias("c")).select("user_id", "c.*"), played, k)
+    counts = train.groupBy("song_id").agg(F.count(F.lit(1)).alias("_n")).join(catalogue, "song_id")
+    ranked = sequential_ids(counts, [F.col("_n").desc(), F.col("song_id")], "_rank", 1).select("song_id", "_rank")
+    pr = played.join(ranked, "song_id").withColumn("_blk", F.floor(F.col("_rank") / rank_chunk))
+    in_blk = Window.partitionBy("user_id", "_blk").orderBy("_rank").rowsBetween(Window.unboundedPreceding, 0)
+    pr = pr.withColumn("_in", F.count(F.lit(1)).over(in_blk))
+    blocks = pr.groupBy("user_id", "_blk").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy("user_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("user_id", "_blk", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    positions = pr.join(blocks, ["user_id", "_blk"]).withColumn("_j", F.col("_before") + F.col("_in"))
+    c = (positions.where(F.col("_rank") - F.col("_j") <= k)
+         .groupBy("user_id").agg(F.count(F.lit(1)).alias("_c")))
+    users = played.select("user_id").distinct().join(c, "user_id", "left").fillna(0, subset=["_c"])
+    candidates = (users.select("user_id", F.explode(F.sequence(F.lit(1).cast("bigint"), (F.col("_c") + k).cast("bigint")))
+                               .alias("_rank"))
+                  .join(ranked, "_rank"))
+    fresh = candidates.join(played, ["user_id", "song_id"], "left_anti")
+    w = Window.partitionBy("user_id").orderBy("_rank")
+    return fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+        "user_id", F.col("rank").cast("int"), "song_id")
 
 
 def als_recommendations(train: DataFrame, catalogue: DataFrame, k: int = 10, rank: int = 16,

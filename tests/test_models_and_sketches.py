@@ -125,3 +125,22 @@ def test_propensity_scores(spark, d, query, label_source, col):
     pos = sum(y for _, y in pairs)
     if pos >= 10 and len(pairs) - pos >= 10:
         assert mc.auc(pairs) >= (0.75 if label_source == "churn" else 0.65)
+
+
+@pytest.mark.parametrize("chunk", [10_000, 3])
+def test_popularity_recommendations_brute_force(spark, d, plays, chunk):
+    cut = int(model_queries.RECOMMEND_CUTOFF.timestamp() * 1000)
+    train = plays.where(F.col("start_time") < cut)
+    catalogue = staged.staged_songs(spark, d).where(F.col("song_id").isNotNull()).select("song_id").distinct()
+    cat = {r.song_id for r in catalogue.collect()}
+    rows = train.select("user_id", "song_id").collect()
+    counts = Counter(r.song_id for r in rows if r.song_id in cat)
+    order = sorted(counts, key=lambda s: (-counts[s], s))
+    played = {}
+    for r in rows:
+        played.setdefault(r.user_id, set()).add(r.song_id)
+    want = {(u, i + 1): s for u, ps in played.items()
+            for i, s in enumerate([s for s in order if s not in ps][:10])}
+    got = {(r.user_id, r.rank): r.song_id
+           for r in models.popularity_recommendations(train, catalogue, 10, rank_chunk=chunk).collect()}
+    assert got == want
