@@ -260,11 +260,19 @@ def popularity_recommendations(train: DataFrame, catalogue: DataFrame, k: int =
 def als_recommendations(train: DataFrame, catalogue: DataFrame, k: int = 10, rank: int = 16,
                         blends=(0.0,)) -> dict[float, DataFrame]:
     """Top-k unplayed catalogue songs by ALS score, for each popularity blend weight in
-    ``blends`` (0 is plain ALS). One ALS fit serves every blend."""
+    ``blends`` (0 is plain ALS; a blend re-ranks the ALS candidates). One ALS fit serves
+    every blend.
+
+    A user who played m songs needs the top k + m scores to keep k unplayed ones. Users
+    are grouped by the power of two at or above k + m and each group asks for that many,
+    so a heavy listener never makes every user's candidate list long."""
     played = train.select("user_id", "song_id").distinct()
-    depth = played.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
     model, songs = fit_factors(train, rank)
-    recs = model.recommendForAllUsers(k + depth)
+    sizes = played.groupBy("user_id").agg(F.count(F.lit(1)).alias("_m"))
+    depth_class = F.ceil(F.log2(F.col("_m") + k)).cast("int")
+    classes = sorted(r[0] for r in sizes.select(depth_class).distinct().collect())
+    recs = reduce(DataFrame.unionByName, [
+        model.recommendForUserSubset(sizes.where(depth_class == c).select("user_id"), 2 ** c) for c in classes])
     scored = (recs.select("user_id", F.explode("recommendations").alias("r"))
               .select("user_id", F.col("r.song_ix").alias("song_ix"), F.col("r.rating").alias("score"))
               .join(songs, "song_ix").join(catalogue, "song_id"))

@@ -144,3 +144,18 @@ def test_popularity_recommendations_brute_force(spark, d, plays, chunk):
     got = {(r.user_id, r.rank): r.song_id
            for r in models.popularity_recommendations(train, catalogue, 10, rank_chunk=chunk).collect()}
     assert got == want
+
+
+def test_als_recommendations_are_unplayed_and_complete(spark, d, plays):
+    cut = int(model_queries.RECOMMEND_CUTOFF.timestamp() * 1000)
+    train = plays.where(F.col("start_time") < cut)
+    catalogue = staged.staged_songs(spark, d).where(F.col("song_id").isNotNull()).select("song_id").distinct()
+    played = {(r.user_id, r.song_id) for r in train.select("user_id", "song_id").distinct().collect()}
+    n_songs = train.select("song_id").distinct().count()
+    per_user = Counter(u for u, _ in played)
+    for blend, recs in models.als_recommendations(train, catalogue, 10, blends=(0.0, 1.0)).items():
+        rows = recs.collect()
+        assert not any((r.user_id, r.song_id) in played for r in rows)
+        got = Counter(r.user_id for r in rows)
+        for user, m in per_user.items():
+            assert got[user] == min(10, n_songs - m), (blend, user)
