@@ -13,7 +13,8 @@ least ``percent``/100. Candidates share an index key:
 Texts with equal sets are one class from the start. Under each key every class is
 compared only with the key's most copied class (its hub); what stays apart is then
 compared in blocks around that hub. So no step lists all pairs of a group, and every
-link between groups is still found. Sets are compared exactly, by 64-bit shingle hashes.
+link between groups is still found. Sizes and small sketches rule out most candidates, never
+a link; sets of the others are compared exactly, by 64-bit shingle hashes.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from encore.session import checkpoint_root, scratch_path
 
 #: Shingle counts are kept per bucket of hashes: 2^18 counters, 2 MB at any input size.
 BUCKET_BITS = 18
+#: Bits of the sketch by which most candidates are ruled out without reading their sets.
+SKETCH_BITS = 512
 #: Classes around one hub are compared in blocks of about this many.
 BLOCK = 256
 
@@ -63,6 +66,14 @@ def _identity(sets: list[np.ndarray]) -> np.ndarray:
     return mix(sums + np.array([len(s) for s in sets], dtype=np.uint64)).view(np.int64)
 
 
+def _sketches(sets: list[np.ndarray]) -> pa.Array:
+    """For each set, SKETCH_BITS bits that tell whether an odd number of its hashes fall on each."""
+    last = np.uint64(SKETCH_BITS - 1)
+    odd = [np.bincount((s & last).astype(np.int64), minlength=SKETCH_BITS) & 1 for s in sets]
+    packed = np.packbits(np.array(odd, dtype=np.uint8).reshape(-1, SKETCH_BITS), axis=1)
+    return nested(packed.ravel().view(np.int64), np.arange(len(sets) + 1) * (SKETCH_BITS // 64))
+
+
 def shingle_counts(docs: DataFrame, text_col: str, size: int) -> np.ndarray:
     """How many (text, shingle) pairs fall into each bucket, over all texts."""
 
@@ -127,12 +138,46 @@ def _compare(rows: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def near_copy_links(classes: DataFrame, docs: DataFrame, text_col: str, size: int, percent: int) -> DataFrame:
+def _mark_possible(rows: pa.Table, percent: int) -> pa.Table:
+    """The rows of one block that a row with ``asks`` could link to by size and sketch, and those rows."""
+    ids, sizes, asks = (rows[c].to_numpy() for c in ("cls", "n", "asks"))
+    sketches = rows["sketch"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    alive = np.zeros(len(ids), dtype=bool)
+    for i in np.flatnonzero(asks):
+        differ = np.bitwise_count(sketches ^ sketches[i]).sum(axis=1, dtype=np.int64)
+        near = (differ * (100 + percent) <= (100 - percent) * (sizes + sizes[i])) & (ids != ids[i])
+        near &= 100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])
+        alive |= near
+        alive[i] |= near.any()
+    return pa.table({"hub": rows["hub"].filter(pa.array(alive)), "cls": pa.array(ids[alive])})
+
+
+def _blocks(placed: DataFrame) -> DataFrame:
+    """Rows dealt to blocks (hub, _i, _j) in which every row with ``asks`` meets all others of its hub."""
+    parts = (placed.groupBy("hub").agg(F.count(F.lit(1)).alias("_n"), F.count_if("asks").alias("_m")).where("_m > 0 and _n > 1")
+             .select("hub", F.ceil(F.col("_n") / BLOCK).alias("_n"), F.ceil(F.col("_m") / BLOCK).alias("_m")))
+    placed = placed.join(parts, "hub")
+    slot = lambda n: F.pmod(F.xxhash64("cls"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    asking = placed.where("asks").withColumn("_i", slot("_m")).withColumn("_j", every("_n"))
+    asked = (placed.withColumn("_j", slot("_n")).withColumn("_i", every("_m"))
+             .where(~F.col("asks") | (slot("_m") != F.col("_i"))).withColumn("asks", F.lit(False)))
+    return asking.unionByName(asked).drop("_n", "_m")
+
+
+def near_copy_links(classes: DataFrame, docs: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
     """Links (a, b) between set classes that connect exactly what all links together connect.
 
-    ``classes``: cls (the set's hash) and copies (how many texts have it).
+    ``classes``: cls (the set's hash), copies (how many texts have it), id (the smallest of
+    theirs), n (its size) and sketch.
     """
     spark = docs.sparkSession
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        path = scratch_path(spark, name)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
     counts = shingle_counts(docs, text_col, size)
     common = 2 * counts.mean() + 16
     table = spark.sparkContext.broadcast(counts.astype(np.int32) if counts.max() < 2**31 else counts)
@@ -143,54 +188,54 @@ def near_copy_links(classes: DataFrame, docs: DataFrame, text_col: str, size: in
         bounds = np.concatenate([[0], np.cumsum([len(f) for f in found])])
         return {"cls": _identity(sets), "keys": nested(np.concatenate(found or [np.zeros(0, np.int64)]), bounds)}
 
-    indexed = (annotate(docs, text_col, keys, "cls long, keys array<long>", keep=[])
-               .select("found.cls", F.explode("found.keys").alias("key")))
+    indexed = stored(annotate(docs, text_col, keys, "cls long, keys array<long>", keep=[])
+                     .select("found.cls", F.explode("found.keys").alias("key")), "near-copy-keys")
     shared = indexed.groupBy("key").agg(F.min("cls").alias("a"), F.max("cls").alias("b")).where("a <> b").select("key")
-    members = indexed.join(shared, "key").distinct().join(classes, "cls")
-    path = scratch_path(spark, "near-copy-members")
-    members.write.parquet(path)
-    members = spark.read.parquet(path)
+    members = stored(indexed.join(shared, "key").distinct().join(classes.select("cls", "copies"), "cls"), "near-copy-members")
     hubs = members.groupBy("key").agg(F.max(F.struct("copies", "cls"))["cls"].alias("hub"))
     around = members.join(hubs, "key").where("cls <> hub").select("hub", "cls").distinct()
 
-    wanted = members.select("cls").distinct()
-    texts = docs.select(docs[text_col].cast("string").alias("text"))
+    # Each set bit that differs between two sketches stands for a shingle that one set lacks.
+    hub_class = classes.select(F.col("cls").alias("hub"), F.col("n").alias("_n"), F.col("sketch").alias("_sketch"))
+    differ = F.aggregate(F.zip_with("sketch", "_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda a, x: a + x)
+    possible = ((100 * F.least("n", "_n") >= percent * F.greatest("n", "_n"))
+                & (differ * (100 + percent) <= (100 - percent) * (F.col("n") + F.col("_n"))))
+    around = stored(around.join(classes.select("cls", "n", "sketch"), "cls").join(hub_class, "hub")
+                    .select("hub", "cls", "n", "sketch", possible.alias("possible")), "near-copy-pairs")
+    others = (_blocks(around.withColumn("asks", ~F.col("possible"))).groupBy("hub", "_i", "_j")
+              .applyInArrow(lambda t: _mark_possible(t, percent), "hub long, cls long"))
+    near_hub = around.where("possible").select("hub", "cls")
+    alive = stored(near_hub.union(others).distinct(), "near-copy-candidates")
+
+    wanted = alive.select("cls").union(near_hub.select("hub")).distinct().join(classes.select("cls", "id"), "cls")
+
+    def identify(texts: Texts) -> dict:
+        return {"cls": _identity(shingles(texts, size))}
 
     def content(texts: Texts) -> dict:
         sets = shingles(texts, size)
         bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
-        return {"cls": _identity(sets), "shingles": nested(np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64), bounds)}
+        return {"shingles": nested(np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64), bounds)}
 
-    sets = (annotate(texts, "text", content, "cls long, shingles array<long>", keep=[]).select("found.*")
-            .join(wanted, "cls").groupBy("cls").agg(F.any_value("shingles").alias("shingles")))
-    path = scratch_path(spark, "near-copy-sets")
-    sets.write.parquet(path)
-    sets = spark.read.parquet(path)
+    given = docs.select(docs[id_col].alias("_id"), docs[text_col].cast("string").alias("text"))
+    texts = annotate(given, "text", identify, "cls long").select("row.*", "found.cls")
+    texts = texts.join(wanted, (texts["cls"] == wanted["cls"]) & texts["_id"].eqNullSafe(wanted["id"]), "left_semi").dropDuplicates(["cls"])
+    sets = stored(annotate(texts, "text", content, "shingles array<long>", keep=["cls"]).select("row.cls", "found.shingles"), "near-copy-sets")
 
     hub_sets = sets.select(F.col("cls").alias("hub"), F.col("shingles").alias("_hub"))
     both = F.size(F.array_intersect("_hub", "shingles"))
-    near = (around.join(sets, "cls").join(hub_sets, "hub")
+    near = (near_hub.join(sets, "cls").join(hub_sets, "hub")
             .where(100 * both >= percent * (F.size("_hub") + F.size("shingles") - both))
             .select(F.col("hub").alias("a"), F.col("cls").alias("b")).checkpoint())
 
     # Where classes around a hub are still apart, those outside its component ask all others.
     component = linked_components(near, "a", "b")
-    placed = (around.join(component.withColumnRenamed("node", "cls"), "cls", "left")
+    placed = (alive.join(component.withColumnRenamed("node", "cls"), "cls", "left")
               .select("hub", "cls", F.coalesce("component", "cls").alias("component"))
               .join(component.select(F.col("node").alias("hub"), F.col("component").alias("_c")), "hub", "left")
               .withColumn("asks", F.col("component") != F.coalesce("_c", "hub")).drop("_c"))
-    parts = (placed.groupBy("hub").agg(F.count(F.lit(1)).alias("n"), F.count_if("asks").alias("m"),
-                                       F.min("component").alias("lo"), F.max("component").alias("hi"))
-             .where("lo <> hi")
-             .select("hub", F.ceil(F.col("n") / BLOCK).alias("n"), F.ceil(F.col("m") / BLOCK).alias("m")))
-    placed = placed.join(parts, "hub")
-    slot = lambda n: F.pmod(F.xxhash64("cls"), F.col(n))
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    asking = placed.where("asks").withColumn("_i", slot("m")).withColumn("_j", every("n"))
-    asked = (placed.withColumn("_j", slot("n")).withColumn("_i", every("m"))
-             .where(~F.col("asks") | (slot("m") != F.col("_i"))).withColumn("asks", F.lit(False)))
-    blocks = asking.unionByName(asked).join(sets, "cls").select("hub", "_i", "_j", "cls", "component", "asks", "shingles")
-    rest = blocks.groupBy("hub", "_i", "_j").applyInArrow(lambda t: _compare(t, percent), "a long, b long")
+    rest = (_blocks(placed).join(sets, "cls").select("hub", "_i", "_j", "cls", "component", "asks", "shingles")
+            .groupBy("hub", "_i", "_j").applyInArrow(lambda t: _compare(t, percent), "a long, b long"))
     return near.union(rest)
 
 
@@ -207,14 +252,15 @@ def near_copy_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
     def describe(texts: Texts) -> dict:
         sets = shingles(texts, size)
-        return {"cls": _identity(sets), "n": np.array([len(s) for s in sets], dtype=np.int64)}
+        return {"cls": _identity(sets), "n": np.array([len(s) for s in sets], dtype=np.int64), "sketch": _sketches(sets)}
 
-    found = annotate(docs, text_col, describe, "cls long, n long", keep=[id_col])
+    found = annotate(docs, text_col, describe, "cls long, n long, sketch array<long>", keep=[id_col])
     path = scratch_path(spark, "shingle-sets")
     found.select(F.col(f"row.`{id_col}`").alias("id"), "found.*").write.parquet(path)
     described = spark.read.parquet(path)
-    classes = described.where("n > 0").groupBy("cls").agg(F.count(F.lit(1)).alias("copies"))
-    links = near_copy_links(classes, docs, text_col, size, percent)
+    classes = described.where("n > 0").groupBy("cls").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("id").alias("id"), F.any_value("n").alias("n"), F.any_value("sketch").alias("sketch"))
+    links = near_copy_links(classes, docs, id_col, text_col, size, percent)
     component = linked_components(links, "a", "b").select(F.col("node").alias("cls"), F.col("component").alias("root"))
     rooted = described.where("n > 0").join(component, "cls", "left").withColumn("root", F.coalesce("root", "cls"))
     smallest = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
