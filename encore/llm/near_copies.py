@@ -34,6 +34,8 @@ from encore.session import checkpoint_root, scratch_path
 BUCKET_BITS = 18
 #: Bits of the sketch by which most candidates are ruled out without reading their sets.
 SKETCH_BITS = 512
+#: Bits of the filter for texts whose sets are read (8 MB at any input size), and of one page of it.
+FILTER_BITS, PAGE_BITS = 1 << 26, 1 << 15
 #: Classes around one hub are compared in blocks of about this many.
 BLOCK = 256
 
@@ -209,8 +211,19 @@ def near_copy_links(classes: DataFrame, docs: DataFrame, id_col: str, text_col:
 
     wanted = alive.select("cls").union(near_hub.select("hub")).distinct().join(classes.select("cls", "id"), "cls")
 
+    # One bit per class that is wanted, of FILTER_BITS in all, keeps other texts from being moved.
+    bit = F.pmod("cls", F.lit(FILTER_BITS)) + 1
+    pages = (wanted.select(F.bitmap_bucket_number(bit).alias("page"), F.bitmap_bit_position(bit).alias("at"))
+             .groupBy("page").agg(F.bitmap_construct_agg("at").alias("bits")).toArrow())
+    bits = np.zeros((FILTER_BITS // PAGE_BITS, PAGE_BITS // 8), dtype=np.uint8)
+    for page, value in zip(pages["page"].to_pylist(), pages["bits"].to_pylist(), strict=True):
+        bits[page - 1] = np.frombuffer(value, dtype=np.uint8)
+    sent = spark.sparkContext.broadcast(bits.ravel())
+
     def identify(texts: Texts) -> dict:
-        return {"cls": _identity(shingles(texts, size))}
+        cls = _identity(shingles(texts, size))
+        at = cls & (FILTER_BITS - 1)
+        return {"cls": cls, "wanted": (sent.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)}
 
     def content(texts: Texts) -> dict:
         sets = shingles(texts, size)
@@ -218,7 +231,7 @@ def near_copy_links(classes: DataFrame, docs: DataFrame, id_col: str, text_col:
         return {"shingles": nested(np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64), bounds)}
 
     given = docs.select(docs[id_col].alias("_id"), docs[text_col].cast("string").alias("text"))
-    texts = annotate(given, "text", identify, "cls long").select("row.*", "found.cls")
+    texts = annotate(given, "text", identify, "cls long, wanted boolean").where("found.wanted").select("row.*", "found.cls")
     texts = texts.join(wanted, (texts["cls"] == wanted["cls"]) & texts["_id"].eqNullSafe(wanted["id"]), "left_semi").dropDuplicates(["cls"])
     sets = stored(annotate(texts, "text", content, "shingles array<long>", keep=["cls"]).select("row.cls", "found.shingles"), "near-copy-sets")
 
