@@ -82,7 +82,7 @@ class Shard:
         """(place, part, key) by part and key; a part and a 32-bit key stand for the gram."""
         places, grams, at = [], [], 0
         while at < len(self.bounds) - 1:
-            to = max(at + 1, int(np.searchsorted(self.bounds, self.bounds[at] + (1 << 20), side="right")) - 1)
+            to = max(at + 1, int(np.searchsorted(self.bounds, self.bounds[at] + (1 << 19), side="right")) - 1)
             a, b = self.bounds[at], self.bounds[to]
             p, g = find_anchors(Texts(self.data[a:b], self.bounds[at: to + 1] - a), self.length)
             places.append(p + a)
