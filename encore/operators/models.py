@@ -90,12 +90,11 @@ def churn_scores(events: DataFrame) -> DataFrame:
     cancels = (rows.where(F.col("page") == "Cancellation Confirmation")
                .groupBy("userId").agg(F.min("ts").alias("_cancel")))
     users = events.where(F.col("userId").isNotNull()).select("userId").distinct()
-    end_all = rows.agg(F.max("ts")).first()[0]
     kept = (rows.join(cancels, "userId", "left")
             .where(F.col("_cancel").isNull() | (F.col("ts") < F.col("_cancel")))
             .where((F.col("page") != "Cancellation Confirmation") & (F.coalesce(F.col("auth"), F.lit("")) != "Cancelled")))
-    # Recency is measured against the end of the observed data for everyone.
-    feats = activity_features(kept, exclude_pages=("Cancellation Confirmation",), end_ts=end_all)
+    # Days since the last event would tell of the time after a cancellation.
+    feats = activity_features(kept, exclude_pages=("Cancellation Confirmation",)).drop("recency_days")
     labels = users.join(cancels, "userId", "left").select(
         F.col("userId").alias("user_id"), F.col("_cancel").isNotNull().cast("double").alias("label"))
     data = labels.join(feats, "user_id", "left")
@@ -141,15 +140,16 @@ def segment_features(events: DataFrame) -> DataFrame:
     return z
 
 
-def listener_segments(events: DataFrame, k: int = 5, seed: int = 7, max_rounds: int = 50) -> DataFrame:
+def listener_segments(events: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Users clustered into ``k`` segments by k-means, refined with Lloyd rounds until no
-    user changes segment, so every user is nearest to its own segment's mean."""
+    user changes segment, so every user is nearest to its own segment's mean. A segment
+    that loses all users gets the one farthest from its mean, and the rounds go on."""
     cols = ["x1", "x2", "x3", "x4", "x5"]
     z = segment_features(events).checkpoint()
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(z)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-9).fit(vec)
     assigned = model.transform(vec).select("user_id", *cols, F.col("prediction").cast("int").alias("segment"))
-    for i in range(max_rounds):
+    while True:  # every round lowers the total squared distance, so this ends
         # k means of five numbers each: a bounded set brought to the driver and written
         # into the distance expressions.
         means = {r.segment: [r[f"c_{c}"] for c in cols] for r in
@@ -163,8 +163,10 @@ def listener_segments(events: DataFrame, k: int = 5, seed: int = 7, max_rounds:
                     .where(F.col("segment") != F.col("_old")).limit(1).count()
         assigned = best
         if moved == 0:
-            break
-    return _fill_empty_segments(assigned, cols, k).select("user_id", "segment")
+            filled = _fill_empty_segments(assigned, cols, k)
+            if filled is assigned:
+                return assigned.select("user_id", "segment")
+            assigned = filled.checkpoint()
 
 
 def _fill_empty_segments(assigned: DataFrame, cols, k: int) -> DataFrame:
@@ -176,7 +178,9 @@ def _fill_empty_segments(assigned: DataFrame, cols, k: int) -> DataFrame:
     means = assigned.groupBy("segment").agg(*[F.avg(c).alias(f"c_{c}") for c in cols])
     dist = reduce(lambda a, b: a + b, [(F.col(c) - F.col(f"c_{c}")) ** 2 for c in cols])
     far = (assigned.join(F.broadcast(means), "segment").withColumn("_d", dist)
-           .orderBy(F.col("_d").desc(), "user_id").limit(len(missing)).select("user_id").collect())
+           .where("_d > 0").orderBy(F.col("_d").desc(), "user_id").limit(len(missing)).select("user_id").collect())
+    if not far:  # fewer different users than segments
+        return assigned
     moves = {r.user_id: s for r, s in zip(far, missing)}
     expr = F.col("segment")
     for uid, s in moves.items():
@@ -198,9 +202,8 @@ def fit_factors(plays: DataFrame, rank: int = 16, reg: float = 0.05, alpha: floa
     songs = _indexed(plays)
     counts = (plays.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays"))
               .join(songs, "song_id"))
-    # About one factor block per core, capped: more blocks than that only add shuffle
-    # overhead to every ALS iteration.
-    blocks = max(1, min(256, plays.sparkSession.sparkContext.defaultParallelism))
+    # One factor block per core: more blocks only add shuffle overhead to every iteration.
+    blocks = max(1, plays.sparkSession.sparkContext.defaultParallelism)
     als = ALS(rank=rank, maxIter=15, regParam=reg, alpha=alpha, implicitPrefs=True, userCol="user_id",
               itemCol="song_ix", ratingCol="plays", coldStartStrategy="drop", seed=seed, nonnegative=True,
               numUserBlocks=blocks, numItemBlocks=blocks)
@@ -227,7 +230,8 @@ def _top_unplayed(candidates: DataFrame, played: DataFrame, k: int) -> DataFrame
 def popularity_recommendations(train: DataFrame, catalogue: DataFrame, k: int = 10,
                                rank_chunk: int = 10_000) -> DataFrame:
     """Each user's k most played training songs (catalogue songs, ties by song_id) that
-    the user has not played.
+    the user has not played. Songs never played come last, so the list is only shorter
+    than k where the catalogue is.
 
     Songs get a global popularity rank. If a user's played songs hold ranks
     q1 < q2 < ..., the user's k-th unplayed rank is k + c, where c counts the played
@@ -236,7 +240,8 @@ def popularity_recommendations(train: DataFrame, catalogue: DataFrame, k: int =
     counted per (user, block of ``rank_chunk`` ranks) plus the counts of the user's
     earlier blocks, so no single task orders all of one heavy user's plays."""
     played = train.select("user_id", "song_id").distinct()
-    counts = train.groupBy("song_id").agg(F.count(F.lit(1)).alias("_n")).join(catalogue, "song_id")
+    counts = (catalogue.join(train.groupBy("song_id").agg(F.count(F.lit(1)).alias("_n")), "song_id", "left")
+              .fillna(0, subset=["_n"]))
     ranked = sequential_ids(counts, [F.col("_n").desc(), F.col("song_id")], "_rank", 1).select("song_id", "_rank")
     pr = played.join(ranked, "song_id").withColumn("_blk", F.floor(F.col("_rank") / rank_chunk))
     in_blk = Window.partitionBy("user_id", "_blk").orderBy("_rank").rowsBetween(Window.unboundedPreceding, 0)

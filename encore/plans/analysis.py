@@ -9,6 +9,7 @@ from .. import schemas
 from ..functions.text import match_key
 from ..operators import graph, quality, sketches, star, timeline
 from ..operators.scalars import with_scalars
+from ..session import scratch_path
 from ..sources import staged
 
 
@@ -120,8 +121,10 @@ def join_key_skew(spark: SparkSession, data_dir: str, top: int = 20) -> DataFram
 # -- timelines and sessions --------------------------------------------------------------
 
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's level as validity intervals, one row per stretch."""
-    return timeline.user_level_history(_ev(spark, data_dir))
+    """Store each user's level as validity intervals, one row per stretch, and read them back."""
+    path = scratch_path(spark, "user-level-history")
+    timeline.user_level_history(_ev(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def level_change_events(spark: SparkSession, data_dir: str) -> DataFrame:

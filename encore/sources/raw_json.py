@@ -4,11 +4,10 @@ Parsing stays in the JVM: each line (or file) is parsed once with ``try_parse_js
 into a VARIANT, and every staging column is read from it by path with
 ``try_variant_get``. Nothing is inferred; the declared schema decides every type.
 
-Why the text is wrapped in ``[`` and ``]`` before parsing: the JSON parser stops after
-the first complete value, so ``{..} {..}`` would silently load as one object. Inside
-brackets, two objects without a comma are a syntax error and a comma-separated pair is
-an array of two, so "exactly one object" becomes "a one-element array whose text starts
-with ``{``".
+Why the text is wrapped in ``[`` and ``,0]`` before parsing: the JSON parser stops after
+the first complete value, so ``{..} {..}`` or ``{..}] x`` would silently load as one object.
+With a last element behind the line, "exactly one object" becomes "an array of two whose
+text starts with ``{``", and whatever follows the object breaks that.
 
 Conversion rules, per column type:
 
@@ -38,7 +37,11 @@ from pyspark.sql import types as T
 from .. import schemas
 from ..functions import calendar as cal
 
-_WS_ONLY = r"^[ \t\r\n\f\u000B]*$"
+_WS_ONLY = r"^\p{IsWhite_Space}*$"
+_NUMBER = r"^-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?$"
+#: Everything up to the end of an object that another one follows after white space only.
+#: Quoted text is skipped whole, so braces in it never count.
+_NEXT_OBJECT = r'\G((?:[^"}]++|"(?:[^"\\]++|\\.)*+"|\}(?![ \t\r\n]*+\{))*+\})[ \t\r\n]*+(?=\{)'
 _STARTS_OBJECT = r"^[ \t\r\n]*\{"
 
 
@@ -54,6 +57,15 @@ def fence(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
+def _number(text, dtype: T.DataType):
+    """A number in JSON spelling as ``dtype``, else NULL. Whole numbers may have an exponent."""
+    value = text.try_cast(dtype)
+    if isinstance(dtype, (T.IntegerType, T.LongType)):
+        exact = text.try_cast("decimal(38,6)")
+        value = F.coalesce(value, F.when(text.rlike("[eE]") & (exact == F.floor(exact)), exact.try_cast(dtype)))
+    return F.when(F.trim(text).rlike(_NUMBER), value)
+
+
 def default_paths(spec: schemas.TableSpec) -> list[str]:
     """One top-level JSON path per column, in table order."""
     return [f"$.{c}" for c in spec.names]
@@ -76,8 +88,9 @@ def _typed_columns(df: DataFrame, obj: str, spec: schemas.TableSpec, paths: Sequ
             flags_long.append(F.when(F.octet_length(r) > spec.text_limit(name), F.lit(name)))
         else:
             text = F.nullif(r, F.lit(""))
-            typed.append(text.try_cast(dtype).alias(name))
-            flags_bad.append(F.when(text.isNotNull() & text.try_cast(dtype).isNull(), F.lit(name)))
+            value = _number(text, dtype)
+            typed.append(value.alias(name))
+            flags_bad.append(F.when(text.isNotNull() & value.isNull(), F.lit(name)))
     checked = raw.select(*keep, *typed,
                          F.coalesce(*flags_bad, F.lit(None).cast("string")).alias("_bad"),
                          F.coalesce(*flags_long, F.lit(None).cast("string")).alias("_long"))
@@ -112,9 +125,9 @@ def parse_event_lines(lines: DataFrame, paths: Sequence[str] | None = None,
     paths = _check_paths(spec, paths)
     line = F.col("line")
     blank = line.rlike(_WS_ONLY)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(",0]")))
     one_object = (wrapped.isNotNull() & line.rlike(_STARTS_OBJECT)
-                  & (F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1))
+                  & (F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2))
     parsed = lines.select(
         "log_file", "line_no", "file_time", *keep, blank.alias("blank"),
         F.when(~blank & one_object, F.variant_get(wrapped, "$[0]", "variant")).alias("_obj"),
@@ -157,18 +170,12 @@ def parse_song_docs(docs: DataFrame) -> DataFrame:
     spec = schemas.STAGING_SONGS
     paths = default_paths(spec)
     doc = F.col("doc")
-    single = F.try_parse_json(F.concat(F.lit("["), doc, F.lit("]")))
-    single_ok = (single.isNotNull() & doc.rlike(_STARTS_OBJECT)
-                 & (F.size(F.try_variant_get(single, "$", "array<variant>")) == 1))
-    # Several objects: put a comma between every pair of objects that only white space
-    # separates. Tried only when the file is not a single object, so a "}{" inside a
-    # text value of a one-object file is never touched.
-    several = F.try_parse_json(F.concat(
-        F.lit("["), F.regexp_replace(doc, r"\}[ \t\r\n]*\{", "},{"), F.lit("]")))
-    # A file that parses as an array once wrapped held comma-separated values, which is
-    # not a file of objects separated by white space.
-    arr = F.when(single_ok, F.try_variant_get(single, "$", "array<variant>")).otherwise(
-        F.when(single.isNull() & doc.rlike(_STARTS_OBJECT), F.try_variant_get(several, "$", "array<variant>")))
+    # A comma goes between objects that only white space separates, and one element follows
+    # the last, so there must be one element more than there are objects.
+    several = F.try_parse_json(F.concat(F.lit("["), F.regexp_replace(doc, _NEXT_OBJECT, "$1,"), F.lit(",0]")))
+    elements = F.try_variant_get(several, "$", "array<variant>")
+    whole = doc.rlike(_STARTS_OBJECT) & (F.size(elements) == F.regexp_count(doc, F.lit(_NEXT_OBJECT)) + 2)
+    arr = F.when(whole, F.slice(elements, 1, F.size(elements) - 1))
     objects_only = F.forall(F.col("_arr"), lambda e: F.startswith(F.schema_of_variant(e), F.lit("OBJECT")))
     staged = fence(docs.select("song_file", arr.alias("_arr")))
     staged = staged.select("song_file", F.when(F.col("_arr").isNotNull() & objects_only, F.col("_arr")).alias("_arr"))
@@ -185,8 +192,9 @@ def parse_song_docs(docs: DataFrame) -> DataFrame:
                 long_.append(F.when(F.octet_length(r[name]) > spec.text_limit(name), F.lit(name)))
             else:
                 text = F.nullif(r[name], F.lit(""))
-                values.append(text.try_cast(dtype).alias(name))
-                bad.append(F.when(text.isNotNull() & text.try_cast(dtype).isNull(), F.lit(name)))
+                value = _number(text, dtype)
+                values.append(value.alias(name))
+                bad.append(F.when(text.isNotNull() & value.isNull(), F.lit(name)))
         return F.struct(F.struct(*values).alias("row"),
                         F.coalesce(*bad, F.lit(None).cast("string")).alias("bad"),
                         F.coalesce(*long_, F.lit(None).cast("string")).alias("long"))

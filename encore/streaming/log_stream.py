@@ -45,7 +45,9 @@ def _good(parsed: DataFrame) -> DataFrame:
 
 
 def _event_time(ts_col: str = "ts"):
-    return F.timestamp_millis(F.col(ts_col))
+    """The time that moves the watermark: an event dated after its file landed counts with
+    the file's time, so one wrong clock never makes later lines late."""
+    return F.timestamp_millis(F.least(F.col(ts_col), cal.ntz_epoch_millis("file_time")))
 
 
 def _not_too_late(lateness_ms: int = LATENESS_MS):
@@ -181,7 +183,7 @@ def start_hourly_plays(lines: DataFrame, out_dir: str, checkpoint: str,
              .select("_text", "ts", "userId", _event_time().alias("event_time"))
              # State keeps a 256-bit digest of each line, not the line itself.
              .withWatermark("event_time", f"{lateness_ms} milliseconds")
-             .dropDuplicates(["_text", "event_time"]))
+             .dropDuplicatesWithinWatermark(["_text"]))
 
     def build(batch_df: DataFrame, batch_id: int) -> DataFrame:
         hour = cal.second_of(F.col("ts") - F.pmod(F.col("ts"), F.lit(3_600_000)))

@@ -117,3 +117,27 @@ def test_stream_hourly_counts(spark, delivered):
     want = (first.groupBy(hour.alias("window_start"))
             .agg(F.count(F.lit(1)).alias("plays"), F.count_distinct("f.userId").alias("listeners")))
     assert rows_of(got) == rows_of(want, got.columns)
+
+
+def test_an_event_dated_ahead_makes_no_other_event_late(spark, tmp_path):
+    """Made-up plays in three deliveries; the first one's clock is a year ahead."""
+    import datetime
+    import json
+
+    day = datetime.datetime(2025, 11, 1)
+    ms = lambda t: int(t.replace(tzinfo=datetime.UTC).timestamp() * 1000)
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    for i in range(3):
+        times = [day + datetime.timedelta(hours=i)] + ([day + datetime.timedelta(days=365)] if i < 2 else [])
+        rows = [(f"f{i}", n, day + datetime.timedelta(hours=i + 1), json.dumps({"page": "NextSong", "userId": 1, "ts": ms(t)}))
+                for n, t in enumerate(times)]
+        part = str(tmp_path / f"part{i}")
+        spark.createDataFrame(rows, "log_file string, line_no int, file_time timestamp_ntz, line string").coalesce(1).write.parquet(part)
+        name = next(f for f in os.listdir(part) if f.endswith(".parquet"))
+        os.rename(os.path.join(part, name), os.path.join(landing, f"{i}.parquet"))
+        os.utime(os.path.join(landing, f"{i}.parquet"), (1_700_000_000 + i, 1_700_000_000 + i))
+    out = str(tmp_path / "out")
+    log_stream.start_hourly_plays(log_stream.line_stream(spark, landing, max_files_per_trigger=1), out, str(tmp_path / "ckpt")).awaitTermination()
+    got = sorted((r.window_start.year, r.plays) for r in log_stream.hourly_play_counts(spark, out).collect())
+    assert got == [(2025, 1), (2025, 1), (2025, 1), (2026, 1)]
