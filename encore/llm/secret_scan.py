@@ -52,15 +52,21 @@ def labelled_words(docs: DataFrame, text_col: str, sample_texts: int = SAMPLE_TE
 def fit_ratios(docs: DataFrame, text_col: str = "text", sample_texts: int = SAMPLE_TEXTS) -> list[float]:
     """Log-likelihood ratio (random over ordinary) of each pair of KEY_LETTERS, row by row.
 
-    Pairs never seen get a smoothed share, so an empty table gives ratios of zero.
+    An empty table gives ratios of zero.
     """
     k = len(KEY_LETTERS)
-    seen = {False: [[0.5] * k for _ in range(k)], True: [[0.5] * k for _ in range(k)]}
+    seen = {label: [[0] * k for _ in range(k)] for label in (False, True)}
     for random, a, b, n in pair_counts(labelled_words(docs, text_col, sample_texts)).collect():  # k * k * 2 rows at most
         if a and b and a in KEY_LETTERS and b in KEY_LETTERS:
             seen[random][KEY_LETTERS.index(a)][KEY_LETTERS.index(b)] += n
-    return [math.log(r / sum(row_r)) - math.log(o / sum(row_o))
-            for row_r, row_o in zip(seen[True], seen[False], strict=True) for r, o in zip(row_r, row_o, strict=True)]
+
+    def chances(pairs: list[list[int]]) -> list[float]:
+        """P(next letter | letter), drawn towards P(next letter) where a letter was seen seldom."""
+        total = sum(map(sum, pairs))
+        single = [(sum(column) + 0.5) / (total + 0.5 * k) for column in zip(*pairs, strict=True)]
+        return [(n + 10 * p) / (sum(row) + 10) for row in pairs for n, p in zip(row, single, strict=True)]
+
+    return [math.log(r / o) for r, o in zip(chances(seen[True]), chances(seen[False]), strict=True)]
 
 
 def randomness(word: Column, ratios: list[float]) -> Column:
