@@ -40,8 +40,10 @@ def labelled_words(docs: DataFrame, text_col: str, sample_texts: int = SAMPLE_TE
     Ordinary ones are words of a bounded sample of texts. Random ones are made from them by
     a cryptographic hash, written in base64 or hexadecimal, so their label is certain.
     """
-    sample = (docs.select(docs[text_col].cast("string").alias("t")).where("t is not null")
-              .orderBy(F.xxhash64("t"), F.octet_length("t")).limit(sample_texts))
+    texts = docs.select(docs[text_col].cast("string").alias("t")).where("t is not null").withColumn("h", F.xxhash64("t"))
+    # Only hashes are ranked; the texts up to the last one chosen stay where they are.
+    last = texts.select("h").distinct().orderBy("h").limit(sample_texts).agg(F.max("h")).first()[0]
+    sample = texts.where(F.col("h") <= F.lit(last).cast("long"))
     words = (sample.select(F.explode(F.regexp_extract_all("t", F.lit("[A-Za-z_-]{3,}"), F.lit(0))).alias("word")).distinct())
     hashed = F.sha2(F.col("word").cast("binary"), 256)
     return (words.select("word", F.lit(False).alias("random"))
