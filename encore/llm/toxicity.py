@@ -26,11 +26,15 @@ FIT_WORDS = 512
 
 @dataclass
 class OrdinalModel:
-    """Sorted word hashes, their weights, and one rising threshold per step between grades."""
+    """Sorted word hashes, their weights, and one rising threshold per step between grades.
+
+    ``cut`` is the chance from which a text counts as toxic.
+    """
 
     words: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
+    cut: float = 0.5
 
     def above(self, x: np.ndarray) -> np.ndarray:
         """P(grade > k) for each row and threshold k, from the rows' weighted sums."""
@@ -114,7 +118,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
     label = rows["_label"].to_numpy() > 0
     weight = x @ typical
     severe = weight > np.median(weight[label & (weight > 0)]) if (label & (weight > 0)).any() else label & False
-    return OrdinalModel(known, *fit_ordinal(x, label.astype(int) + (label & severe)))
+    weights, thresholds = fit_ordinal(x, label.astype(int) + (label & severe))
+    model = OrdinalModel(known, weights, thresholds)
+    # The cut with the best F1 on the training rows.
+    chance = model.above(x @ weights)[:, 0]
+    order = np.argsort(-chance)
+    f1 = 2 * np.cumsum(label[order]) / (np.arange(1, len(label) + 1) + label.sum())
+    f1[:-1][chance[order][:-1] == chance[order][1:]] = 0  # equal chances stay together
+    best = int(f1.argmax())
+    after = chance[order][min(best + 1, len(order) - 1)]
+    model.cut = float((chance[order][best] + after) / 2)
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: OrdinalModel, *, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -136,7 +150,8 @@ def score_toxicity(docs: DataFrame, model: OrdinalModel, *, text_col: str = "tex
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every document; learn from labelled documents outside the held-out quarter."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir)), keep=["doc_id"])
+    model = fit_toxicity(docs, training_labels(spark, data_dir))
+    scored = score_toxicity(docs, model, keep=["doc_id"])
     return scored.select("row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "found.score",
-                         (F.col("found.chance") >= 0.5).cast("int").alias("predicted"),
+                         (F.col("found.chance") >= model.cut).cast("int").alias("predicted"),
                          F.col("found.grade").alias("grade"))
