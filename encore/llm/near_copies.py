@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.text_batches import NON_BLANK, Texts, annotate, mix, nested, pieces
@@ -32,7 +32,8 @@ from encore.session import checkpoint_root, scratch_path
 
 #: Shingle counts are kept per bucket of hashes: 2^18 counters, 2 MB at any input size.
 BUCKET_BITS = 18
-#: Bits of the sketch by which most candidates are ruled out without reading their sets.
+#: Bits of the sketch by which most candidates are ruled out without reading their sets. Large
+#: sets also have a fine one, with a bit or more for each shingle.
 SKETCH_BITS = 512
 #: Bits of the filter for texts whose sets are read (8 MB at any input size), and of one page of it.
 FILTER_BITS, PAGE_BITS = 1 << 26, 1 << 15
@@ -68,12 +69,34 @@ def _identity(sets: list[np.ndarray]) -> np.ndarray:
     return mix(sums + np.array([len(s) for s in sets], dtype=np.uint64)).view(np.int64)
 
 
-def _sketches(sets: list[np.ndarray]) -> pa.Array:
-    """For each set, SKETCH_BITS bits that tell whether an odd number of its hashes fall on each."""
-    last = np.uint64(SKETCH_BITS - 1)
-    odd = [np.bincount((s & last).astype(np.int64), minlength=SKETCH_BITS) & 1 for s in sets]
-    packed = np.packbits(np.array(odd, dtype=np.uint8).reshape(-1, SKETCH_BITS), axis=1)
-    return nested(packed.ravel().view(np.int64), np.arange(len(sets) + 1) * (SKETCH_BITS // 64))
+def _sketches(sets: list[np.ndarray], *, fine: bool) -> pa.Array:
+    """For each set, bits that tell whether an odd number of its hashes fall on each.
+
+    There are SKETCH_BITS of them or, if ``fine``, the next power of two from the set's size on.
+    The two halves of a sketch, combined by XOR, are the sketch of half as many bits.
+    """
+    bits = [max(SKETCH_BITS, 1 << max(len(s) - 1, 0).bit_length() if fine else 0) for s in sets]
+    odd = [(np.bincount((s & np.uint64(b - 1)).astype(np.int64), minlength=b) & 1).astype(np.uint8) for s, b in zip(sets, bits, strict=True)]
+    packed = np.packbits(np.concatenate([*odd, np.zeros(0, np.uint8)]))
+    return nested(packed.view(np.int64), np.concatenate([[0], np.cumsum(bits)]) // 64)
+
+
+def _sketches_allow(n: Column, sketch: Column, other_n: Column, other_sketch: Column, percent: int) -> Column:
+    """Whether two sets can be linked, by their sizes and sketches.
+
+    Each bit that differs stands for a shingle that one set lacks. Sets of similar size have
+    sketches of equal length, or one is twice as long and is folded.
+    """
+    xor = lambda x, y: x.bitwiseXOR(y)
+
+    def folded(own: Column, other: Column) -> Column:
+        half = F.size(other)
+        return F.when(F.size(own) > half, F.zip_with(F.slice(own, 1, half), F.slice(own, half + 1, half), xor)).otherwise(own)
+
+    differ = F.aggregate(F.zip_with(folded(sketch, other_sketch), folded(other_sketch, sketch), lambda x, y: F.bit_count(xor(x, y))),
+                         F.lit(0), lambda a, x: a + x)
+    return F.when(100 * F.least(n, other_n) >= percent * F.greatest(n, other_n),
+                  differ * (100 + percent) <= (100 - percent) * (n + other_n)).otherwise(False)
 
 
 def shingle_counts(docs: DataFrame, text_col: str, size: int) -> np.ndarray:
@@ -141,17 +164,31 @@ def _compare(rows: pa.Table, percent: int) -> pa.Table:
 
 
 def _mark_possible(rows: pa.Table, percent: int) -> pa.Table:
-    """The rows of one block that a row with ``asks`` could link to by size and sketch, and those rows."""
-    ids, sizes, asks = (rows[c].to_numpy() for c in ("cls", "n", "asks"))
-    sketches = rows["sketch"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-    alive = np.zeros(len(ids), dtype=bool)
+    """The rows of one block that a row with ``asks`` could link to, by size and sketch, and those rows.
+
+    Only rows of different components count.
+    """
+    comps, sizes, asks = (rows[c].to_numpy() for c in ("component", "n", "asks"))
+    lists = rows["sketch"].combine_chunks()
+    flat, ends = lists.flatten().to_numpy(), lists.offsets.to_numpy()
+    ends = ends - ends[0]
+    words = np.diff(ends)
+    fold = lambda x: x[..., : x.shape[-1] // 2] ^ x[..., x.shape[-1] // 2:]
+    same = {w: np.flatnonzero(words == w) for w in np.unique(words)}
+    whole = {w: np.stack([flat[ends[i]: ends[i + 1]] for i in at]) for w, at in same.items()}
+    halved = {w: fold(x) for w, x in whole.items() if w // 2 in whole}
+    alive = np.zeros(len(comps), dtype=bool)
     for i in np.flatnonzero(asks):
-        differ = np.bitwise_count(sketches ^ sketches[i]).sum(axis=1, dtype=np.int64)
-        near = (differ * (100 + percent) <= (100 - percent) * (sizes + sizes[i])) & (ids != ids[i])
-        near &= 100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])
-        alive |= near
-        alive[i] |= near.any()
-    return pa.table({"hub": rows["hub"].filter(pa.array(alive)), "cls": pa.array(ids[alive])})
+        own, w = flat[ends[i]: ends[i + 1]], words[i]
+        for length, others in ((w, whole), (2 * w, halved), (w // 2, whole)):
+            if length in others:
+                at = same[length]
+                differ = np.bitwise_count(others[length] ^ (own if length >= w else fold(own))).sum(axis=1, dtype=np.int64)
+                near = (differ * (100 + percent) <= (100 - percent) * (sizes[at] + sizes[i])) & (comps[at] != comps[i])
+                near &= 100 * np.minimum(sizes[at], sizes[i]) >= percent * np.maximum(sizes[at], sizes[i])
+                alive[at[near]] = True
+                alive[i] |= near.any()
+    return rows.select(["hub", "cls", "component", "apart"]).filter(pa.array(alive))
 
 
 def _blocks(placed: DataFrame) -> DataFrame:
@@ -171,7 +208,7 @@ def near_copy_links(classes: DataFrame, docs: DataFrame, id_col: str, text_col:
     """Links (a, b) between set classes that connect exactly what all links together connect.
 
     ``classes``: cls (the set's hash), copies (how many texts have it), id (the smallest of
-    theirs), n (its size) and sketch.
+    theirs), n (its size), sketch and fine (its sketches).
     """
     spark = docs.sparkSession
 
@@ -197,17 +234,22 @@ def near_copy_links(classes: DataFrame, docs: DataFrame, id_col: str, text_col:
     hubs = members.groupBy("key").agg(F.max(F.struct("copies", "cls"))["cls"].alias("hub"))
     around = members.join(hubs, "key").where("cls <> hub").select("hub", "cls").distinct()
 
-    # Each set bit that differs between two sketches stands for a shingle that one set lacks.
-    hub_class = classes.select(F.col("cls").alias("hub"), F.col("n").alias("_n"), F.col("sketch").alias("_sketch"))
-    differ = F.aggregate(F.zip_with("sketch", "_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda a, x: a + x)
-    possible = ((100 * F.least("n", "_n") >= percent * F.greatest("n", "_n"))
-                & (differ * (100 + percent) <= (100 - percent) * (F.col("n") + F.col("_n"))))
-    around = stored(around.join(classes.select("cls", "n", "sketch"), "cls").join(hub_class, "hub")
-                    .select("hub", "cls", "n", "sketch", possible.alias("possible")), "near-copy-pairs")
-    others = (_blocks(around.withColumn("asks", ~F.col("possible"))).groupBy("hub", "_i", "_j")
-              .applyInArrow(lambda t: _mark_possible(t, percent), "hub long, cls long"))
-    near_hub = around.where("possible").select("hub", "cls")
-    alive = stored(near_hub.union(others).distinct(), "near-copy-candidates")
+    possible = _sketches_allow(F.col("n"), F.col("sketch"), F.col("_n"), F.col("_sketch"), percent)
+
+    def with_sketches(pairs: DataFrame, sketch: str) -> DataFrame:
+        hub_class = classes.select(F.col("cls").alias("hub"), F.col("n").alias("_n"), F.col(sketch).alias("_sketch"))
+        return pairs.join(classes.select("cls", "n", F.col(sketch).alias("sketch")), "cls").join(hub_class, "hub")
+
+    def possible_in_blocks(rows: DataFrame) -> DataFrame:
+        """(hub, cls, component, apart) of rows that could link to a row with ``asks`` around their hub."""
+        return (_blocks(rows.withColumn("apart", F.col("asks"))).groupBy("hub", "_i", "_j")
+                .applyInArrow(lambda t: _mark_possible(t, percent), "hub long, cls long, component long, apart boolean").distinct())
+
+    around = stored(with_sketches(around, "sketch").select("hub", "cls", "n", "sketch", possible.alias("possible")), "near-copy-pairs")
+    others = possible_in_blocks(around.withColumn("asks", ~F.col("possible")).withColumn("component", F.col("cls"))).select("hub", "cls")
+    maybe_near = around.where("possible").select("hub", "cls")
+    alive = stored(maybe_near.union(others).distinct(), "near-copy-candidates")
+    near_hub = stored(with_sketches(maybe_near, "fine").where(possible).select("hub", "cls"), "near-copy-hubs")
 
     wanted = alive.select("cls").union(near_hub.select("hub")).distinct().join(classes.select("cls", "id"), "cls")
 
@@ -247,7 +289,9 @@ def near_copy_links(classes: DataFrame, docs: DataFrame, id_col: str, text_col:
               .select("hub", "cls", F.coalesce("component", "cls").alias("component"))
               .join(component.select(F.col("node").alias("hub"), F.col("component").alias("_c")), "hub", "left")
               .withColumn("asks", F.col("component") != F.coalesce("_c", "hub")).drop("_c"))
-    rest = (_blocks(placed).join(sets, "cls").select("hub", "_i", "_j", "cls", "component", "asks", "shingles")
+    apart = stored(possible_in_blocks(placed.join(classes.select("cls", "n", F.col("fine").alias("sketch")), "cls"))
+                   .withColumnRenamed("apart", "asks"), "near-copy-apart")
+    rest = (_blocks(apart).join(sets, "cls").select("hub", "_i", "_j", "cls", "component", "asks", "shingles")
             .groupBy("hub", "_i", "_j").applyInArrow(lambda t: _compare(t, percent), "a long, b long"))
     return near.union(rest)
 
@@ -265,14 +309,16 @@ def near_copy_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
     def describe(texts: Texts) -> dict:
         sets = shingles(texts, size)
-        return {"cls": _identity(sets), "n": np.array([len(s) for s in sets], dtype=np.int64), "sketch": _sketches(sets)}
+        return {"cls": _identity(sets), "n": np.array([len(s) for s in sets], dtype=np.int64), "sketch": _sketches(sets, fine=False),
+                "fine": _sketches(sets, fine=True)}
 
-    found = annotate(docs, text_col, describe, "cls long, n long, sketch array<long>", keep=[id_col])
+    found = annotate(docs, text_col, describe, "cls long, n long, sketch array<long>, fine array<long>", keep=[id_col])
     path = scratch_path(spark, "shingle-sets")
     found.select(F.col(f"row.`{id_col}`").alias("id"), "found.*").write.parquet(path)
     described = spark.read.parquet(path)
     classes = described.where("n > 0").groupBy("cls").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("id").alias("id"), F.any_value("n").alias("n"), F.any_value("sketch").alias("sketch"))
+        F.count(F.lit(1)).alias("copies"), F.min("id").alias("id"), F.any_value("n").alias("n"),
+        F.any_value("sketch").alias("sketch"), F.any_value("fine").alias("fine"))
     links = near_copy_links(classes, docs, id_col, text_col, size, percent)
     component = linked_components(links, "a", "b").select(F.col("node").alias("cls"), F.col("component").alias("root"))
     rooted = described.where("n > 0").join(component, "cls", "left").withColumn("root", F.coalesce("root", "cls"))
