@@ -6,6 +6,8 @@ part depends on ``spark.sql.session.timeZone``, daylight-saving gaps included.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,13 @@ def utc_date(ts_ms) -> Column:
     return F.to_date(second_of(ts_ms))
 
 
+def on_utc_day(ts_ms, day) -> Column:
+    """Whether epoch milliseconds fall on a UTC date, with a plain range that scans can use."""
+    start = (day - date(1970, 1, 1)).days * 86_400_000
+    ts = as_col(ts_ms)
+    return (ts >= start - 1000) & (ts < start + 86_400_000) & (utc_date(ts) == F.lit(day))
+
+
 def hour_of(ts_ms) -> Column:
     return F.hour(second_of(ts_ms))
 

@@ -151,3 +151,14 @@ def late_lines(loaded: DataFrame, threshold_ms: int = 7_200_000) -> DataFrame:
     return (loaded.where(F.col("ts").isNotNull())
             .select("log_file", "line_no", "ts", (arrival_ms - F.col("ts")).alias("lateness_ms"))
             .where(F.col("lateness_ms") > threshold_ms))
+
+
+def differing_plays(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Per (start_time, user_id, song_id, artist_id) that two versions of the play fact do not
+    hold alike: status and row counts. Keys are ignored; NULLs and repeated rows compare equal."""
+    keys = ["start_time", "user_id", "song_id", "artist_id"]
+    side = lambda df, a, b: df.select(*schemas.PLAY_COLUMNS, F.lit(a).alias("a"), F.lit(b).alias("b"))
+    rows = side(stored, 1, 0).unionByName(side(rebuilt, 0, 1)).groupBy(*schemas.PLAY_COLUMNS).agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+    plays = rows.groupBy(*keys).agg(F.sum("a").alias("stored_rows"), F.sum("b").alias("rebuilt_rows"), F.bool_or(F.col("a") != F.col("b")).alias("differ"))
+    status = F.when(F.col("rebuilt_rows") == 0, "only_stored").when(F.col("stored_rows") == 0, "only_rebuilt").otherwise("changed")
+    return plays.where("differ").select(*keys, status.alias("status"), "stored_rows", "rebuilt_rows")

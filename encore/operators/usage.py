@@ -197,3 +197,30 @@ def plays_enriched(plays: DataFrame, users_one: DataFrame, songs_one: DataFrame,
                     "user_agent", "first_name", "last_name", "gender", "title", "duration", "artist_name",
                     cal.hour_of("start_time").alias("hour"),
                     cal.weekday_sunday0(cal.utc_date("start_time")).alias("weekday")))
+
+
+def peak_concurrent_plays(events: DataFrame) -> DataFrame:
+    """Per UTC day the greatest number of songs playing at once, and its first millisecond.
+
+    A play lasts ``length`` seconds from ``ts``, its end not included. Changes are summed up per
+    millisecond and hour; only one total per hour passes through one task."""
+    day_ms, hour_ms = 86_400_000, 3_600_000
+    plays = (events.where((F.col("page") == "NextSong") & F.col("ts").isNotNull() & (F.col("length") > 0))
+             .select("userId", "sessionId", "ts", "artist", "song", "length").distinct()
+             .select("ts", (F.col("ts") + 1000 * F.col("length")).cast("bigint").alias("end")))
+    day_of = lambda t: F.floor(F.col(t) / day_ms)
+    # Each midnight within a play counts as a change by 0, so that days begin with what goes on.
+    midnights = (plays.where(day_of("end") > day_of("ts"))
+                 .select(F.explode(F.sequence(day_of("ts") + 1, day_of("end"))).alias("day"))
+                 .select((F.col("day") * day_ms).alias("t"), F.lit(0).alias("change")))
+    changes = (plays.select(F.explode(F.array(F.struct(F.col("ts").alias("t"), F.lit(1).alias("change")),
+                                              F.struct(F.col("end").alias("t"), F.lit(-1).alias("change"))))).select("col.*")
+               .unionByName(midnights).groupBy("t").agg(F.sum("change").alias("change"))
+               .withColumn("hour", F.floor(F.col("t") / hour_ms)))
+    before = changes.groupBy("hour").agg(F.sum("change").alias("total")).select(
+        "hour", F.coalesce(F.sum("total").over(Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
+    running = F.sum("change").over(Window.partitionBy("hour").orderBy("t").rowsBetween(Window.unboundedPreceding, 0))
+    playing = changes.withColumn("running", running).join(before, "hour").select("t", (F.col("before") + F.col("running")).alias("n"))
+    return (playing.where("n > 0").groupBy(F.date_from_unix_date(day_of("t").cast("int")).alias("day"))
+            .agg(F.max(F.struct("n", (-F.col("t")).alias("back"))).alias("peak"))
+            .select("day", F.col("peak.n").alias("peak_plays"), (-F.col("peak.back")).alias("peak_ts")))

@@ -330,3 +330,30 @@ k AS (SELECT 'artist_song' AS level, artist, song, count(*) AS events FROM p GRO
 SELECT level, artist, song, events, events / (SELECT count(*) FROM p) AS share FROM k
 ORDER BY events DESC, level NULLS FIRST, artist NULLS FIRST, song NULLS FIRST LIMIT 20
 """
+
+
+def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays (time, user, song, artist) whose rows differ between the stored fact and the one
+    rebuilt from staging, to read before a switch-over."""
+    stored = staged.prior_songplays(spark, data_dir)
+    rebuilt = star.songplay_rows(staged.staged_events(spark, data_dir), staged.staged_songs(spark, data_dir))
+    return quality.differing_plays(stored, rebuilt)
+
+
+FACT_RECONCILIATION_SQL = """
+WITH rebuilt AS (
+  SELECT DISTINCT e.ts AS start_time, e.userId AS user_id, e.level, s.song_id, s.artist_id, e.sessionId AS session_id,
+         e.location, e.userAgent AS user_agent
+  FROM staged_events e JOIN staged_songs s ON e.song = s.title AND e.artist = s.artist_name
+  WHERE e.page = 'NextSong' AND e.ts IS NOT NULL AND e.userId IS NOT NULL AND s.song_id IS NOT NULL AND s.artist_id IS NOT NULL),
+both_sides AS (
+  SELECT start_time, user_id, song_id, artist_id, level, session_id, location, user_agent, 1 AS a, 0 AS b FROM prior_songplays
+  UNION ALL
+  SELECT start_time, user_id, song_id, artist_id, level, session_id, location, user_agent, 0, 1 FROM rebuilt),
+rows_of AS (SELECT start_time, user_id, song_id, artist_id, sum(a) AS a, sum(b) AS b FROM both_sides
+            GROUP BY start_time, user_id, song_id, artist_id, level, session_id, location, user_agent)
+SELECT start_time, user_id, song_id, artist_id,
+       CASE WHEN sum(b) = 0 THEN 'only_stored' WHEN sum(a) = 0 THEN 'only_rebuilt' ELSE 'changed' END AS status,
+       CAST(sum(a) AS BIGINT) AS stored_rows, CAST(sum(b) AS BIGINT) AS rebuilt_rows
+FROM rows_of GROUP BY ALL HAVING bool_or(a <> b)
+"""

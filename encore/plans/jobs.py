@@ -38,12 +38,16 @@ class JobStopped(RuntimeError):
 
 
 def reset(wh: Warehouse) -> None:
-    """Empty all seven tables and both quarantine tables (drop and create in one)."""
+    """Empty all seven tables, both quarantine tables and the load marks, and delete what this
+    process had stored in them."""
     wh.reset()
+    wh.replace(loading.LOAD_MARKS, wh.spark.createDataFrame([], loading.LOAD_MARKS_SCHEMA), tag="reset")
     for q in (loading.EVENT_QUARANTINE, loading.SONG_QUARANTINE):
         wh.replace(q, wh.spark.createDataFrame([], schemas.EVENT_QUARANTINE_SCHEMA
                                                if q == loading.EVENT_QUARANTINE else schemas.SONG_QUARANTINE_SCHEMA),
                    tag="reset")
+    for name in (*[t.name for t in schemas.ALL_TABLES], loading.EVENT_QUARANTINE, loading.SONG_QUARANTINE, loading.LOAD_MARKS):
+        wh.remove_superseded(name)
 
 
 def _read_lines(spark: SparkSession, location: str, raw_format: str) -> DataFrame:
@@ -148,22 +152,58 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return elt_run(spark, ev, so, wh, run_id=run_id)
 
 
-def bucketed_staging_build(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+def warehouse_reset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of every table after a run, after a reset and after the same run again."""
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    ev, so = staged.table_path(data_dir, "event_lines"), staged.table_path(data_dir, "song_docs")
+    sizes = lambda: {r.table_name: r.row_count for r in table_counts(wh).collect()}
+    elt_run(spark, ev, so, wh.root)
+    before = sizes()
+    reset(wh)
+    empty = sizes()
+    elt_run(spark, ev, so, wh.root)
+    after = sizes()
+    return spark.createDataFrame([(t, before[t], empty[t], after[t]) for t in before],
+                                 "table_name string, rows_before bigint, rows_after_reset bigint, rows_after_rerun bigint")
+
+
+def warehouse_compaction(spark: SparkSession, data_dir: str, cutover: date = date(2025, 12, 1)) -> DataFrame:
+    """The batches of a play fact that was appended to day by day and compacted twice: before
+    the cutover day and at the end. Superseded batches are removed once they are reported."""
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    plays = staged.prior_songplays(spark, data_dir)
+    days = sorted(r.day for r in plays.select(cal.utc_date("start_time").alias("day")).distinct().dropna().collect())
+    for part in ([d for d in days if d < cutover], [d for d in days if d >= cutover]):
+        for day in part:
+            wh.append("songplays", plays.where(cal.on_utc_day("start_time", day)))
+        wh.compact("songplays")
+    report = scratch_path(spark, "batches")
+    wh.batch_report("songplays", "start_time").write.parquet(report)
+    wh.remove_superseded("songplays")
+    return spark.read.parquet(report)
+
+
+def bucketed_staging_build(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
     """Store both staging tables bucketed by their join keys, then build the fact from
     them; the join then reads each bucket pair without shuffling staging rows."""
     return builders.numbered_songplays(bucketed_play_rows(spark, data_dir, buckets), 0)
 
 
-def bucketed_play_rows(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+def bucketed_play_rows(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
     """The fact's rows (without keys) built from staging tables stored in ``buckets``
-    buckets on (artist, song) and (artist_name, title)."""
+    buckets on (artist, song) and (artist_name, title), one file each. By default there are as
+    many as the session has shuffle partitions, which follow the data's size. Rows without
+    both keys match nothing and are stored in plain tables beside them."""
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     root = scratch_path(spark, "bucketed")
     suffix = uuid.uuid4().hex[:8]
     ev_name, so_name = f"staging_events_b{suffix}", f"staging_songs_b{suffix}"
-    (staged.staged_events(spark, data_dir).write.bucketBy(buckets, "artist", "song")
-     .option("path", f"{root}/{ev_name}").saveAsTable(ev_name))
-    (staged.staged_songs(spark, data_dir).write.bucketBy(buckets, "artist_name", "title")
-     .option("path", f"{root}/{so_name}").saveAsTable(so_name))
+    for rows, name, keys in ((staged.staged_events(spark, data_dir), ev_name, ["artist", "song"]),
+                             (staged.staged_songs(spark, data_dir), so_name, ["artist_name", "title"])):
+        keyed = F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull()
+        (rows.where(keyed).repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+         .option("path", f"{root}/{name}").saveAsTable(name))
+        rows.where(~keyed).write.parquet(f"{root}/{name}_without_keys")
     return star.songplay_rows(spark.table(ev_name), spark.table(so_name))
 
 
@@ -198,7 +238,7 @@ def append_new_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuilt_day(stored: DataFrame, candidates: DataFrame, day: date) -> DataFrame:
     """One UTC day of plays rebuilt from candidates, numbered on from the largest stored
     key (whether that row is kept or replaced)."""
-    on_day = cal.utc_date("start_time") == F.lit(day)
+    on_day = cal.on_utc_day("start_time", day)
     start = stored.agg(F.coalesce(F.max("songplay_id"), F.lit(-1)) + 1).first()[0]
     fresh = sequential_ids(candidates.where(on_day), schemas.PLAY_COLUMNS, "songplay_id", start)
     return star.conform(fresh, schemas.SONGPLAYS)
@@ -207,7 +247,7 @@ def rebuilt_day(stored: DataFrame, candidates: DataFrame, day: date) -> DataFram
 def replace_day_job(wh: Warehouse, events: DataFrame, songs: DataFrame, day: date) -> DataFrame:
     """Rebuild one day of the stored fact from the staged events and swap it in
     atomically; every other day keeps its rows and keys."""
-    candidates = star.songplay_rows(events, songs)
+    candidates = star.songplay_rows(events.where(cal.on_utc_day("ts", day)), songs)
     wh.replace_day("songplays", rebuilt_day(wh.read("songplays"), candidates, day), day)
     return wh.read("songplays")
 

@@ -71,26 +71,34 @@ def load_song_files(wh: Warehouse, docs: DataFrame, tag: str | None = None) -> D
     return parsed
 
 
+_MARK = "%Y%m%dT%H%M%S.%f"
+
+
 def read_high_water(wh: Warehouse, source: str) -> datetime | None:
     marks = wh.read(LOAD_MARKS, LOAD_MARKS_SCHEMA).where(F.col("source") == source)
-    row = marks.agg(F.max("high_water")).first()
-    return row[0]
+    stored = marks.agg(F.max("high_water")).first()[0]
+    # A run that stopped before it stored its mark has left it in the tag of its batch.
+    prefix = f"{source}.to-"
+    tagged = [datetime.strptime(tag.removeprefix(prefix), _MARK) for _, _, tag, _ in wh.live_batches(schemas.STAGING_EVENTS.name)
+              if tag.startswith(prefix)]
+    return max([*tagged, *([stored] if stored else [])], default=None)
 
 
 def incremental_event_load(wh: Warehouse, lines: DataFrame, source: str = "event_log",
                            initial_mark: datetime | None = None) -> DataFrame:
     """Load only files that landed after the stored high-water mark.
 
-    The mark is stored after the staging append is published, so a failure in between
-    reloads the files rather than losing them. Returns the loaded rows with log_file and
+    The staging batch is tagged with the new mark, so it counts as loaded from the moment it
+    is published, also if the run stops before the mark is stored. Returns the loaded rows with log_file and
     line_no (read back from the scratch table of this run)."""
     mark = read_high_water(wh, source) or initial_mark
     todo = lines if mark is None else lines.where(F.col("file_time") > cal.ntz_literal(mark))
-    parsed = load_event_log(wh, todo)
-    newest = parsed.agg(F.max("file_time")).first()[0]
-    if newest is not None:
-        mark_row = wh.spark.range(1).select(F.lit(source).alias("source"), cal.ntz_literal(newest).alias("high_water"))
-        wh.append(LOAD_MARKS, mark_row)
+    newest = todo.agg(F.max("file_time")).first()[0]
+    if newest is None:
+        return raw_json.good_events(raw_json.parse_event_lines(todo), with_source=True)
+    parsed = load_event_log(wh, todo.where(F.col("file_time") <= cal.ntz_literal(newest)), tag=f"{source}.to-{newest.strftime(_MARK)}")
+    mark_row = wh.spark.range(1).select(F.lit(source).alias("source"), cal.ntz_literal(newest).alias("high_water"))
+    wh.append(LOAD_MARKS, mark_row)
     return raw_json.good_events(parsed, with_source=True)
 
 

@@ -297,3 +297,19 @@ FROM {_PLAYS} p LEFT JOIN (SELECT user_id, first_name, last_name, gender FROM ({
 LEFT JOIN (SELECT song_id, title, duration FROM ({SONGS_ONE_ROW_SQL})) s ON s.song_id = p.song_id
 LEFT JOIN (SELECT artist_id, name FROM ({ARTISTS_ONE_ROW_SQL})) a ON a.artist_id = p.artist_id
 """
+
+
+def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day the largest number of songs playing at the same moment, and when."""
+    return usage.peak_concurrent_plays(staged.staged_events(spark, data_dir))
+
+
+PEAK_CONCURRENT_PLAYS_SQL = """
+WITH p AS (SELECT DISTINCT userId, sessionId, ts, artist, song, length FROM staged_events
+           WHERE page = 'NextSong' AND ts IS NOT NULL AND length > 0),
+q AS (SELECT ts AS s, CAST(ts + 1000 * length AS BIGINT) AS e FROM p),
+m AS (SELECT s AS t FROM q UNION SELECT unnest(range((s // 86400000 + 1) * 86400000, e, 86400000)) FROM q),
+c AS (SELECT t, count(*) AS n FROM m JOIN q ON q.s <= t AND t < q.e GROUP BY t),
+r AS (SELECT t, n, t // 86400000 AS d, row_number() OVER (PARTITION BY t // 86400000 ORDER BY n DESC, t) AS k FROM c)
+SELECT DATE '1970-01-01' + CAST(d AS INT) AS day, n AS peak_plays, t AS peak_ts FROM r WHERE k = 1
+"""

@@ -1,9 +1,10 @@
 """The Parquet warehouse: one folder per table, written in atomically published batches.
 
-Layout: ``<root>/<table>/<seq>-<kind>-<tag>/part-*.parquet``. Spark writes a batch into a
-hidden ``_pending-*`` folder (readers skip names starting with ``_``); when the write job
-has committed, one directory rename publishes it. So a reader never sees half a batch,
-and a job that dies part way leaves only a hidden folder behind.
+Layout: ``<root>/<table>/<batch>/part-*.parquet``. Spark writes a batch into a folder of its
+own; when the write job has committed, one empty file
+``<root>/<table>/_commits/<seq>-<kind>-<batch>-<tag>`` publishes it. Nothing is renamed, so
+this also holds on object stores: a reader never sees half a batch, and a job that dies part
+way leaves only a folder that no commit file names.
 
 * ``append`` publishes an ``append`` batch; the table is the union of its batches.
 * ``replace`` publishes a ``replace`` batch; batches older than the newest replace no
@@ -12,10 +13,12 @@ and a job that dies part way leaves only a hidden folder behind.
 * ``replace_day`` publishes a ``day`` batch holding one UTC day's rows of a table with a
   day column; older batches' rows of that day no longer belong to the table. One day
   is replaced atomically without rewriting the other days.
+* ``remove_superseded`` deletes batches that no longer belong to the table, but only those
+  that this process wrote; the paths of others are listed by ``superseded``.
 * A batch may carry a tag (for instance ``<run id>.<step>``); ``has_batch`` lets a
   restarted job see which steps already committed.
 
-Any Hadoop-compatible path works; listing and renaming go through the Hadoop FileSystem
+Any Hadoop-compatible path works; listing and committing go through the Hadoop FileSystem
 of the session.
 """
 
@@ -32,12 +35,15 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions import calendar as cal
 
-_BATCH = re.compile(r"^(\d{8})-(append|replace|day)-(.+)$")
+_COMMIT = re.compile(r"^(\d{8})-(append|replace|day)-([0-9a-f]{32})-(.+)$")
 
 
 class Warehouse:
     """Tables of the star schema and staging area under one root folder."""
 
+    #: Batch folders written by this process, with their commit files.
+    _written: dict[str, str] = {}
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -52,15 +58,11 @@ class Warehouse:
 
     def _batches(self, name: str) -> list[tuple[int, str, str, str]]:
         """Published batches of a table as (seq, kind, tag, path), oldest first."""
-        d = self._Path(self.table_dir(name))
+        d = self._Path(f"{self.table_dir(name)}/_commits")
         if not self._fs.exists(d):
             return []
-        out = []
-        for st in self._fs.listStatus(d):
-            m = _BATCH.match(st.getPath().getName())
-            if st.isDirectory() and m:
-                out.append((int(m.group(1)), m.group(2), m.group(3), st.getPath().toString()))
-        return sorted(out)
+        found = [_COMMIT.match(st.getPath().getName()) for st in self._fs.listStatus(d)]
+        return sorted((int(m[1]), m[2], m[4], f"{self.table_dir(name)}/{m[3]}") for m in found if m)
 
     def live_batches(self, name: str) -> list[tuple[int, str, str, str]]:
         batches = self._batches(name)
@@ -105,15 +107,14 @@ class Warehouse:
         if "/" in tag:
             raise ValueError("batch tags may not contain '/'")
         table = self.table_dir(name)
-        pending = f"{table}/_pending-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(pending)
+        batch = uuid.uuid4().hex
+        df.write.mode("errorifexists").parquet(f"{table}/{batch}")
         batches = self._batches(name)
         seq = (batches[-1][0] + 1) if batches else 1
-        final = f"{table}/{seq:08d}-{kind}-{tag}"
-        # Some file systems move a folder into an existing target instead of failing.
-        if self._fs.exists(self._Path(final)) or not self._fs.rename(self._Path(pending), self._Path(final)):
-            raise OSError(f"could not publish {pending} as {final}")
-        return final
+        commit = f"{table}/_commits/{seq:08d}-{kind}-{batch}-{tag}"
+        self._fs.create(self._Path(commit), False).close()
+        self._written[f"{table}/{batch}"] = commit
+        return f"{table}/{batch}"
 
     def append(self, name: str, df: DataFrame, tag: str | None = None) -> str:
         """Append rows as one atomically published batch."""
@@ -135,10 +136,13 @@ class Warehouse:
         label = f"{day.isoformat()}.{tag or uuid.uuid4().hex[:12]}"
         return self._publish(name, self._conform(name, guarded), "day", label)
 
-    def compact(self, name: str, files: int | None = None) -> str:
+    def compact(self, name: str, files: int | None = None) -> str | None:
         """Rewrite a table's live rows as one replace batch (optionally into ``files``
-        files), so reads after many appends or day swaps scan few folders. Superseded
-        batches stay on storage until an operator removes them."""
+        files), so reads after many appends or day swaps scan few folders. A table with
+        fewer than two live batches is left alone. Superseded batches stay on storage until
+        they are removed."""
+        if len(self.live_batches(name)) < 2:
+            return None
         rows = self.read(name)
         if files:
             rows = rows.repartition(files)
@@ -149,6 +153,30 @@ class Warehouse:
         live = {b[3] for b in self.live_batches(name)}
         return [b[3] for b in self._batches(name) if b[3] not in live]
 
+    def remove_superseded(self, name: str) -> list[str]:
+        """Delete the superseded batches that this process wrote; returns their paths."""
+        gone = [path for path in self.superseded(name) if path in self._written]
+        for path in gone:
+            self._fs.delete(self._Path(self._written.pop(path)), False)
+            self._fs.delete(self._Path(path), True)
+        return gone
+
+    def batch_report(self, name: str, time_col: str) -> DataFrame:
+        """One row per stored batch in order of writing: batch (from 1), live, row_count and
+        the first and last value of ``time_col``."""
+        live = {b[3] for b in self.live_batches(name)}
+        batches = [(i, path in live, path.rsplit("/", 1)[1]) for i, (*_, path) in enumerate(self._batches(name), 1)]
+        listed = self.spark.createDataFrame(batches, "batch int, live boolean, folder string")
+        if not batches:
+            return listed.select("batch", "live", F.lit(0).cast("bigint").alias("row_count"),
+                                 *[F.lit(None).cast("bigint").alias(f"{x}_{time_col}") for x in ("first", "last")])
+        rows = self.spark.read.schema(schemas.BY_NAME[name].schema).parquet(*[f"{self.table_dir(name)}/{b[2]}" for b in batches])
+        folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+        sizes = rows.groupBy(folder.alias("folder")).agg(
+            F.count(F.lit(1)).alias("row_count"), F.min(time_col).alias(f"first_{time_col}"), F.max(time_col).alias(f"last_{time_col}"))
+        return listed.join(sizes, "folder", "left").select(
+            "batch", "live", F.coalesce("row_count", F.lit(0).cast("bigint")).alias("row_count"), f"first_{time_col}", f"last_{time_col}")
+
     def create(self, names=None) -> None:
         """Create tables that do not exist yet, empty (registered ones by default)."""
         for name in names or [t.name for t in schemas.ALL_TABLES]:

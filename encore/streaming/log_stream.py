@@ -165,8 +165,8 @@ def deduped_events(spark: SparkSession, out_dir: str) -> DataFrame:
 # -- hourly play counts ------------------------------------------------------------------
 
 PLAY_PARTIALS_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampNTZType()), T.StructField("plays", T.LongType()),
-    T.StructField("users", T.ArrayType(T.IntegerType()))])
+    T.StructField("window_start", T.TimestampNTZType()), T.StructField("user_id", T.IntegerType()),
+    T.StructField("plays", T.LongType())])
 
 
 def start_hourly_plays(lines: DataFrame, out_dir: str, checkpoint: str,
@@ -175,8 +175,7 @@ def start_hourly_plays(lines: DataFrame, out_dir: str, checkpoint: str,
 
     Lines re-delivered verbatim are dropped by a watermarked de-duplication on the line
     text (its state expires with the watermark), lines over ``lateness_ms`` late are
-    ignored. Each batch writes its per-hour partial counts and listener sets; the reader
-    adds them up."""
+    ignored. Each batch writes its plays per hour and listener; the reader adds them up."""
     parsed = _parse_keeping_text(lines)
     plays = (_good(parsed).where((F.col("page") == "NextSong") & F.col("ts").isNotNull()
                                  & _not_too_late(lateness_ms))
@@ -187,19 +186,16 @@ def start_hourly_plays(lines: DataFrame, out_dir: str, checkpoint: str,
 
     def build(batch_df: DataFrame, batch_id: int) -> DataFrame:
         hour = cal.second_of(F.col("ts") - F.pmod(F.col("ts"), F.lit(3_600_000)))
-        return (batch_df.groupBy(hour.alias("window_start"))
-                .agg(F.count(F.lit(1)).alias("plays"), F.collect_set("userId").alias("users")))
+        return (batch_df.groupBy(hour.alias("window_start"), F.col("userId").alias("user_id"))
+                .agg(F.count(F.lit(1)).alias("plays")))
 
     return _start(plays, checkpoint, _batch_writer(out_dir, build), "hourly", **kw)
 
 
 def hourly_play_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     parts = read_batches(spark, out_dir, PLAY_PARTIALS_SCHEMA)
-    plays = parts.groupBy("window_start").agg(F.sum("plays").alias("plays"))
-    listeners = (parts.select("window_start", F.explode("users").alias("u")).distinct()
-                 .groupBy("window_start").agg(F.count(F.lit(1)).alias("listeners")))
-    return plays.join(listeners, "window_start", "left").select(
-        "window_start", "plays", F.coalesce("listeners", F.lit(0)).cast("bigint").alias("listeners"))
+    per_user = parts.groupBy("window_start", "user_id").agg(F.sum("plays").alias("plays"))
+    return per_user.groupBy("window_start").agg(F.sum("plays").alias("plays"), F.count("user_id").alias("listeners"))
 
 
 def _parse_keeping_text(lines: DataFrame) -> DataFrame:

@@ -194,3 +194,46 @@ def test_compaction_keeps_rows_and_lists_old_batches(spark, sf001):
     wh.compact("songplays", files=2)
     assert sorted(tuple(r) for r in wh.read("songplays").collect()) == before
     assert len(wh.live_batches("songplays")) == 1 and len(wh.superseded("songplays")) == 2
+
+
+def test_reset_forgets_what_a_run_stored(spark, sf001):
+    rows = jobs.warehouse_reset(spark, sf001).collect()
+    assert len(rows) == 7
+    assert all(r.rows_after_reset == 0 and r.rows_before == r.rows_after_rerun > 0 for r in rows)
+
+
+def test_daily_appends_are_compacted_into_one_live_batch(spark, sf001):
+    from encore.sources import staged
+    rows = sorted(jobs.warehouse_compaction(spark, sf001).collect())
+    assert [r.batch for r in rows] == list(range(1, len(rows) + 1))
+    assert [r.live for r in rows] == [False] * (len(rows) - 1) + [True]
+    assert rows[-1].row_count == staged.prior_songplays(spark, sf001).count()
+
+
+def test_a_batch_without_its_commit_file_is_not_read(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="commit-"))
+    rows = spark.createDataFrame([(1,)], "n int")
+    wh.append("numbers", rows)
+    rows.write.parquet(f"{wh.table_dir('numbers')}/{'0' * 32}")  # what a job that died before its commit leaves
+    assert wh.read("numbers").count() == 1
+
+
+def test_incremental_load_does_not_repeat_files_when_its_mark_was_not_stored(spark, sf001, monkeypatch):
+    from encore.plans import loading
+    from encore.sources import staged
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="marks-"))
+    append = Warehouse.append
+
+    def stop_at_mark(self, name, *args):
+        if name == loading.LOAD_MARKS:
+            raise RuntimeError("stopped")
+        return append(self, name, *args)
+
+    monkeypatch.setattr(Warehouse, "append", stop_at_mark)
+    with pytest.raises(RuntimeError, match="stopped"):
+        loading.incremental_event_load(wh, staged.event_lines(spark, sf001))
+    monkeypatch.undo()
+    loaded = wh.read(schemas.STAGING_EVENTS.name).count()
+    assert loaded > 0
+    assert loading.incremental_event_load(wh, staged.event_lines(spark, sf001)).count() == 0
+    assert wh.read(schemas.STAGING_EVENTS.name).count() == loaded

@@ -23,6 +23,8 @@ CASES = [
     (reports.top_songs, reports.TOP_SONGS_SQL),
     (reports.top_artists, reports.TOP_ARTISTS_SQL),
     (reports.plays_by_hour, reports.PLAYS_BY_HOUR_SQL),
+    (reports.peak_concurrent_plays, reports.PEAK_CONCURRENT_PLAYS_SQL),
+    (analysis.fact_reconciliation, analysis.FACT_RECONCILIATION_SQL),
     (reports.plays_by_weekday, reports.PLAYS_BY_WEEKDAY_SQL),
     (reports.plays_by_level, reports.PLAYS_BY_LEVEL_SQL),
     (reports.plays_by_region, reports.PLAYS_BY_REGION_SQL),
