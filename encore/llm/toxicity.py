@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from encore.llm.labelled import held_out, labelled_texts, training_labels
 from encore.llm.text_batches import Texts, annotate, nested
 
-#: Labelled rows used for fitting at most, and word features kept at most.
+#: Labelled rows used for fitting at most.
 FIT_ROWS = 40_000
-FIT_WORDS = 512
 
 
 @dataclass
@@ -54,22 +53,41 @@ def word_rates(texts: Texts, known: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return owner, cells % len(known), np.log1p(200 * times / words.counts[owner])
 
 
-def fit_ordinal(x: np.ndarray, grade: np.ndarray, steps: int = 600, ridge: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
+@dataclass
+class Rates:
+    """A sparse matrix of texts by words: one entry (text, word, log rate) per known word that a text holds."""
+
+    text: np.ndarray
+    word: np.ndarray
+    rate: np.ndarray
+    texts: int
+    words: int
+
+    def per_text(self, weights: np.ndarray) -> np.ndarray:
+        """Each text's sum of its rates, weighted by word."""
+        return np.bincount(self.text, self.rate * weights[self.word], self.texts)
+
+    def per_word(self, weights: np.ndarray) -> np.ndarray:
+        """Each word's sum of its rates, weighted by text."""
+        return np.bincount(self.word, self.rate * weights[self.text], self.words)
+
+
+def fit_ordinal(x: Rates, grade: np.ndarray, steps: int = 600, ridge: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds by gradient descent with momentum (Adam) on the cumulative-link likelihood."""
     k = 2
-    w, start = np.zeros(x.shape[1]), np.array([np.mean(grade > i) for i in range(k)]).clip(1e-4, 1 - 1e-4)
+    w, start = np.zeros(x.words), np.array([np.mean(grade > i) for i in range(k)]).clip(1e-4, 1 - 1e-4)
     t = -np.log(start / (1 - start))
     p = np.concatenate([w, [t[0], np.log(max(t[1] - t[0], 1e-2))]])
     m, v = np.zeros_like(p), np.zeros_like(p)
     logistic = lambda z: 1 / (1 + np.exp(-np.clip(z, -50, 50)))
     for i in range(1, steps + 1):
-        z, t0, gap = x @ p[:-2], p[-2], np.exp(p[-1])
+        z, t0, gap = x.per_text(p[:-2]), p[-2], np.exp(p[-1])
         a, b = logistic(z - t0), logistic(z - t0 - gap)  # P(grade > 0), P(grade > 1)
         chance = np.select([grade == 0, grade == 1], [1 - a, a - b], b).clip(1e-12)
         da = np.select([grade == 0, grade == 1], [-1.0, 1.0], 0.0) * a * (1 - a) / chance
         db = np.select([grade == 0, grade == 1], [0.0, -1.0], 1.0) * b * (1 - b) / chance
         n = len(grade)
-        g = -np.concatenate([x.T @ (da + db), [-(da + db).sum(), -gap * db.sum()]]) / n
+        g = -np.concatenate([x.per_word(da + db), [-(da + db).sum(), -gap * db.sum()]]) / n
         g[:-2] += ridge * p[:-2]
         m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g**2
         p -= 0.05 * (m / (1 - 0.9**i)) / (np.sqrt(v / (1 - 0.999**i)) + 1e-8)
@@ -77,9 +95,11 @@ def fit_ordinal(x: np.ndarray, grade: np.ndarray, steps: int = 600, ridge: float
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-                 label_col: str = "toxic", fit_rows: int = FIT_ROWS, fit_words: int = FIT_WORDS) -> OrdinalModel:
-    """Choose the words that best tell toxic texts apart, then fit on them.
+                 label_col: str = "toxic", fit_rows: int = FIT_ROWS) -> OrdinalModel:
+    """Choose all words that clearly tell toxic texts apart, then fit on them.
 
+    Equal texts count once when words are chosen, as copies are no further evidence; they
+    are toxic if any of them is labelled so.
     Without toxic or without harmless examples, every text scores the share of toxic labels.
     """
     sample = labelled_texts(docs, labels, id_col, text_col, label_col, fit_rows)
@@ -91,8 +111,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
                                 np.concatenate([[0], np.cumsum([len(k) for k in kinds])]))}
 
     toxic = F.col("row._label") > 0
-    found = annotate(sample, "_text", vocabulary, "words array<long>", keep=["_label"])
-    yes, no = sample.agg(F.count_if(F.col("_label") > 0), F.count_if(F.col("_label") <= 0)).first()
+    distinct = sample.groupBy("_text").agg(F.max("_label").alias("_label"))
+    found = annotate(distinct, "_text", vocabulary, "words array<long>", keep=["_label"])
+    yes, no = distinct.agg(F.count_if(F.col("_label") > 0), F.count_if(F.col("_label") <= 0)).first()
     share = (yes + 0.5) / (yes + no + 1)
     if not yes or not no:
         return OrdinalModel(np.zeros(0, np.uint64), np.zeros(0), np.full(2, -np.log(share / (1 - share))))
@@ -100,10 +121,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
                 .agg(F.count_if("toxic").alias("a"), F.count_if(~F.col("toxic")).alias("b")).where("a + b >= 5"))
     odds = F.log((F.col("a") + 0.5) / (yes + 1)) - F.log((F.col("b") + 0.5) / (no + 1))
     surprise = odds / F.sqrt(1 / (F.col("a") + 0.5) + 1 / (F.col("b") + 0.5))
-    best = per_word.select("word", surprise.alias("z")).where("abs(z) > 3").orderBy(F.abs(F.col("z")).desc(), "word").limit(fit_words).toArrow()
-    known = best["word"].to_numpy().view(np.uint64)
+    telling = per_word.select("word", surprise.alias("z")).where("abs(z) > 3").toArrow()
+    known = telling["word"].to_numpy().view(np.uint64)
     order = np.argsort(known)
-    known, typical = known[order], best["z"].to_numpy()[order] > 0
+    known, typical = known[order], telling["z"].to_numpy()[order] > 0
 
     def features(texts: Texts) -> dict:
         owner, word, rate = word_rates(texts, known)
@@ -112,16 +133,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
 
     rows = (annotate(sample, "_text", features, "word array<int>, rate array<float>", keep=["_id", "_label"])
             .select("row.*", "found.*").toArrow().sort_by([("_id", "ascending")]))
-    x = np.zeros((len(rows), len(known)))
-    for i, (words, rates) in enumerate(zip(rows["word"].to_pylist(), rows["rate"].to_pylist(), strict=True)):
-        x[i, words] = rates
+    held = rows["word"].combine_chunks()
+    x = Rates(np.repeat(np.arange(len(rows)), held.value_lengths().to_numpy()), held.flatten().to_numpy().astype(np.int64),
+              rows["rate"].combine_chunks().flatten().to_numpy().astype(np.float64), len(rows), len(known))
     label = rows["_label"].to_numpy() > 0
-    weight = x @ typical
+    weight = x.per_text(typical)
     severe = weight > np.median(weight[label & (weight > 0)]) if (label & (weight > 0)).any() else label & False
     weights, thresholds = fit_ordinal(x, label.astype(int) + (label & severe))
     model = OrdinalModel(known, weights, thresholds)
     # The cut with the best F1 on the training rows.
-    chance = model.above(x @ weights)[:, 0]
+    chance = model.above(x.per_text(weights))[:, 0]
     order = np.argsort(-chance)
     f1 = 2 * np.cumsum(label[order]) / (np.arange(1, len(label) + 1) + label.sum())
     f1[:-1][chance[order][:-1] == chance[order][1:]] = 0  # equal chances stay together
