@@ -1,14 +1,18 @@
 """License scans: a positional index of rare words over license texts.
 
-Each license notice is indexed by its words that are rarest in the scanned files. The
-rarest indexed words of a file, each with its place, tell where a notice would have to
-begin; all words of the notice are then compared at their relative places, and its key
-phrase must stand there in full. Short license names are found as phrases in any case.
+Each license notice has a key phrase that must stand in a file in full, and is indexed by
+the word of that phrase that is rarest in the scanned files. Every place of an indexed word
+in a file tells where a notice would have to begin; all words of the notice are then
+compared at their relative places. So no notice is missed, whatever else the file holds.
+Short license names are found as phrases in any case.
 All steps are DataFrame functions; only word counts of the index leave the executors.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +38,8 @@ NOTICES = [
     ("unlicense", "free and unencumbered software", "this is free and unencumbered software released into the public domain"),
 ]
 
-#: Indexed words of each notice, words looked up in each file, and the share of a notice's words that must agree.
-INDEXED, LOOKED_UP, LEAST = 4, 3, 0.7
+#: The share of a notice's words that must agree.
+LEAST = 0.7
 
 
 def words_of(text: Column) -> Column:
@@ -46,13 +50,13 @@ def texts_array(words: list[str]) -> Column:
     return F.split(F.lit(" ".join(words)), " ")
 
 
-def rare_words(files: DataFrame) -> tuple[dict[str, int], list[list[str]]]:
-    """In how many files (column ``words``) each word of a notice stands, and each notice's rarest words."""
-    vocabulary = sorted({w for _, _, notice in NOTICES for w in notice.split()})
+def rare_words(files: DataFrame) -> list[str]:
+    """The word of each notice's key phrase that stands in the fewest files (column ``words``)."""
+    vocabulary = sorted({w for _, key, _ in NOTICES for w in key.split()})
     rows = (files.select(F.explode(F.array_intersect("words", texts_array(vocabulary))).alias("word"))
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect())
     times = dict.fromkeys(vocabulary, 0) | {r.word: r.n for r in rows}
-    return times, [sorted(set(notice.split()), key=lambda w: (times[w], w))[:INDEXED] for _, _, notice in NOTICES]
+    return [min(key.split(), key=lambda w: (times[w], w)) for _, key, _ in NOTICES]
 
 
 def phrase_places(words: Column, phrase: str) -> Column:
@@ -66,22 +70,19 @@ def phrase_places(words: Column, phrase: str) -> Column:
     return F.when(possible, places).otherwise(F.expr("cast(array() as array<int>)"))
 
 
-def notice_matches(words: Column, times: dict[str, int], rare: list[list[str]]) -> Column:
+def notice_matches(words: Column, rare: list[str]) -> Column:
     """array<struct<label, score>> of the notices found, score being the share of words that agree."""
-    postings: dict[str, list[tuple[int, int]]] = {}
-    for n, (_, _, notice) in enumerate(NOTICES):
-        for place, word in enumerate(notice.split()):
-            if word in rare[n]:
-                postings.setdefault(word, []).append((n, place))
-    by_rarity = sorted(postings, key=lambda w: (times[w], w))
-    entries = F.array(*[F.struct(F.lit(w).alias("word"), F.lit(n).alias("notice"), F.lit(p).alias("place"))
-                        for w in by_rarity for n, p in postings[w]])
+    key_from = [len(notice[: notice.index(key)].split()) for _, key, notice in NOTICES]
+    entries = F.array(*[F.struct(F.lit(w).alias("word"), F.lit(n).alias("notice"), F.lit(key_from[n] + NOTICES[n][1].split().index(w)).alias("place"))
+                        for n, w in enumerate(rare)])
     notices = F.array(*[F.struct(F.lit(label).alias("label"), texts_array(notice.split()).alias("words"),
-                                 F.lit(len(notice[: notice.index(key)].split())).alias("key_from"), F.lit(len(key.split())).alias("key_words"))
-                        for label, key, notice in NOTICES])
-    # array_intersect keeps the order of its first side: the rarest words come first.
-    looked_up = F.slice(F.array_intersect(texts_array(by_rarity), words), 1, LOOKED_UP)
-    places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.array_contains(looked_up, F.get(words, i)))
+                                 F.lit(key_from[n]).alias("key_from"), F.lit(len(key.split())).alias("key_words"))
+                        for n, (label, key, notice) in enumerate(NOTICES)])
+    # Only files that hold all words of a key phrase are searched.
+    keys = [sorted(set(key.split())) for _, key, _ in NOTICES]
+    present = F.array_intersect(texts_array(sorted({w for key in keys for w in key})), words)
+    possible = F.exists(F.array(present), lambda p: reduce(or_, [reduce(and_, [F.array_contains(p, w) for w in key]) for key in keys]))
+    places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.get(words, i).isin(rare))
     # A notice and the place where it would begin, as one number; beginnings may lie before the text.
     begins = F.array_distinct(F.flatten(F.transform(places, lambda i: F.transform(
         F.filter(entries, lambda e: e["word"] == F.get(words, i)),
@@ -94,7 +95,7 @@ def notice_matches(words: Column, times: dict[str, int], rare: list[list[str]])
         share = F.size(F.filter(agree, lambda a: a)) / F.size(agree)
         return F.struct(notice["label"].alias("label"), F.when(key, share).otherwise(0.0).alias("score"))
 
-    return F.when(F.size(looked_up) > 0, F.filter(F.transform(begins, judge), lambda m: m["score"] >= LEAST)).otherwise(
+    return F.when(possible, F.filter(F.transform(begins, judge), lambda m: m["score"] >= LEAST)).otherwise(
         F.expr("cast(array() as array<struct<label:string,score:double>>)"))
 
 
@@ -106,14 +107,14 @@ def find_licenses(docs: DataFrame, *, text_col: str = "text", keep: list[str] |
     """
     keep = docs.columns if keep is None else keep
     files = docs.select(F.struct(*[docs[c] for c in keep]).alias("row"), words_of(F.coalesce(docs[text_col].cast("string"), F.lit(""))).alias("words"))
-    times, rare = rare_words(files.select("words"))
+    rare = rare_words(files.select("words"))
     words = F.col("words")
 
     def labelled(phrase: str) -> Column:
         return F.transform(phrase_places(words, phrase), lambda i: F.struct(F.lit(PHRASES[phrase]).alias("label"), i.alias("place")))
 
     phrases = F.concat(*map(labelled, PHRASES))
-    return files.select("row", F.size("words").cast("long").alias("n_words"), phrases.alias("phrases"), notice_matches(words, times, rare).alias("notices"))
+    return files.select("row", F.size("words").cast("long").alias("n_words"), phrases.alias("phrases"), notice_matches(words, rare).alias("notices"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
