@@ -6,7 +6,8 @@ exact comparison within the shard, which is small enough for it. Blocks of queri
 every shard's graph side by side, and each query's best rows of all shards are merged.
 
 Equal vectors would link only to each other, so a shard keeps no more copies of a vector
-than a result can hold; those with the smallest ids, which are the ones to return.
+than a result can hold; those with the smallest ids, which are the ones to return. Repeated
+rows (the same id and vector) are one row.
 """
 
 from __future__ import annotations
@@ -130,7 +131,7 @@ def build_index(vectors: DataFrame, id_col: str, vector_col: str, k: int, shard_
     """One row per shard: shard, size (of a vector), ids, vectors and links (flat arrays), layers (rows in each)."""
     rows = vectors.select(vectors[id_col].cast("long").alias("id"), vectors[vector_col].cast("array<double>").alias("v")).where(usable(F.col("v")) & F.col("id").isNotNull())
     copies = Window.partitionBy("v").orderBy("id")
-    rows = rows.withColumn("_n", F.row_number().over(copies)).where(F.col("_n") <= k + 1).drop("_n")
+    rows = rows.dropDuplicates(["id", "v"]).withColumn("_n", F.row_number().over(copies)).where(F.col("_n") <= k + 1).drop("_n")
     shards = {r.size: -(-r.n // shard_rows) for r in rows.groupBy(F.size("v").alias("size")).agg(F.count(F.lit(1)).alias("n")).collect()}
     size = F.size("v")
     many = F.lit(1)

@@ -29,3 +29,10 @@ def test_odd_vectors(spark):
     got = nearest(vectors, vectors.where("vec_id < 9")).orderBy("query_id", "rank").collect()
     assert [(r.query_id, r.vec_id) for r in got] == [(0, i) for i in range(10, 15)] + [(5, i) for i in (0, 10, 11, 12, 13)]
     assert nearest(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_repeated_rows_take_one_place(spark):
+    rows = [(0, [1.0, 0.1]), *[(5, [1.0, 0.0])] * 9, (7, [1.0, 0.0]), (8, [1.0, 1.0]), (9, [0.0, 1.0]), *[(10, [-1.0, 0.5])] * 3, (11, [-1.0, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest(vectors, vectors.where("vec_id in (0, 5)")).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.rank, r.vec_id) for r in got] == [(0, i, v) for i, v in enumerate((5, 7, 8, 9, 10), 1)] + [(5, i, v) for i, v in enumerate((7, 0, 8, 9, 10), 1)]
