@@ -8,7 +8,8 @@ least ``percent``/100. Candidates share an index key:
 * Common shingles would put thousands of unrelated texts under one key. Where the prefix
   reaches them, it is extended to 2 (d + 1) shingles, d being the most by which a linked
   set can differ. Among so many, two neighbours are shared and adjacent in both texts, so
-  a pair of neighbouring common shingles is a key, and a single rare one still is.
+  a pair of neighbouring common shingles is a key, and a single rare one still is. This
+  holds above a similarity of two thirds; up to there, each shingle of the prefix is a key.
 
 Texts with equal sets are one class from the start. Under each key every class is
 compared only with the key's most copied class (its hub); what stays apart is then
@@ -124,12 +125,13 @@ def index_keys(s: np.ndarray, counts: np.ndarray, common: float, percent: int) -
     apart = n * (100 - percent) // percent
     if apart == 0:
         return s[:0]
+    pairs = 3 * percent > 200  # else small linked sets may share no neighbours
     times = counts[(s >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)]
     order = np.argsort(times, kind="stable")
     reach = max(n - -(-percent * n // 100) + 1, 2 * (apart + 1))
     s, often = s[order[:reach]], times[order[:reach]] > common
     prefix = n - -(-percent * n // 100) + 1
-    if not often[prefix - 1]:
+    if not pairs or not often[prefix - 1]:
         return s[:prefix]
     both = often[:-1] & often[1:]
     return np.concatenate([s[~often], mix(mix(s[:-1][both]) + s[1:][both])])
