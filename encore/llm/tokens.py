@@ -187,7 +187,7 @@ def text_encoder(vocabulary: Vocabulary) -> Callable[[str], np.ndarray]:
     return encode
 
 
-def _per_worker(vocabulary: Vocabulary, spark: SparkSession, build: Callable) -> Callable:
+def per_worker(vocabulary: Vocabulary, spark: SparkSession, build: Callable) -> Callable:
     """``build(vocabulary)``, called once in each Python worker; the vocabulary file has a fixed size.
 
     What is built stays in the broadcast value's last element, which later tasks find again.
@@ -208,7 +208,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "te
 
     A null or empty text has no tokens.
     """
-    encoder = _per_worker(vocabulary, docs.sparkSession, text_encoder)
+    encoder = per_worker(vocabulary, docs.sparkSession, text_encoder)
 
     def find(texts: Texts) -> dict:
         encode = encoder()
@@ -244,7 +244,7 @@ def decode_texts(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> D
         tokens = [t or b"" for t in vocabulary.tokens]
         return np.frombuffer(b"".join(tokens), dtype=np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in tokens])])
 
-    offsets = _per_worker(vocabulary, rows.sparkSession, table)
+    offsets = per_worker(vocabulary, rows.sparkSession, table)
     given = rows.select(F.struct("*").alias("row"))
 
     def run(batches):
