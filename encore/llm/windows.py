@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,11 +30,11 @@ NO_ID = -(1 << 63)
 
 
 def window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word and two 64-bit hashes of every window of ``size`` words within one text."""
+    """First word and two hashes (64 and 32 bits) of every window of ``size`` words within one text."""
     codes = mix(range_hashes(BYTE_CODES[words.texts.data], words.starts, words.ends))
     last = np.repeat(words.bounds[1:], words.counts) - size
     at = np.flatnonzero(np.arange(len(words)) <= last)
-    return at, mix(range_hashes(codes, at, at + size)), mix(range_hashes(mix(~codes), at, at + size))
+    return at, mix(range_hashes(codes, at, at + size)), mix(range_hashes(mix(~codes), at, at + size)) >> np.uint64(32)
 
 
 class Sketch:
@@ -131,7 +132,8 @@ def repeated_places(texts: DataFrame, sketch: Sketch, size: int) -> DataFrame:
         new = np.append(True, (one[1:] != one[:-1]) | (two[1:] != two[:-1]))[: len(one)]
         first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
         open_ = (ids == ids[first]) & (at == at[first])
-        yield batch(ids[open_], marks[open_], at[open_], np.zeros(open_.sum(), np.int32), one[open_], two[open_])
+        back = np.flatnonzero(open_)[np.argsort(order[open_])]  # in text order, neighbours pack better
+        yield batch(ids[back], marks[back], at[back], np.zeros(len(back)), one[back], two[back])
         ids, marks, at = (v[~open_] for v in (ids, marks, at))
         order = np.lexsort((at, marks, ids))
         ids, marks, at = (v[order] for v in (ids, marks, at))
@@ -142,7 +144,7 @@ def repeated_places(texts: DataFrame, sketch: Sketch, size: int) -> DataFrame:
         yield batch(ids[start], marks[start], at[start], at[end] + size - at[start], spread, spread)
 
     def batch(*columns: np.ndarray) -> pa.RecordBatch:
-        kinds = np.int64, np.int32, np.int32, np.int32, np.int64, np.int64
+        kinds = np.int64, np.int32, np.int32, np.int32, np.int64, np.int32
         return pa.RecordBatch.from_arrays([pa.array(v.astype(k)) for v, k in zip(columns, kinds, strict=True)],
                                           names=["id", "mark", "at", "n", "one", "two"])
 
@@ -152,7 +154,7 @@ def repeated_places(texts: DataFrame, sketch: Sketch, size: int) -> DataFrame:
             for a, b, piece in pieces(given.column("text")):
                 yield from find(ids[a:b], marks[a:b], piece)
 
-    found = texts.select("id", "mark", "text").mapInArrow(run, "id long, mark int, at int, n int, one long, two long")
+    found = texts.select("id", "mark", "text").mapInArrow(run, "id long, mark int, at int, n int, one long, two int")
     earlier = Window.partitionBy("one", "two", "n").orderBy("id", "at")
     settled = found.withColumn("rank", F.rank().over(earlier)).where((F.col("n") > 0) | (F.col("rank") > 1))
     return settled.select("id", "mark", "at", F.when(F.col("n") > 0, F.col("n")).otherwise(size).alias("n"))
@@ -190,15 +192,15 @@ def remove_repeated_windows(df: DataFrame, *, id_col: str = "doc_id", text_col:
     at the same place, so they lose the same words and none to each other.
     """
     text = F.coalesce(df[text_col].cast("string"), F.lit(""))
-    given = df.select(F.struct("*").alias("row"), F.coalesce(df[id_col].cast("long"), F.lit(NO_ID)).alias("id"),
-                      F.hash(text).alias("mark"), text.alias("text"))
-    found = repeated_places(given, count_windows(given, size), size)
+    keys = F.coalesce(df[id_col].cast("long"), F.lit(NO_ID)).alias("id"), F.hash(text).alias("mark")
+    texts, rows = df.select(*keys, text.alias("text")), df.select(*keys, F.struct("*").alias("row"))
+    found = repeated_places(texts, count_windows(texts, size), size)
     places = found.groupBy("id", "mark").agg(F.collect_list("at").alias("at"), F.collect_list("n").alias("n"))
-    joined = given.join(places, ["id", "mark"], "left").select("row", "text", "at", "n")
+    joined = rows.join(places, ["id", "mark"], "left").select("row", "at", "n")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b, piece in pieces(batch.column("text")):
+            for a, b, piece in pieces(pc.struct_field(batch.column("row"), text_col).cast(pa.string())):
                 at, n = (batch.column(k).slice(a, b - a) for k in ("at", "n"))
                 owner = np.repeat(np.arange(b - a), at.value_lengths().fill_null(0).to_numpy())
                 found = without_words(piece, at.flatten().to_numpy(), n.flatten().to_numpy(), owner)
@@ -206,7 +208,7 @@ def remove_repeated_windows(df: DataFrame, *, id_col: str = "doc_id", text_col:
                     [batch.column("row").slice(a, b - a), found["kept"], pa.array(found["n_words"]), pa.array(found["n_removed"])],
                     names=["row", "kept", "n_words", "n_removed"])
 
-    return joined.mapInArrow(run, T.StructType([given.schema["row"], T.StructField("kept", T.StringType()),
+    return joined.mapInArrow(run, T.StructType([rows.schema["row"], T.StructField("kept", T.StringType()),
                                                 T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]))
 
 
