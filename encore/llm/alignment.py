@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.llm.text_batches import Texts, as_arrow, nested, pieces
-from encore.llm.tokens import Vocabulary, per_worker, read_vocabulary, text_encoder, tokenizer_file
+from encore.llm.tokens import WORD_PATTERN, Vocabulary, per_worker, read_vocabulary, text_encoder, tokenizer_file
 from encore.session import scratch_path
 
 #: Tokens of a text that one entry of the state vector walks.
@@ -81,32 +83,57 @@ class Aligned:
         return self.a_ids[self.a].astype(np.int64) * PAIRS + self.b_ids[self.b]
 
 
-def align(a: pa.Array, b: pa.Array, a_sizes: np.ndarray, b_sizes: np.ndarray) -> Aligned:
-    """Align lists of token ids, given the number of bytes of each id."""
-    ids = [x.flatten().to_numpy() for x in (a, b)]
-    bounds = [np.append(0, np.cumsum(x.value_lengths().to_numpy())) for x in (a, b)]
-    linked = walk(np.cumsum(a_sizes[ids[0]]), np.cumsum(b_sizes[ids[1]]), bounds[0])
+def align(ids: list[np.ndarray], bounds: list[np.ndarray], sizes: list[np.ndarray]) -> Aligned:
+    """Align the token ids of several texts, given the number of bytes of each id."""
+    linked = walk(*[np.cumsum(size[x]) for x, size in zip(ids, sizes, strict=True)], bounds[0])
     return Aligned(*ids, *bounds, np.searchsorted(linked[0], bounds[0]), *linked)
 
 
+def packed(ids: np.ndarray, bounds: np.ndarray, kind: np.dtype) -> pa.Array:
+    """Each text's ids as bytes, so that they move in the width that the vocabulary needs."""
+    offsets = pa.array((bounds * kind.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets.buffers()[1], pa.py_buffer(ids.astype(kind))])
+
+
+def unpacked(column: pa.ChunkedArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    values = column.to_pylist()
+    return np.frombuffer(b"".join(values), dtype=kind).astype(np.int32), np.cumsum([0, *map(len, values)]) // kind.itemsize
+
+
 def piece_tokens(model) -> list[bytes]:
     """The bytes that each id of a SentencePiece model stands for."""
     pieces_ = [model.id_to_piece(i) for i in range(model.get_piece_size())]
     return [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces_)]
 
 
+def plain_encoder(vocabulary: Vocabulary) -> Callable[[str], np.ndarray]:
+    """A function from a text to its token ids, with strings of special tokens as plain text."""
+    from tiktoken import Encoding
+
+    ids = [i for i, t in enumerate(vocabulary.tokens) if t is not None and len(t) == 1] + [m[2] for m in vocabulary.merges]
+    known = np.array(ids, dtype=np.int32)
+    encode = Encoding("plain", pat_str=WORD_PATTERN, mergeable_ranks={vocabulary.tokens[i]: r for r, i in enumerate(ids)}, special_tokens={}).encode_ordinary
+    # That library fails on very long runs of white space, which the slower encoder takes.
+    long_gap = re.compile(r"\s{10000}").search
+    careful = cache(lambda: text_encoder(Vocabulary(vocabulary.tokens, vocabulary.merges, {})))
+    return lambda text: careful()(text) if long_gap(text) else known[encode(text)]
+
+
 def both_tokens(vocabulary: Vocabulary, model: bytes) -> tuple[Callable, Callable, list[bytes], list[bytes]]:
-    """Two encoders and the bytes of their ids. Strings of special tokens are plain text."""
+    """Two encoders and the bytes of their ids."""
     from sentencepiece import SentencePieceProcessor
 
     other = SentencePieceProcessor(model_proto=model)
-    first = text_encoder(Vocabulary(vocabulary.tokens, vocabulary.merges, {}))
-    return (first, lambda text: np.array(other.encode(text), dtype=np.int32),
+    return (plain_encoder(vocabulary), lambda text: np.array(other.encode(text), dtype=np.int32),
             [t or b"" for t in vocabulary.tokens], piece_tokens(other))
 
 
-def token_lists(texts: Texts, encoders: tuple) -> tuple[pa.Array, pa.Array]:
-    """Both token id lists of each text with a space before it; empty where a side doesn't give that text back."""
+def token_sizes(encoders: tuple) -> list[np.ndarray]:
+    return [np.array([len(t) for t in table]) for table in encoders[2:]]
+
+
+def token_ids(texts: Texts, encoders: tuple) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Ids and bounds of both sides' tokens of each text with a space before it; empty where a side doesn't give that text back."""
     first, second, first_bytes, second_bytes = encoders
     none = np.zeros(0, dtype=np.int32)
     found = []
@@ -115,7 +142,7 @@ def token_lists(texts: Texts, encoders: tuple) -> tuple[pa.Array, pa.Array]:
         a, b = (first(" " + text.decode()), second(text.decode())) if text else (none, none)
         same = text and all(b"".join(map(table.__getitem__, ids.tolist())) == b" " + text for ids, table in ((a, first_bytes), (b, second_bytes)))
         found.append((a, b) if same else (none, none))
-    return tuple(nested(np.concatenate([none, *side]), np.cumsum([0, *map(len, side)])) for side in zip(*found, strict=True))
+    return tuple(map(list, zip(*[(np.concatenate(side), np.cumsum([0, *map(len, side)])) for side in zip(*found, strict=True)], strict=True)))
 
 
 def token_arrays(found: Aligned) -> dict:
@@ -153,25 +180,27 @@ def align_tokens(df: DataFrame, vocabulary: Vocabulary, model: bytes, *, text_co
 
     def encode(batches):
         task, block = TaskContext.get().partitionId(), 0
-        sizes = [np.array([len(t) for t in table]) for table in encoders()[2:]]
+        sizes = token_sizes(encoders())
+        kinds = [np.min_scalar_type(len(s)) for s in sizes]
         for batch in batches:
             for at, to, texts in pieces(batch.column(1)):
-                a, b = token_lists(texts, encoders())
-                linked = align(a, b, *sizes)
+                ids, bounds = token_ids(texts, encoders())
+                linked = align(ids, bounds, sizes)
                 # The block's distinct pairs go with its first row.
                 owner = np.repeat(np.arange(len(texts)), np.diff(linked.links))
                 pairs, place = np.unique(linked.pairs, return_inverse=True)
                 docs = np.bincount(np.unique(place * len(texts) + owner) // len(texts), minlength=len(pairs))
                 first = np.append(0, np.full(len(texts), len(pairs)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, to - at), pa.array(np.full(len(texts), task * PAIRS + block)), a, b,
+                    [batch.column(0).slice(at, to - at), pa.array(np.full(len(texts), task * PAIRS + block)),
+                     *map(packed, ids, bounds, kinds),
                      nested(pairs, first), nested(docs, first)],
                     names=["row", "block", "a", "b", "pairs", "docs"])
                 block += 1
 
     stored = scratch_path(spark, "aligned-tokens")
-    lists = [T.StructField(k, T.ArrayType(t)) for k, t in (("a", T.IntegerType()), ("b", T.IntegerType()), ("pairs", T.LongType()), ("docs", T.LongType()))]
-    given.mapInArrow(encode, T.StructType([given.schema["row"], T.StructField("block", T.LongType()), *lists])).write.parquet(stored)
+    fields_ = T._parse_datatype_string("block long, a binary, b binary, pairs array<long>, docs array<long>").fields
+    given.mapInArrow(encode, T.StructType([given.schema["row"], *fields_])).write.parquet(stored)
     encoded = spark.read.parquet(stored)
 
     pairs = encoded.select("block", F.explode(F.arrays_zip("pairs", "docs")).alias("p")).select("block", "p.pairs", "p.docs")
@@ -188,9 +217,8 @@ def align_tokens(df: DataFrame, vocabulary: Vocabulary, model: bytes, *, text_co
         from pyspark.sql.pandas.types import to_arrow_type
 
         rows = rows.combine_chunks()
-        sizes = [np.array([len(t) for t in table]) for table in encoders()[2:]]
-        a, b = (rows.column(k).combine_chunks() for k in ("a", "b"))
-        found = align(a, b, *sizes)
+        sizes = token_sizes(encoders())
+        found = align(*zip(*[unpacked(rows.column(k), np.min_scalar_type(len(s))) for k, s in zip("ab", sizes, strict=True)], strict=True), sizes)
         codes, count, best = (weights.column(k).to_numpy() for k in ("pairs", "count", "best"))
         order = np.argsort(codes)
         place = order[np.searchsorted(codes, found.pairs, sorter=order)]

@@ -34,8 +34,7 @@ def plain_links(text, encoders):
     if any(b"".join(table[i] for i in ids) != (" " + text).encode() for ids, table in ((a, a_bytes), (b, b_bytes)) if text):
         return [], [], [], []
     x, y = ranges(a, a_bytes), ranges(b, b_bytes)
-    near = ((i, j) for i in range(len(x)) for j in range(max(0, i - 400), min(len(y), i + 400)))
-    links = [(i, j) for i, j in near if x[i][0] < y[j][1] and y[j][0] < x[i][1]]
+    links = [(i, j) for i in range(len(x)) for j in range(len(y)) if x[i][0] < y[j][1] and y[j][0] < x[i][1]]
     return a, b, links, [(i + 1, j + 1) for i, j in links if x[i][1] == y[j][1]]
 
 
