@@ -25,6 +25,8 @@ from encore.llm.text_batches import BYTE_CODES, NON_BLANK, Texts, Words, mix, pi
 FEWEST, MOST = 16, 28
 #: Bytes of a sketch row that are merged together.
 SLICE = 1 << 20
+#: Text per sketch of a large input.
+TASK_BYTES = 1 << 27
 #: The place of rows without an id: before all others.
 NO_ID = -(1 << 63)
 
@@ -103,7 +105,9 @@ def count_windows(texts: DataFrame, size: int) -> Sketch:
                 once |= more
         yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([again.tobytes()])], names=["at", "again"])
 
-    sketches = texts.select("text").mapInArrow(count, "at long, once binary, again binary")
+    # A task's sketch is as large for little text as for much, so small inputs are read by fewer tasks.
+    tasks = max(2 * texts.sparkSession.sparkContext.defaultParallelism, amount // TASK_BYTES)
+    sketches = texts.select("text").coalesce(tasks).mapInArrow(count, "at long, once binary, again binary")
     total = np.zeros((2 << bits - 3) // width * width, dtype=np.uint8)
     for row in sketches.groupBy("at").applyInArrow(merge, "at long, again binary").collect():
         total[row.at * width: (row.at + 1) * width] = np.frombuffer(row.again, dtype=np.uint8)
@@ -144,9 +148,9 @@ def repeated_places(texts: DataFrame, sketch: Sketch, size: int) -> DataFrame:
         yield batch(ids[start], marks[start], at[start], at[end] + size - at[start], spread, spread)
 
     def batch(*columns: np.ndarray) -> pa.RecordBatch:
-        kinds = np.int64, np.int32, np.int32, np.int32, np.int64, np.int32
-        return pa.RecordBatch.from_arrays([pa.array(v.astype(k)) for v, k in zip(columns, kinds, strict=True)],
-                                          names=["id", "mark", "at", "n", "one", "two"])
+        # A column takes eight bytes in an exchange, so small numbers share one.
+        ids, marks, at, n, one, two = (v.astype(np.int64) for v in columns)
+        return pa.RecordBatch.from_arrays([pa.array(v) for v in (one, two << 32 | at, ids, marks << 32 | n)], names=["one", "two_at", "id", "mark_n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for given in batches:
@@ -154,7 +158,10 @@ def repeated_places(texts: DataFrame, sketch: Sketch, size: int) -> DataFrame:
             for a, b, piece in pieces(given.column("text")):
                 yield from find(ids[a:b], marks[a:b], piece)
 
-    found = texts.select("id", "mark", "text").mapInArrow(run, "id long, mark int, at int, n int, one long, two int")
+    found = texts.select("id", "mark", "text").mapInArrow(run, "one long, two_at long, id long, mark_n long")
+    high, low = (lambda c: F.shiftright(c, 32).cast("int")), (lambda c: F.col(c).bitwiseAND(0xFFFFFFFF).cast("int"))
+    found = found.repartition("one").select("id", high("mark_n").alias("mark"), low("two_at").alias("at"), low("mark_n").alias("n"),
+                                            "one", high("two_at").alias("two"))
     earlier = Window.partitionBy("one", "two", "n").orderBy("id", "at")
     settled = found.withColumn("rank", F.rank().over(earlier)).where((F.col("n") > 0) | (F.col("rank") > 1))
     return settled.select("id", "mark", "at", F.when(F.col("n") > 0, F.col("n")).otherwise(size).alias("n"))
