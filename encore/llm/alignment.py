@@ -200,7 +200,7 @@ def align_tokens(df: DataFrame, vocabulary: Vocabulary, model: bytes, *, text_co
 
     stored = scratch_path(spark, "aligned-tokens")
     fields_ = T._parse_datatype_string("block long, a binary, b binary, pairs array<long>, docs array<long>").fields
-    given.mapInArrow(encode, T.StructType([given.schema["row"], *fields_])).write.parquet(stored)
+    given.mapInArrow(encode, T.StructType([given.schema["row"], *fields_])).write.option("compression", "zstd").parquet(stored)
     encoded = spark.read.parquet(stored)
 
     pairs = encoded.select("block", F.explode(F.arrays_zip("pairs", "docs")).alias("p")).select("block", "p.pairs", "p.docs")
