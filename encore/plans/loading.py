@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions import calendar as cal
+from ..operators.fields import field_profile
 from ..operators.quality import late_lines
 from ..session import scratch_path
 from ..sources import raw_json, staged
@@ -162,3 +163,8 @@ def incremental_log_load(spark: SparkSession, data_dir: str,
     """Rows of the files that landed after the high-water mark, with file and line."""
     wh = Warehouse(spark, scratch_path(spark, "warehouse"))
     return incremental_event_load(wh, staged.event_lines(spark, data_dir), initial_mark=high_water)
+
+
+def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of the raw log by type and time, to notice new, missing or retyped ones."""
+    return field_profile(staged.event_lines(spark, data_dir), schemas.STAGING_EVENTS.names)

@@ -18,8 +18,7 @@ Conversion rules, per column type:
   integer column, out-of-range values) is ``bad_value``. Decimals round half away from
   zero.
 
-An object with a repeated key is not valid here (the VARIANT parser rejects it), so it
-counts as malformed rather than letting one of the values win silently.
+Where an object repeats a key, the last value counts.
 
 A bad line (or any bad object of a song file) goes to quarantine with the first reason:
 ``malformed``, then ``bad_value``, then ``too_long``, and the first offending column in
@@ -30,7 +29,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,7 +62,20 @@ def _number(text, dtype: T.DataType):
     if isinstance(dtype, (T.IntegerType, T.LongType)):
         exact = text.try_cast("decimal(38,6)")
         value = F.coalesce(value, F.when(text.rlike("[eE]") & (exact == F.floor(exact)), exact.try_cast(dtype)))
-    return F.when(F.trim(text).rlike(_NUMBER), value)
+    finite = F.abs(value) < float("inf") if isinstance(dtype, T.DoubleType) else F.lit(True)
+    return F.when(F.trim(text).rlike(_NUMBER) & finite, value)
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let this session's VARIANT parser take objects that repeat a key."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def one_object(line: Column) -> Column:
+    """The VARIANT of a line that is exactly one JSON object, else NULL."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(",0]")))
+    whole = line.rlike(_STARTS_OBJECT) & (F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2)
+    return F.when(whole, F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def default_paths(spec: schemas.TableSpec) -> list[str]:
@@ -125,13 +137,8 @@ def parse_event_lines(lines: DataFrame, paths: Sequence[str] | None = None,
     paths = _check_paths(spec, paths)
     line = F.col("line")
     blank = line.rlike(_WS_ONLY)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(",0]")))
-    one_object = (wrapped.isNotNull() & line.rlike(_STARTS_OBJECT)
-                  & (F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2))
-    parsed = lines.select(
-        "log_file", "line_no", "file_time", *keep, blank.alias("blank"),
-        F.when(~blank & one_object, F.variant_get(wrapped, "$[0]", "variant")).alias("_obj"),
-    )
+    allow_repeated_keys(lines.sparkSession)
+    parsed = lines.select("log_file", "line_no", "file_time", *keep, blank.alias("blank"), one_object(line).alias("_obj"))
     carried = ["log_file", "line_no", "file_time", *keep, "blank", "_obj"]
     typed = fence(_typed_columns(fence(parsed), "_obj", spec, paths, carried))
     malformed = ~F.col("blank") & F.col("_obj").isNull()
@@ -169,6 +176,7 @@ def parse_song_docs(docs: DataFrame) -> DataFrame:
     """
     spec = schemas.STAGING_SONGS
     paths = default_paths(spec)
+    allow_repeated_keys(docs.sparkSession)
     doc = F.col("doc")
     # A comma goes between objects that only white space separates, and one element follows
     # the last, so there must be one element more than there are objects.

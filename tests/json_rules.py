@@ -46,7 +46,7 @@ def convert(v, dtype):
     if dtype == "double":
         if not _NUM.match(s):
             return None, False
-        return float(s), True
+        return (float(s), True) if abs(float(s)) != float("inf") else (None, False)
     if dtype.startswith("decimal"):
         if not _NUM.match(s):
             return None, False

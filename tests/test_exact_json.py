@@ -30,6 +30,18 @@ def test_numbers_follow_json_spelling(spark):
     assert out[2].ts == 1_700_000_000_000 and out[4].registration == 1500.0
 
 
+def test_numbers_beyond_the_range_of_a_double_are_bad(spark):
+    out = parse(spark, '{"registration":"1e999"}', '{"registration":-1e999}', '{"registration":"1e308"}')
+    assert [(r.reason, r.column_name) for r in out] == [("bad_value", "registration")] * 2 + [(None, None)]
+
+
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    out = parse(spark, '{"userId":7,"userId":8}', '{"userId":"x","userId":9}', '{"userId":9,"userId":"x"}', '{"user\\u0049d":1,"userId":2,"song":{"a":1,"a":2}}')
+    assert [(r.reason, r.userId) for r in out] == [(None, 8), (None, 9), ("bad_value", None), (None, 2)]
+    files = spark.createDataFrame([("f", '{"song_id":"S1","song_id":"S2"} {"song_id":"S3"}')], "song_file string, doc string")
+    assert [r.song_id for r in raw_json.parse_song_docs(files).first().rows] == ["S2", "S3"]
+
+
 def test_lines_of_unicode_white_space_are_blank(spark):
     out = parse(spark, " ", " \t", "", " x")
     assert [(r.blank, r.reason) for r in out] == [(True, None), (True, None), (True, None), (False, "malformed")]
