@@ -207,7 +207,8 @@ def bucketed_play_rows(spark: SparkSession, data_dir: str, buckets: int | None =
     return star.songplay_rows(spark.table(ev_name), spark.table(so_name))
 
 
-def _null_safe_anti(left: DataFrame, right: DataFrame, cols) -> DataFrame:
+def null_safe_anti(left: DataFrame, right: DataFrame, cols) -> DataFrame:
+    """Rows of ``left`` that no row of ``right`` equals in ``cols``, NULLs being equal."""
     cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
     return left.join(right, cond, "left_anti")
 
@@ -216,7 +217,7 @@ def new_songplays(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     """Candidate plays the stored fact does not hold (all eight columns, NULLs equal),
     numbered on from the stored maximum in the order of the eight columns."""
     cols = schemas.PLAY_COLUMNS
-    new = _null_safe_anti(candidates.select(*cols), stored.select(*cols), cols)
+    new = null_safe_anti(candidates.select(*cols), stored.select(*cols), cols)
     start = stored.agg(F.coalesce(F.max("songplay_id"), F.lit(-1)) + 1).first()[0]
     return star.conform(sequential_ids(new, cols, "songplay_id", start), schemas.SONGPLAYS)
 

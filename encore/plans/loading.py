@@ -80,8 +80,7 @@ def read_high_water(wh: Warehouse, source: str) -> datetime | None:
     stored = marks.agg(F.max("high_water")).first()[0]
     # A run that stopped before it stored its mark has left it in the tag of its batch.
     prefix = f"{source}.to-"
-    tagged = [datetime.strptime(tag.removeprefix(prefix), _MARK) for _, _, tag, _ in wh.live_batches(schemas.STAGING_EVENTS.name)
-              if tag.startswith(prefix)]
+    tagged = [datetime.strptime(tag.removeprefix(prefix), _MARK) for tag in wh.finished_tags(schemas.STAGING_EVENTS.name) if tag.startswith(prefix)]
     return max([*tagged, *([stored] if stored else [])], default=None)
 
 

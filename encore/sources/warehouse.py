@@ -41,8 +41,8 @@ _COMMIT = re.compile(r"^(\d{8})-(append|replace|day)-([0-9a-f]{32})-(.+)$")
 class Warehouse:
     """Tables of the star schema and staging area under one root folder."""
 
-    #: Batch folders written by this process, with their commit files.
-    _written: dict[str, str] = {}
+    #: Batch folders written by this process.
+    _written: set[str] = set()
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -69,9 +69,17 @@ class Warehouse:
         last_replace = max((i for i, b in enumerate(batches) if b[1] == "replace"), default=0)
         return batches[last_replace:]
 
+    def finished_tags(self, name: str) -> list[str]:
+        """Tags of all batches published since the table was last reset, oldest first.
+
+        They outlive their batches: a step stays finished when compaction merges its rows with
+        others or a clean-up deletes the folder."""
+        tags = [b[2] for b in self._batches(name)]
+        return tags[max((i for i, tag in enumerate(tags) if tag == "reset"), default=-1) + 1:]
+
     def has_batch(self, name: str, tag: str) -> bool:
-        """Whether a live batch with this tag is published (the step that wrote it finished)."""
-        return any(b[2] == tag for b in self.live_batches(name))
+        """Whether the step that writes the batch with this tag has finished."""
+        return tag in self.finished_tags(name)
 
     # -- reads --------------------------------------------------------------------------
     def read(self, name: str, schema=None) -> DataFrame:
@@ -98,6 +106,11 @@ class Warehouse:
                 replaced.add(date.fromisoformat(tag.split(".", 1)[0]))
         return reduce(DataFrame.unionByName, reversed(parts))
 
+    def added(self, name: str, tag: str) -> DataFrame:
+        """The rows of the batch with this tag; all rows once compaction has merged it with others."""
+        paths = [path for _, _, t, path in self.live_batches(name) if t == tag]
+        return self.spark.read.schema(schemas.BY_NAME[name].schema).parquet(*paths) if paths else self.read(name)
+
     def count(self, name: str) -> int:
         return self.read(name).count()
 
@@ -113,7 +126,7 @@ class Warehouse:
         seq = (batches[-1][0] + 1) if batches else 1
         commit = f"{table}/_commits/{seq:08d}-{kind}-{batch}-{tag}"
         self._fs.create(self._Path(commit), False).close()
-        self._written[f"{table}/{batch}"] = commit
+        self._written.add(f"{table}/{batch}")
         return f"{table}/{batch}"
 
     def append(self, name: str, df: DataFrame, tag: str | None = None) -> str:
@@ -149,15 +162,15 @@ class Warehouse:
         return self.replace(name, rows, tag="compact")
 
     def superseded(self, name: str) -> list[str]:
-        """Paths of published batches that no longer belong to the table."""
+        """Paths of stored batches that no longer belong to the table."""
         live = {b[3] for b in self.live_batches(name)}
-        return [b[3] for b in self._batches(name) if b[3] not in live]
+        return [b[3] for b in self._batches(name) if b[3] not in live and self._fs.exists(self._Path(b[3]))]
 
     def remove_superseded(self, name: str) -> list[str]:
-        """Delete the superseded batches that this process wrote; returns their paths."""
+        """Delete the superseded batches that this process wrote; returns their paths. Their
+        commit files stay, so their steps still count as finished."""
         gone = [path for path in self.superseded(name) if path in self._written]
         for path in gone:
-            self._fs.delete(self._Path(self._written.pop(path)), False)
             self._fs.delete(self._Path(path), True)
         return gone
 
@@ -165,7 +178,8 @@ class Warehouse:
         """One row per stored batch in order of writing: batch (from 1), live, row_count and
         the first and last value of ``time_col``."""
         live = {b[3] for b in self.live_batches(name)}
-        batches = [(i, path in live, path.rsplit("/", 1)[1]) for i, (*_, path) in enumerate(self._batches(name), 1)]
+        stored = live | set(self.superseded(name))
+        batches = [(i, path in live, path.rsplit("/", 1)[1]) for i, (*_, path) in enumerate(self._batches(name), 1) if path in stored]
         listed = self.spark.createDataFrame(batches, "batch int, live boolean, folder string")
         if not batches:
             return listed.select("batch", "live", F.lit(0).cast("bigint").alias("row_count"),
