@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.text import match_key
-from ..operators import graph, quality, sketches, star, timeline
+from ..operators import graph, intervals, quality, sketches, star, timeline
 from ..operators.scalars import with_scalars
 from ..session import scratch_path
 from ..sources import staged
@@ -357,3 +357,40 @@ SELECT start_time, user_id, song_id, artist_id,
        CAST(sum(a) AS BIGINT) AS stored_rows, CAST(sum(b) AS BIGINT) AS rebuilt_rows
 FROM rows_of GROUP BY ALL HAVING bool_or(a <> b)
 """
+
+
+# -- shared accounts and users over time ------------------------------------------------------
+
+def overlapping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of one account that ran at the same time, a sign that several people share it."""
+    pairs = intervals.overlapping_pairs(timeline.session_spans(_ev(spark, data_dir)), "user_id", "session_id", "first_ts", "last_ts")
+    return pairs.select("user_id", F.col("first").alias("session_id"), F.col("second").alias("other_session_id"),
+                        F.col("start").alias("overlap_from"), F.col("end").alias("overlap_to"))
+
+
+OVERLAPPING_SESSIONS_SQL = """
+WITH s AS (SELECT userId AS u, sessionId AS s, min(ts) AS a, max(ts) AS b FROM staged_events
+           WHERE userId IS NOT NULL AND sessionId IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2)
+SELECT x.u AS user_id, x.s AS session_id, y.s AS other_session_id, greatest(x.a, y.a) AS overlap_from, least(x.b, y.b) AS overlap_to
+FROM s x JOIN s y ON x.u = y.u AND x.s < y.s AND x.a <= y.b AND y.a <= x.b
+"""
+
+
+def plays_with_user_at_play_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored play with its user's name, gender and level as they were at that time."""
+    events = _ev(spark, data_dir).select(F.col("userId").alias("user_id"), F.col("ts").alias("start_time"), "itemInSession",
+                                         F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"), "gender", "level")
+    plays = staged.prior_songplays(spark, data_dir).select("songplay_id", "start_time", "user_id")
+    return timeline.values_at(plays, events, "user_id", "start_time", ["first_name", "last_name", "gender", "level"], "itemInSession")
+
+
+def _value_at_play_time(column: str, name: str) -> str:
+    return f"""(SELECT {column} FROM staged_events e WHERE e.userId = p.user_id AND e.ts <= p.start_time AND {column} IS NOT NULL
+        ORDER BY ts DESC, itemInSession DESC NULLS LAST, {column} DESC LIMIT 1) AS {name}"""
+
+
+PLAYS_WITH_USER_AT_PLAY_TIME_SQL = f"""
+SELECT songplay_id, start_time, user_id, {_value_at_play_time("firstName", "first_name")}, {_value_at_play_time("lastName", "last_name")},
+    {_value_at_play_time("gender", "gender")}, {_value_at_play_time("e.level", "level")}
+FROM prior_songplays p
+"""

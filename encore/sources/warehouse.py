@@ -106,10 +106,10 @@ class Warehouse:
                 replaced.add(date.fromisoformat(tag.split(".", 1)[0]))
         return reduce(DataFrame.unionByName, reversed(parts))
 
-    def added(self, name: str, tag: str) -> DataFrame:
+    def added(self, name: str, tag: str, schema=None) -> DataFrame:
         """The rows of the batch with this tag; all rows once compaction has merged it with others."""
         paths = [path for _, _, t, path in self.live_batches(name) if t == tag]
-        return self.spark.read.schema(schemas.BY_NAME[name].schema).parquet(*paths) if paths else self.read(name)
+        return self.spark.read.schema(schema or schemas.BY_NAME[name].schema).parquet(*paths) if paths else self.read(name, schema)
 
     def count(self, name: str) -> int:
         return self.read(name).count()
