@@ -30,7 +30,7 @@ from encore.llm.text_batches import BYTE_CODES, Texts, mix, pieces, powers
 
 LENGTH = 50
 GRAM = 16
-SHARD_BYTES = 6 << 20
+SHARD_BYTES = 4 << 20
 NO_ID = np.iinfo(np.int64).max
 
 
