@@ -23,7 +23,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.spans import count_kind, digest, find_spans, in_order, overlaps, written
+from encore.llm.spans import apart_from, count_kind, digest, find_spans, in_order, walk, written
 
 # Possessive repeats and starts bound to the left keep the search linear in long texts.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -67,7 +67,7 @@ def passes_luhn(value: Column) -> Column:
 def strict_spans(text: Column) -> Column:
     """Spans in a strict format: kinds email, ip, card and phone."""
     count = lambda v: F.length(digits_of(v))
-    small = lambda v: F.forall(F.split(v, r"\."), lambda p: (F.length(F.ltrim(F.lit("0"), p)) <= 3) & (F.coalesce(p.try_cast("int"), F.lit(0)) <= 255))
+    small = lambda v: F.forall(F.split(v, r"\."), lambda p: (F.length(F.ltrim(p, F.lit("0"))) <= 3) & (F.coalesce(p.try_cast("int"), F.lit(0)) <= 255))
     return in_order(
         find_spans(text, EMAIL, "email", 0, near=text.contains("@")),
         find_spans(text, IP, "ip", 1, near=text.rlike(r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]"), keep=small),
@@ -81,14 +81,14 @@ def loose_spans(text: Column, strict: Column) -> Column:
         find_spans(text, NUMBER, "number", 4, keep=lambda v: F.length(digits_of(v)).between(7, 19)),
         find_spans(text, SPELLED, "spelled", 5, near=text.rlike(r"[(\[]at[)\]]")),
         find_spans(text, NAME, "name", 6))
-    return F.filter(found, lambda s: ~F.exists(strict, lambda b: overlaps(s, b)))
+    return apart_from(found, strict)
 
 
-def votes(text: Column, span: Column) -> Column:
+def votes(span: Column) -> Column:
     """One vote per labeler: 1 for personal, -1 against, 0 for none."""
     value, kind = span["value"], span["kind"]
     vote = lambda yes, no: F.when(yes, 1).when(no, -1).otherwise(0)
-    before = F.substring(text, F.greatest(span["start"] - 30, F.lit(0)) + 1, F.least(span["start"], F.lit(30)))
+    before = span["before"]
     form = vote(kind.isin(*STRICT, "spelled") | value.rlike(GROUPED), kind == "number")
     gazetteer = vote(
         (kind.isin("email", "spelled") & value.rlike(KNOWN_DOMAIN)) | ((kind == "card") & value.rlike(KNOWN_ISSUER)) | (kind == "name"),
@@ -165,8 +165,8 @@ def find_personal_data(docs: DataFrame, *, text_col: str = "text", keep: list[st
     given = docs.select(F.struct(*[docs[c] for c in keep]).alias("row"), F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"))
     strict = given.select("*", strict_spans(text).alias("strict"))
     found = strict.select("*", loose_spans(text, F.col("strict")).alias("loose"))
-    each = found.select("text", F.explode(F.concat("strict", "loose")).alias("span"))
-    odds = fit_span_classifier(each.select(votes(text, F.col("span")).alias("vote"), form_of(F.col("span")).alias("form")))
+    each = found.select(F.explode(F.concat("strict", "loose")).alias("span"))
+    odds = fit_span_classifier(each.select(votes(F.col("span")).alias("vote"), form_of(F.col("span")).alias("form")))
     more = F.when(F.size("loose") > 0, F.filter("loose", lambda s: likely(s, odds) >= least)).otherwise(F.col("loose"))
     return found.select("row", "text", "strict", in_order(F.col("strict"), more).alias("spans"))
 
@@ -174,13 +174,16 @@ def find_personal_data(docs: DataFrame, *, text_col: str = "text", keep: list[st
 def masked(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets; overlapping spans become one."""
 
-    def step(s: Column, x: Column) -> Column:
-        gap = F.substring(text, s["at"] + 1, x["start"] - s["at"])
-        more = F.array_append(s["parts"], F.concat(gap, F.lit("<"), x["kind"], F.lit(">")))
-        return F.struct(F.greatest(s["at"], x["end"]).alias("at"), F.when(x["start"] >= s["at"], more).otherwise(s["parts"]).alias("parts"))
+    def stretch(at: Column, part: Column) -> Column:
+        """The text from a place to the last start of some spans. Reading it for each span from the text would start over each time."""
+        return F.struct(at.alias("from"), F.substring(text, at + 1, F.array_max(F.transform(part, lambda x: x["start"])) - at).alias("text"))
 
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
-    whole = F.aggregate(spans, start, step, lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.char_length(text))))
+    def step(at: Column, x: Column, near: Column) -> tuple[Column, Column, Column]:
+        gap = F.substring(near["text"], at - near["from"] + 1, x["start"] - at)
+        return F.greatest(at, x["end"]), x["start"] >= at, F.concat(gap, F.lit("<"), x["kind"], F.lit(">"))
+
+    rest = lambda s: F.concat(F.array_join(s["found"], ""), F.substring(text, s["at"] + 1, F.char_length(text)))
+    whole = F.get(F.transform(F.array(walk(spans, "string", step, stretch)), rest), 0)
     return F.when(F.size(spans) > 0, whole).otherwise(text)
 
 

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.spans import count_kind, digest, find_spans, in_order, no_spans, overlaps, written
+from encore.llm.spans import apart_from, count_kind, digest, find_spans, in_order, no_spans, written
 
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{12,}"
@@ -101,7 +101,7 @@ def find_secrets(docs: DataFrame, *, text_col: str = "text", keep: list[str] | N
         find_spans(text, ACCESS, "access", 1, near=text.contains("AKIA")),
         find_spans(text, HEX, "hex", 2)).alias("known"))
     loose = known.select("row", "known", find_spans(text, LOOSE, "random", 3).alias("loose"))
-    more = F.filter("loose", lambda s: ~F.exists("known", lambda b: overlaps(s, b)) & (randomness(s["value"], ratios) >= least))
+    more = F.filter(apart_from(F.col("loose"), F.col("known")), lambda s: randomness(s["value"], ratios) >= least)
     return loose.select("row", "known", F.when(F.size("loose") > 0, more).otherwise(no_spans()).alias("more")).select(
         "row", "known", in_order(F.col("known"), F.col("more")).alias("spans"))
 
