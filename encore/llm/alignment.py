@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.llm.text_batches import Texts, as_arrow, nested, pieces
+from encore.llm.text_batches import Texts, as_arrow, bound_batches, nested, pieces
 from encore.llm.tokens import WORD_PATTERN, Vocabulary, per_worker, read_vocabulary, text_encoder, tokenizer_file
 from encore.session import scratch_path
 
@@ -174,6 +174,7 @@ def align_tokens(df: DataFrame, vocabulary: Vocabulary, model: bytes, *, text_co
     doesn't reproduce. Repeated rows count as documents of their own.
     """
     spark = df.sparkSession
+    bound_batches(spark)
     encoders = per_worker(vocabulary, spark, lambda v: both_tokens(v, model))
     row = F.struct(*[df[c] for c in (df.columns if keep is None else keep)]).alias("row")
     given = df.select(row, df[text_col].cast("string").alias("text"))

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.text_batches import NON_BLANK, Texts, annotate, mix, nested, pieces
+from encore.llm.text_batches import NON_BLANK, Texts, annotate, bound_batches, mix, nested, pieces
 from encore.operators.components import linked_components
 from encore.session import checkpoint_root, scratch_path
 
@@ -112,6 +112,7 @@ def shingle_counts(docs: DataFrame, text_col: str, size: int) -> np.ndarray:
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bucket", "n"])
 
+    bound_batches(docs.sparkSession)
     rows = docs.select(docs[text_col].cast("string")).mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     table = rows.toArrow()
     counts = np.zeros(1 << BUCKET_BITS, dtype=np.int64)

@@ -13,7 +13,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -135,6 +135,11 @@ def pieces(column: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[int, in
         at = to
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let tasks of this session move texts to Python in batches of about one piece; their number of rows alone is no bound."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(PIECE_BYTES))
+
+
 def annotate(df: DataFrame, text: str, find: Callable[[Texts], dict], fields: str,
              keep: list[str] | None = None, setup: Callable[[], object] | None = None) -> DataFrame:
     """Add a struct column ``found`` computed from each row's text.
@@ -143,6 +148,7 @@ def annotate(df: DataFrame, text: str, find: Callable[[Texts], dict], fields: st
     listed in ``keep`` (default: all), and ``found``, a struct of ``fields``. ``find``
     gets a piece of texts and returns an array for each field. A null text counts as empty.
     """
+    bound_batches(df.sparkSession)
     keep = df.columns if keep is None else keep
     given = df.select(F.struct(*[df[c] for c in keep]).alias("row"),
                       *([] if text in keep else [df[text].cast("string").alias("text")]))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.llm.text_batches import BYTE_CODES, NON_BLANK, Texts, Words, mix, pieces, range_hashes
+from encore.llm.text_batches import BYTE_CODES, NON_BLANK, Texts, Words, bound_batches, mix, pieces, range_hashes
 
 #: Counters per row of the sketch, as a power of two: at least, and at most (64 MB a row).
 FEWEST, MOST = 16, 28
@@ -198,6 +198,7 @@ def remove_repeated_windows(df: DataFrame, *, id_col: str = "doc_id", text_col:
     Ids are whole numbers; null comes before all others. Repeated rows (same id and text) are
     at the same place, so they lose the same words and none to each other.
     """
+    bound_batches(df.sparkSession)
     text = F.coalesce(df[text_col].cast("string"), F.lit(""))
     keys = F.coalesce(df[id_col].cast("long"), F.lit(NO_ID)).alias("id"), F.hash(text).alias("mark")
     texts, rows = df.select(*keys, text.alias("text")), df.select(*keys, F.struct("*").alias("row"))
