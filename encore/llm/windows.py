@@ -106,7 +106,7 @@ def count_windows(texts: DataFrame, size: int) -> Sketch:
         yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([again.tobytes()])], names=["at", "again"])
 
     # A task's sketch is as large for little text as for much, so small inputs are read by fewer tasks.
-    tasks = max(2 * texts.sparkSession.sparkContext.defaultParallelism, amount // TASK_BYTES)
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, amount // TASK_BYTES)
     sketches = texts.select("text").coalesce(tasks).mapInArrow(count, "at long, once binary, again binary")
     total = np.zeros((2 << bits - 3) // width * width, dtype=np.uint8)
     for row in sketches.groupBy("at").applyInArrow(merge, "at long, again binary").collect():
