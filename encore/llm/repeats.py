@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.text_batches import BYTE_CODES, Texts, mix, pieces, powers
+from encore.llm.text_batches import BYTE_CODES, Texts, bound_batches, mix, pieces, powers
 
 LENGTH = 50
 GRAM = 16
@@ -272,6 +272,7 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     """
     if not GRAM < length <= GRAM + 62:
         raise ValueError("length must be from 17 to 78")
+    bound_batches(docs.sparkSession)
     total = docs.agg(F.sum(F.octet_length(docs[text_col].cast("string")))).first()[0] or 0
     shards = max(1, -(-total // shard_bytes))
     parts = min(shards, 1 << 16)
