@@ -57,7 +57,8 @@ def find_anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
     np.add.at(whole, ends[fits], -1)
     places = (least[np.cumsum(whole)[: len(least)] > 0] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     places = places[np.concatenate([[True], places[1:] != places[:-1]])] if len(places) else places
-    return places, grams[places]
+    # Anchors have small hashes. Mixed once more, they spread evenly over the parts.
+    return places, mix(grams[places])
 
 
 @dataclass
