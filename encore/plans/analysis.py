@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.text import match_key
-from ..operators import graph, intervals, quality, sketches, star, timeline
+from ..operators import graph, intervals, quality, row_keys, sketches, star, timeline
 from ..operators.scalars import with_scalars
 from ..session import scratch_path
 from ..sources import staged
@@ -52,6 +52,13 @@ def string_length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         "staged_songs": (_so(spark, data_dir), schemas.STAGING_SONGS)})
 
 
+def staging_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minimal column combinations that identify a row of each staging table."""
+    tables = {"staged_events": _ev(spark, data_dir), "staged_songs": _so(spark, data_dir)}
+    keys = [(name, ",".join(key)) for name, table in tables.items() for key in row_keys.minimal_keys(table)]
+    return spark.createDataFrame(keys, "table_name string, key_columns string")
+
+
 def orphan_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys of the stored fact missing from their dimension, with plays affected."""
     return quality.orphan_keys(staged.prior_songplays(spark, data_dir), staged.prior_users(spark, data_dir),

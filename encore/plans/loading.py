@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions import calendar as cal
+from ..operators.balance import log_balance
 from ..operators.fields import field_profile
 from ..operators.quality import late_lines
 from ..session import scratch_path
@@ -167,3 +168,12 @@ def incremental_log_load(spark: SparkSession, data_dir: str,
 def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of the raw log by type and time, to notice new, missing or retyped ones."""
     return field_profile(staged.event_lines(spark, data_dir), schemas.STAGING_EVENTS.names)
+
+
+def log_to_fact_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw log line accounted for on its way into the play fact, per delivery day."""
+    path = scratch_path(spark, "numbered-lines")
+    lines = spread(staged.event_lines(spark, data_dir)).withColumn("line_id", F.monotonically_increasing_id())
+    raw_json.parse_event_lines(lines, keep=["line_id"]).write.parquet(path)
+    songs, _ = raw_json.load_songs(staged.song_docs(spark, data_dir))
+    return log_balance(spark.read.parquet(path), songs)
