@@ -227,6 +227,14 @@ def _top_unplayed(candidates: DataFrame, played: DataFrame, k: int) -> DataFrame
         "user_id", F.col("rank").cast("int"), "song_id")
 
 
+def _filled_up(recs: DataFrame, more: DataFrame, k: int) -> DataFrame:
+    """Each user's list in ``recs``, continued to k songs by those of ``more`` that it lacks."""
+    lacking = more.join(recs, ["user_id", "song_id"], "left_anti")
+    both = recs.withColumn("_turn", F.lit(0)).unionByName(lacking.withColumn("_turn", F.lit(1)))
+    w = Window.partitionBy("user_id").orderBy("_turn", "rank")
+    return both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select("user_id", "rank", "song_id")
+
+
 def popularity_recommendations(train: DataFrame, catalogue: DataFrame, k: int = 10,
                                rank_chunk: int = 10_000) -> DataFrame:
     """Each user's k most played training songs (catalogue songs, ties by song_id) that
@@ -270,7 +278,8 @@ def als_recommendations(train: DataFrame, catalogue: DataFrame, k: int = 10, ran
 
     A user who played m songs needs the top k + m scores to keep k unplayed ones. Users
     are grouped by the power of two at or above k + m and each group asks for that many,
-    so a heavy listener never makes every user's candidate list long."""
+    so a heavy listener never makes every user's candidate list long. ALS knows only songs with
+    training plays; where these don't fill a list, the most popular unplayed songs follow."""
     played = train.select("user_id", "song_id").distinct()
     model, songs = fit_factors(train, rank)
     sizes = played.groupBy("user_id").agg(F.count(F.lit(1)).alias("_m"))
@@ -284,10 +293,10 @@ def als_recommendations(train: DataFrame, catalogue: DataFrame, k: int = 10, ran
     pop = train.groupBy("song_id").agg(F.count(F.lit(1)).alias("_n"))
     top = pop.agg(F.max("_n").alias("_m"))
     with_pop = with_scalars(scored.join(pop, "song_id", "left"), top).cache()
-    out = {}
+    popular, out = popularity_recommendations(train, catalogue, k), {}
     for b in blends:
         blended = with_pop.withColumn("score", F.col("score") + b * F.coalesce(F.col("_n"), F.lit(0)) / F.col("_m"))
-        out[b] = _top_unplayed(blended.select("user_id", "song_id", "score"), played, k)
+        out[b] = _filled_up(_top_unplayed(blended.select("user_id", "song_id", "score"), played, k), popular, k)
     return out
 
 

@@ -167,6 +167,7 @@ def deduped_events(spark: SparkSession, out_dir: str) -> DataFrame:
 PLAY_PARTIALS_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()), T.StructField("user_id", T.IntegerType()),
     T.StructField("plays", T.LongType())])
+DATED_AHEAD_SCHEMA = T.StructType([T.StructField("_text", T.StringType()), T.StructField("ts", T.LongType())])
 
 
 def start_hourly_plays(lines: DataFrame, out_dir: str, checkpoint: str,
@@ -175,21 +176,35 @@ def start_hourly_plays(lines: DataFrame, out_dir: str, checkpoint: str,
 
     Lines re-delivered verbatim are dropped by a watermarked de-duplication on the line
     text (its state expires with the watermark), lines over ``lateness_ms`` late are
-    ignored. Each batch writes its plays per hour and listener; the reader adds them up."""
+    ignored. Each batch writes its plays per hour and listener; the reader adds them up.
+
+    A line dated after its file landed can come again long after that state has expired and
+    still not be late. The digests of such lines are stored beside ``out_dir``, and a batch
+    leaves out what they hold; it only reads those that its own events can equal."""
+    spark, ahead_dir = lines.sparkSession, f"{out_dir.rstrip('/')}-dated-ahead"
     parsed = _parse_keeping_text(lines)
     plays = (_good(parsed).where((F.col("page") == "NextSong") & F.col("ts").isNotNull()
                                  & _not_too_late(lateness_ms))
-             .select("_text", "ts", "userId", _event_time().alias("event_time"))
+             .select("_text", "ts", "userId", _event_time().alias("event_time"),
+                     (F.col("ts") > cal.ntz_epoch_millis("file_time")).alias("ahead"))
              # State keeps a 256-bit digest of each line, not the line itself.
              .withWatermark("event_time", f"{lateness_ms} milliseconds")
              .dropDuplicatesWithinWatermark(["_text"]))
 
-    def build(batch_df: DataFrame, batch_id: int) -> DataFrame:
-        hour = cal.second_of(F.col("ts") - F.pmod(F.col("ts"), F.lit(3_600_000)))
-        return (batch_df.groupBy(hour.alias("window_start"), F.col("userId").alias("user_id"))
-                .agg(F.count(F.lit(1)).alias("plays")))
+    def write(batch_df: DataFrame, batch_id: int) -> None:
+        batch_df.persist()
+        try:
+            earliest = batch_df.agg(F.coalesce(F.min("ts"), F.lit(0))).first()[0]
+            known = read_batches(spark, ahead_dir, DATED_AHEAD_SCHEMA).where((F.col("batch") < batch_id) & (F.col("ts") >= earliest))
+            batch_df.where("ahead").select("_text", "ts").write.mode("overwrite").parquet(f"{ahead_dir}/batch={batch_id}")
+            hour = cal.second_of(F.col("ts") - F.pmod(F.col("ts"), F.lit(3_600_000)))
+            (batch_df.join(known.select("_text"), "_text", "left_anti")
+             .groupBy(hour.alias("window_start"), F.col("userId").alias("user_id")).agg(F.count(F.lit(1)).alias("plays"))
+             .write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}"))
+        finally:
+            batch_df.unpersist()
 
-    return _start(plays, checkpoint, _batch_writer(out_dir, build), "hourly", **kw)
+    return _start(plays, checkpoint, write, "hourly", **kw)
 
 
 def hourly_play_counts(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -151,11 +151,20 @@ def test_als_recommendations_are_unplayed_and_complete(spark, d, plays):
     train = plays.where(F.col("start_time") < cut)
     catalogue = staged.staged_songs(spark, d).where(F.col("song_id").isNotNull()).select("song_id").distinct()
     played = {(r.user_id, r.song_id) for r in train.select("user_id", "song_id").distinct().collect()}
-    n_songs = train.select("song_id").distinct().count()
-    per_user = Counter(u for u, _ in played)
+    known = {r.song_id for r in catalogue.collect()}
+    per_user = Counter(u for u, song in played if song in known)
     for blend, recs in models.als_recommendations(train, catalogue, 10, blends=(0.0, 1.0)).items():
         rows = recs.collect()
         assert not any((r.user_id, r.song_id) in played for r in rows)
+        assert len({(r.user_id, r.song_id) for r in rows}) == len({(r.user_id, r.rank) for r in rows}) == len(rows)
         got = Counter(r.user_id for r in rows)
         for user, m in per_user.items():
-            assert got[user] == min(10, n_songs - m), (blend, user)
+            assert got[user] == min(10, len(known) - m), (blend, user)
+
+
+def test_short_factor_lists_are_filled_by_popular_songs(spark):
+    plays = spark.createDataFrame([(u, s, 1) for u, songs in {1: "ab", 2: "bc", 3: "abc"}.items() for s in songs], "user_id int, song_id string, start_time long")
+    catalogue = spark.createDataFrame([(s,) for s in "abcdefg"], "song_id string")
+    recs = models.als_recommendations(plays, catalogue, 4, rank=2)[0.0].collect()
+    assert {u: [r.song_id for r in sorted(recs, key=lambda r: r.rank) if r.user_id == u] for u in (1, 2, 3)} == {
+        1: ["c", "d", "e", "f"], 2: ["a", "d", "e", "f"], 3: ["d", "e", "f", "g"]}

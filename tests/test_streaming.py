@@ -3,6 +3,8 @@ a restart from the checkpoint) equal the batch definitions over the whole log.""
 
 from __future__ import annotations
 
+import datetime
+import json
 import os
 import tempfile
 import time
@@ -119,18 +121,16 @@ def test_stream_hourly_counts(spark, delivered):
     assert rows_of(got) == rows_of(want, got.columns)
 
 
-def test_an_event_dated_ahead_makes_no_other_event_late(spark, tmp_path):
-    """Made-up plays in three deliveries; the first one's clock is a year ahead."""
-    import datetime
-    import json
+DAY = datetime.datetime(2025, 11, 1)
+YEAR_AHEAD = DAY + datetime.timedelta(days=365)
+
 
-    day = datetime.datetime(2025, 11, 1)
-    ms = lambda t: int(t.replace(tzinfo=datetime.UTC).timestamp() * 1000)
+def _hourly_counts(spark, tmp_path, deliveries):
+    """(year, plays) per hour of made-up plays, given as (time of delivery, event times)."""
     landing = str(tmp_path / "landing")
     os.makedirs(landing)
-    for i in range(3):
-        times = [day + datetime.timedelta(hours=i)] + ([day + datetime.timedelta(days=365)] if i < 2 else [])
-        rows = [(f"f{i}", n, day + datetime.timedelta(hours=i + 1), json.dumps({"page": "NextSong", "userId": 1, "ts": ms(t)}))
+    for i, (delivered_at, times) in enumerate(deliveries):
+        rows = [(f"f{i}", n, delivered_at, json.dumps({"page": "NextSong", "userId": 1, "ts": int(t.replace(tzinfo=datetime.UTC).timestamp() * 1000)}))
                 for n, t in enumerate(times)]
         part = str(tmp_path / f"part{i}")
         spark.createDataFrame(rows, "log_file string, line_no int, file_time timestamp_ntz, line string").coalesce(1).write.parquet(part)
@@ -139,5 +139,17 @@ def test_an_event_dated_ahead_makes_no_other_event_late(spark, tmp_path):
         os.utime(os.path.join(landing, f"{i}.parquet"), (1_700_000_000 + i, 1_700_000_000 + i))
     out = str(tmp_path / "out")
     log_stream.start_hourly_plays(log_stream.line_stream(spark, landing, max_files_per_trigger=1), out, str(tmp_path / "ckpt")).awaitTermination()
-    got = sorted((r.window_start.year, r.plays) for r in log_stream.hourly_play_counts(spark, out).collect())
+    return sorted((r.window_start.year, r.plays) for r in log_stream.hourly_play_counts(spark, out).collect())
+
+
+def test_an_event_dated_ahead_makes_no_other_event_late(spark, tmp_path):
+    """The clock of the first two deliveries is a year ahead for one play."""
+    hours = [DAY + datetime.timedelta(hours=i) for i in range(4)]
+    got = _hourly_counts(spark, tmp_path, [(hours[1], [hours[0], YEAR_AHEAD]), (hours[2], [hours[1], YEAR_AHEAD]), (hours[3], [hours[2]])])
     assert got == [(2025, 1), (2025, 1), (2025, 1), (2026, 1)]
+
+
+def test_an_event_dated_ahead_counts_once_however_late_it_comes_again(spark, tmp_path):
+    days = [DAY + datetime.timedelta(days=i) for i in (0, 10, 20, 30)]
+    got = _hourly_counts(spark, tmp_path, [(d, [d, YEAR_AHEAD] if i in (0, 3) else [d]) for i, d in enumerate(days)])
+    assert got == [(2025, 1)] * 4 + [(2026, 1)]
