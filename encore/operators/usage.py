@@ -202,12 +202,14 @@ def plays_enriched(plays: DataFrame, users_one: DataFrame, songs_one: DataFrame,
 def peak_concurrent_plays(events: DataFrame) -> DataFrame:
     """Per UTC day the greatest number of songs playing at once, and its first millisecond.
 
-    A play lasts ``length`` seconds from ``ts``, its end not included. Changes are summed up per
+    A play lasts ``length`` seconds from ``ts``, its end not included; none goes on after the
+    year 9999, whatever length was logged. Changes are summed up per
     millisecond and hour; only one total per hour passes through one task."""
     day_ms, hour_ms = 86_400_000, 3_600_000
-    plays = (events.where((F.col("page") == "NextSong") & F.col("ts").isNotNull() & (F.col("length") > 0))
+    last = F.lit(253_402_300_800_000)  # midnight after 9999-12-31
+    plays = (events.where((F.col("page") == "NextSong") & (F.col("ts") < last) & (F.col("length") > 0))
              .select("userId", "sessionId", "ts", "artist", "song", "length").distinct()
-             .select("ts", (F.col("ts") + 1000 * F.col("length")).cast("bigint").alias("end")))
+             .select("ts", F.least(F.col("ts") + 1000 * F.col("length"), last).cast("bigint").alias("end")))
     day_of = lambda t: F.floor(F.col(t) / day_ms)
     # Each midnight within a play counts as a change by 0, so that days begin with what goes on.
     midnights = (plays.where(day_of("end") > day_of("ts"))
