@@ -4,10 +4,10 @@ Parsing stays in the JVM: each line (or file) is parsed once with ``try_parse_js
 into a VARIANT, and every staging column is read from it by path with
 ``try_variant_get``. Nothing is inferred; the declared schema decides every type.
 
-Why the text is wrapped in ``[`` and ``,0]`` before parsing: the JSON parser stops after
-the first complete value, so ``{..} {..}`` or ``{..}] x`` would silently load as one object.
-With a last element behind the line, "exactly one object" becomes "an array of two whose
-text starts with ``{``", and whatever follows the object breaks that.
+Why the text becomes the first element of an array before parsing: the JSON parser stops
+after the first complete value, so ``{..} {..}`` or ``{..}] x`` would silently load as one
+object. The line's own hash follows as the second element, and whatever stands between the
+object and the hash breaks that.
 
 Conversion rules, per column type:
 
@@ -42,6 +42,9 @@ _NUMBER = r"^-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?$"
 #: Quoted text is skipped whole, so braces in it never count.
 _NEXT_OBJECT = r'\G((?:[^"}]++|"(?:[^"\\]++|\\.)*+"|\}(?![ \t\r\n]*+\{))*+\})[ \t\r\n]*+(?=\{)'
 _STARTS_OBJECT = r"^[ \t\r\n]*\{"
+#: The same within a log line, where any Unicode white space may stand between the objects.
+_NEXT_IN_LINE = (r'(?s)\G((?:[^"}]++|"(?:[^"\\]++|\\.)*+"|\}(?!\p{IsWhite_Space}*+\{))*+\})'
+                 r'\p{IsWhite_Space}*+(?=\{)')
 
 
 def fence(df: DataFrame) -> DataFrame:
@@ -73,8 +76,9 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 
 def one_object(line: Column) -> Column:
     """The VARIANT of a line that is exactly one JSON object, else NULL."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(",0]")))
-    whole = line.rlike(_STARTS_OBJECT) & (F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2)
+    end = F.xxhash64(line)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), end.cast("string"), F.lit("]")))
+    whole = line.rlike(_STARTS_OBJECT) & (F.try_variant_get(wrapped, "$[1]", "bigint") == end)
     return F.when(whole, F.variant_get(wrapped, "$[0]", "variant"))
 
 
@@ -167,6 +171,42 @@ def load_events(lines: DataFrame, paths: Sequence[str] | None = None) -> tuple[D
     return good_events(parsed), event_quarantine(parsed)
 
 
+def _fitted(text: Column, limit: int) -> Column:
+    """The longest beginning of a text that fits into ``limit`` UTF-8 bytes, in whole code points."""
+    data = text.cast("binary")
+    # A code point has four bytes at most, all but its first between 80 and BF.
+    starts_at = lambda at: ~F.hex(F.substring(data, at + 1, 1)).between("80", "BF")
+    cut = F.coalesce(*[F.when(starts_at(n), F.substring(data, 1, n)) for n in range(limit, max(limit - 4, -1), -1)])
+    return F.when(F.octet_length(text) > limit, cut.cast("string")).otherwise(text)
+
+
+def rescue_events(lines: DataFrame) -> DataFrame:
+    """The events that damaged log lines still hold: log_file, line_no, object_no and the 18
+    staging columns.
+
+    A line is read from its start. Each complete JSON object is an event, numbered from 1, as
+    long as only white space stands before it; at the first other text the rest of the line
+    is lost. Values that don't convert become NULL, and texts over their byte limit are cut to
+    the longest beginning that fits. NULL, blank and hopeless lines give no row."""
+    spec = schemas.STAGING_EVENTS
+    allow_repeated_keys(lines.sparkSession)
+    line = F.regexp_replace("line", r"^\p{IsWhite_Space}+", "")
+    matched = lambda group: F.regexp_extract_all("_line", F.lit(_NEXT_IN_LINE), F.lit(group))
+    used = F.aggregate(matched(0), F.lit(0), lambda n, part: n + F.char_length(part))
+    parts = F.concat(matched(1), F.array(F.expr("substring(_line, _used + 1)")))
+    broken = F.array_position(F.transform("_parts", lambda part: one_object(part).isNotNull()), F.lit(False)).cast("int")
+    cut = (lines.select("log_file", "line_no", line.alias("_line")).where(F.startswith("_line", F.lit("{")))
+           .withColumn("_used", used).select("log_file", "line_no", parts.alias("_parts"))
+           .withColumn("_broken", broken))
+    # The first part that is more than an object may still begin with one.
+    readable = F.when(F.col("_broken") > 0, F.slice("_parts", 1, F.col("_broken"))).otherwise(F.col("_parts"))
+    objects = (cut.select("log_file", "line_no", F.posexplode(readable).alias("_at", "_part"))
+               .select("log_file", "line_no", (F.col("_at") + 1).alias("object_no"), F.try_parse_json("_part").alias("_obj")))
+    keep = ["log_file", "line_no", "object_no"]
+    typed = _typed_columns(fence(objects).where(F.col("_obj").isNotNull()), "_obj", spec, default_paths(spec), keep)
+    return typed.select(*keep, *[_fitted(F.col(n), spec.text_limit(n)).alias(n) if spec.text_limit(n) else n for n in spec.names])
+
+
 def parse_song_docs(docs: DataFrame) -> DataFrame:
     """Check and convert every song file.
 
