@@ -1,9 +1,11 @@
 """License scans: a positional index of rare words over license texts.
 
-Each license notice has a key phrase that must stand in a file in full, and is indexed by
-the word of that phrase that is rarest in the scanned files. Every place of an indexed word
-in a file tells where a notice would have to begin; all words of the notice are then
-compared at their relative places. So no notice is missed, whatever else the file holds.
+License texts are kept as passages, so a change in one doesn't shift the words of the next.
+Each passage has a key phrase that must stand in a file in full, and is indexed by the two
+words of that phrase that are rarest in the scanned files. Every place of an indexed word in
+a file tells where the passage would have to begin; beginnings that both words agree on are
+candidates, and there all words of the passage are compared at their relative places. So no
+passage is missed, whatever else the file holds.
 Short license names are found as phrases in any case.
 All steps are DataFrame functions; only word counts of the index leave the executors.
 """
@@ -26,16 +28,28 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Opening words of license notices: label, key phrase, words.
+#: Passages of license texts: label, key phrase, words.
 NOTICES = [
+    ("agpl", "gnu affero general public license", "it under the terms of the gnu affero general public license as published by the free software foundation"),
     ("apache", "apache license", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"),
+    ("apache", "without warranties or conditions of any kind", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied"),
+    ("boost", "any person or organization obtaining a copy", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
     ("bsd", "source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("bsd", "redistributions of source code must retain", "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"),
+    ("bsd", "redistributions in binary form must reproduce", "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution"),
     ("cc-by", "creative commons attribution", "this work is licensed under a creative commons attribution 4 0 international license"),
+    ("cc0", "waived all copyright and related or neighboring rights", "to the extent possible under law the person who associated cc0 with this work has waived all copyright and related or neighboring rights to this work"),
+    ("epl", "eclipse public license", "this program and the accompanying materials are made available under the terms of the eclipse public license"),
     ("gpl", "free software foundation", "it under the terms of the gnu general public license as published by the free software foundation"),
     ("isc", "and or distribute this software", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("lgpl", "gnu lesser general public license", "it under the terms of the gnu lesser general public license as published by the free software foundation"),
     ("mit", "permission is hereby granted free of charge", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("mit", "included in all copies or substantial portions", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
     ("mpl", "mozilla public license", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("unlicense", "free and unencumbered software", "this is free and unencumbered software released into the public domain"),
+    ("unlicense", "dedicate any and all copyright interest", "the author or authors of this software dedicate any and all copyright interest in the software to the public domain"),
+    ("zlib", "held liable for any damages arising from the use", "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("zlib", "must not be misrepresented", "the origin of this software must not be misrepresented you must not claim that you wrote the original software"),
 ]
 
 #: The share of a notice's words that must agree.
@@ -50,13 +64,13 @@ def texts_array(words: list[str]) -> Column:
     return F.split(F.lit(" ".join(words)), " ")
 
 
-def rare_words(files: DataFrame) -> list[str]:
-    """The word of each notice's key phrase that stands in the fewest files (column ``words``)."""
+def rare_words(files: DataFrame) -> list[tuple[str, str]]:
+    """The two words of each notice's key phrase that stand in the fewest files (column ``words``)."""
     vocabulary = sorted({w for _, key, _ in NOTICES for w in key.split()})
     rows = (files.select(F.explode(F.array_intersect("words", texts_array(vocabulary))).alias("word"))
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect())
     times = dict.fromkeys(vocabulary, 0) | {r.word: r.n for r in rows}
-    return [min(key.split(), key=lambda w: (times[w], w)) for _, key, _ in NOTICES]
+    return [tuple(sorted(set(key.split()), key=lambda w: (times[w], w))[:2]) for _, key, _ in NOTICES]
 
 
 def phrase_places(words: Column, phrase: str) -> Column:
@@ -70,11 +84,11 @@ def phrase_places(words: Column, phrase: str) -> Column:
     return F.when(possible, places).otherwise(F.expr("cast(array() as array<int>)"))
 
 
-def notice_matches(words: Column, rare: list[str]) -> Column:
+def notice_matches(words: Column, rare: list[tuple[str, str]]) -> Column:
     """array<struct<label, score>> of the notices found, score being the share of words that agree."""
     key_from = [len(notice[: notice.index(key)].split()) for _, key, notice in NOTICES]
-    entries = F.array(*[F.struct(F.lit(w).alias("word"), F.lit(n).alias("notice"), F.lit(key_from[n] + NOTICES[n][1].split().index(w)).alias("place"))
-                        for n, w in enumerate(rare)])
+    postings = [F.array(*[F.struct(F.lit(pair[i]).alias("word"), F.lit(n).alias("notice"), F.lit(key_from[n] + NOTICES[n][1].split().index(pair[i])).alias("place"))
+                          for n, pair in enumerate(rare)]) for i in range(2)]
     notices = F.array(*[F.struct(F.lit(label).alias("label"), texts_array(notice.split()).alias("words"),
                                  F.lit(key_from[n]).alias("key_from"), F.lit(len(key.split())).alias("key_words"))
                         for n, (label, key, notice) in enumerate(NOTICES)])
@@ -82,11 +96,15 @@ def notice_matches(words: Column, rare: list[str]) -> Column:
     keys = [sorted(set(key.split())) for _, key, _ in NOTICES]
     present = F.array_intersect(texts_array(sorted({w for key in keys for w in key})), words)
     possible = F.exists(F.array(present), lambda p: reduce(or_, [reduce(and_, [F.array_contains(p, w) for w in key]) for key in keys]))
-    places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.get(words, i).isin(rare))
+
     # A notice and the place where it would begin, as one number; beginnings may lie before the text.
-    begins = F.array_distinct(F.flatten(F.transform(places, lambda i: F.transform(
-        F.filter(entries, lambda e: e["word"] == F.get(words, i)),
-        lambda e: e["notice"].cast("long") * (1 << 32) + i - e["place"] + 1000))))
+    def begins(entries: Column, indexed: list[str]) -> Column:
+        places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.get(words, i).isin(indexed))
+        return F.flatten(F.transform(places, lambda i: F.transform(
+            F.filter(entries, lambda e: e["word"] == F.get(words, i)),
+            lambda e: e["notice"].cast("long") * (1 << 32) + i - e["place"] + 1000)))
+
+    agreed = F.array_intersect(*[begins(entries, sorted({pair[i] for pair in rare})) for i, entries in enumerate(postings)])
 
     def judge(code: Column) -> Column:
         notice, begin = F.get(notices, F.floor(code / (1 << 32)).cast("int")), (code % (1 << 32)).cast("int") - 1000
@@ -95,7 +113,7 @@ def notice_matches(words: Column, rare: list[str]) -> Column:
         share = F.size(F.filter(agree, lambda a: a)) / F.size(agree)
         return F.struct(notice["label"].alias("label"), F.when(key, share).otherwise(0.0).alias("score"))
 
-    return F.when(possible, F.filter(F.transform(begins, judge), lambda m: m["score"] >= LEAST)).otherwise(
+    return F.when(possible, F.filter(F.transform(agreed, judge), lambda m: m["score"] >= LEAST)).otherwise(
         F.expr("cast(array() as array<struct<label:string,score:double>>)"))
 
 
