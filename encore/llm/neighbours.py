@@ -194,7 +194,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, *, id_col: str = "vec_id", v
                 yield pa.RecordBatch.from_arrays([pa.array(q_ids[who[best]]), pa.array(ids[rows[best]]), pa.array(score[best])],
                                                  names=["query_id", "id", "score"])
 
-    found = pairs.repartition(64, "size", "shard", "block").mapInArrow(search, "query_id long, id long, score double").distinct()
+    # A walk takes far longer than its bytes suggest, so tasks follow the number of walks.
+    walks = blocks * (vectors.count() // shard_rows + 1)
+    found = pairs.repartition(max(64, walks // 8), "size", "shard", "block").mapInArrow(search, "query_id long, id long, score double").distinct()
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
 
