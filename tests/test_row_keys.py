@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from encore.operators import row_keys
 from encore.operators.row_keys import minimal_keys
 from encore.plans import analysis
 from helpers import duck
@@ -36,3 +37,19 @@ def test_keys_of_the_stored_catalogue(spark, data_root):
     columns = stored.columns
     found = [r.key_columns for r in analysis.staging_row_keys(spark, folder).where("table_name = 'staged_songs'").collect()]
     assert sorted(k.split(",") if k else [] for k in found) == _by_trying_all(stored.fetchall(), columns)
+
+
+def test_only_rows_alike_in_shared_columns_are_grouped_by_every_candidate(spark, monkeypatch):
+    rows = [(i, i % 7, i % 5, i % 3) for i in range(2000)] + [(i, i % 7 + 1, i % 5 + 1, i % 3) for i in range(0, 2000, 100)]
+    grouped, differences = [], row_keys._differences
+
+    def counted(some, candidates):
+        candidates = list(candidates)
+        grouped.append(some.count() * len(candidates))
+        return differences(some, candidates)
+
+    monkeypatch.setattr(row_keys, "_differences", counted)
+    monkeypatch.setattr(row_keys, "FIRST_LOOK_ROWS", 100)
+    found = minimal_keys(spark.createDataFrame(rows, "a int, b int, c int, d int"))
+    assert found == _by_trying_all(rows, ["a", "b", "c", "d"])
+    assert sum(grouped) < 2 * len(rows)
