@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import calendar as cal
+from ..session import stored
 from .keys import sequential_ids
 from .scalars import with_scalars
 from .star import PLAY_PAGE
@@ -71,7 +72,8 @@ def activity_features(rows: DataFrame, exclude_pages=(), end_ts: int | None = No
 
 def _fit_and_score(features: DataFrame, label_col: str, out_col: str) -> DataFrame:
     cols = [c for c in features.columns if c not in ("user_id", label_col)]
-    data = features.fillna(0.0, subset=cols)
+    # One short row per user, read by every training pass and by the scoring.
+    data = stored(features.fillna(0.0, subset=cols), "features")
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="_raw", handleInvalid="keep"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),

@@ -168,3 +168,16 @@ def test_short_factor_lists_are_filled_by_popular_songs(spark):
     recs = models.als_recommendations(plays, catalogue, 4, rank=2)[0.0].collect()
     assert {u: [r.song_id for r in sorted(recs, key=lambda r: r.rank) if r.user_id == u] for u in (1, 2, 3)} == {
         1: ["c", "d", "e", "f"], 2: ["a", "d", "e", "f"], 3: ["d", "e", "f", "g"]}
+
+
+def test_features_are_computed_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(n):
+        made.add(1)
+        return float(n % 4)
+
+    users = spark.range(1, 41).select(F.col("id").cast("int").alias("user_id"), (F.col("id") % 2).cast("double").alias("label"), counted("id").alias("x"))
+    assert models._fit_and_score(users, "label", "p").count() == 40
+    assert made.value == 40
