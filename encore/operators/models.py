@@ -273,10 +273,11 @@ def popularity_recommendations(train: DataFrame, catalogue: DataFrame, k: int =
 
 
 def als_recommendations(train: DataFrame, catalogue: DataFrame, k: int = 10, rank: int = 16,
-                        blends=(0.0,)) -> dict[float, DataFrame]:
+                        blends=(0.0,), users: DataFrame | None = None) -> dict[float, DataFrame]:
     """Top-k unplayed catalogue songs by ALS score, for each popularity blend weight in
     ``blends`` (0 is plain ALS; a blend re-ranks the ALS candidates). One ALS fit serves
-    every blend.
+    every blend. With ``users`` (user_id), the fit still uses all plays, but only these
+    users get lists.
 
     A user who played m songs needs the top k + m scores to keep k unplayed ones. Users
     are grouped by the power of two at or above k + m and each group asks for that many,
@@ -287,6 +288,9 @@ def als_recommendations(train: DataFrame, catalogue: DataFrame, k: int = 10, ran
     sizes = played.groupBy("user_id").agg(F.count(F.lit(1)).alias("_m"))
     depth_class = F.ceil(F.log2(F.col("_m") + k)).cast("int")
     classes = sorted(r[0] for r in sizes.select(depth_class).distinct().collect())
+    popular = popularity_recommendations(train, catalogue, k)
+    if users is not None:
+        sizes, popular = sizes.join(users, "user_id", "left_semi"), popular.join(users, "user_id", "left_semi")
     recs = reduce(DataFrame.unionByName, [
         model.recommendForUserSubset(sizes.where(depth_class == c).select("user_id"), 2 ** c) for c in classes])
     scored = (recs.select("user_id", F.explode("recommendations").alias("r"))
@@ -295,7 +299,7 @@ def als_recommendations(train: DataFrame, catalogue: DataFrame, k: int = 10, ran
     pop = train.groupBy("song_id").agg(F.count(F.lit(1)).alias("_n"))
     top = pop.agg(F.max("_n").alias("_m"))
     with_pop = with_scalars(scored.join(pop, "song_id", "left"), top).cache()
-    popular, out = popularity_recommendations(train, catalogue, k), {}
+    out = {}
     for b in blends:
         blended = with_pop.withColumn("score", F.col("score") + b * F.coalesce(F.col("_n"), F.lit(0)) / F.col("_m"))
         out[b] = _filled_up(_top_unplayed(blended.select("user_id", "song_id", "score"), played, k), popular, k)
@@ -319,11 +323,12 @@ def recommend_songs(plays: DataFrame, catalogue: DataFrame, cutoff_ms: int, k: i
     ``blends``) are compared by hit rate on the last ``validation_days`` of the
     training period, fitted on the days before it; the best is refitted on all training
     plays (popularity wins ties). Plays at or after ``cutoff_ms`` are never read."""
-    train = plays.where(F.col("start_time") < cutoff_ms)
+    train = stored(plays.where(F.col("start_time") < cutoff_ms).select("user_id", "song_id", "start_time"), "training-plays")
     split = cutoff_ms - validation_days * DAY_MS
     fit_part, check_part = train.where(F.col("start_time") < split), train.where(F.col("start_time") >= split)
     scores = {"popularity": hit_rate(popularity_recommendations(fit_part, catalogue, k), check_part)}
-    for b, recs in als_recommendations(fit_part, catalogue, k, blends=blends).items():
+    judged = check_part.select("user_id").distinct()  # the hit rate looks at no other lists
+    for b, recs in als_recommendations(fit_part, catalogue, k, blends=blends, users=judged).items():
         scores[b] = hit_rate(recs, check_part)
     best = max(scores, key=lambda n: (scores[n], n == "popularity"))
     if best == "popularity":

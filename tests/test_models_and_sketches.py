@@ -181,3 +181,20 @@ def test_features_are_computed_once(spark):
     users = spark.range(1, 41).select(F.col("id").cast("int").alias("user_id"), (F.col("id") % 2).cast("double").alias("label"), counted("id").alias("x"))
     assert models._fit_and_score(users, "label", "p").count() == 40
     assert made.value == 40
+
+
+def test_recommendations_read_the_plays_once(spark):
+    made, day = spark.sparkContext.accumulator(0), models.DAY_MS
+
+    @F.udf("long")
+    def counted(n):
+        made.add(1)
+        return n
+
+    rows = [(u, f"s{(u * 3 + i) % 15:02}", (i + 1) * day) for u in range(1, 9) for i in range(10 if u % 2 else 4)]
+    plays = spark.createDataFrame(rows, "user_id int, song_id string, t long").withColumn("start_time", counted("t")).drop("t")
+    catalogue = spark.createDataFrame([(f"s{i:02}",) for i in range(15)], "song_id string")
+    recs = models.recommend_songs(plays, catalogue, 12 * day, k=3).collect()
+    assert Counter(r.user_id for r in recs) == {u: 3 for u in range(1, 9)}
+    assert not {(r.user_id, r.song_id) for r in recs} & {(u, s) for u, s, _ in rows}
+    assert made.value <= 2 * len(rows)
