@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from encore.llm import decontamination, near_copies, personal_data, quality, tokens
 from encore.llm.labelled import training_labels
-from encore.session import scratch_path
+from encore.session import scratch_path, stored
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,10 +39,14 @@ def private_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def tokenized_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents with their token ids, checked by decoding them again."""
+    """All documents with their token ids, checked by decoding them again.
+
+    The ids are stored in between: a task that encodes and decodes keeps two Python
+    workers, each with tables of its own, and executors pay for both.
+    """
     vocabulary = tokens.read_vocabulary(tokens.tokenizer_file())
     encoded = tokens.encode_texts(docs, vocabulary).select(F.col("row").withField("token_ids", F.col("found.ids")).alias("row")).select("row.*")
-    decoded = tokens.decode_texts(encoded, vocabulary, "token_ids")
+    decoded = tokens.decode_texts(stored(encoded, "token-ids"), vocabulary, "token_ids")
     same = F.col("text") == F.coalesce("row.text", F.lit(""))
     checked = F.when(same, F.col("row")).otherwise(F.raise_error(F.lit("a text changed when its tokens were decoded")))
     return decoded.select(checked.alias("row")).select("row.*")

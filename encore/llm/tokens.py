@@ -13,9 +13,9 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,8 @@ from encore.llm.text_batches import Texts, annotate, nested
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                 r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
-#: Words whose tokens a worker remembers at most, and the longest word remembered.
-REMEMBERED, REMEMBERED_LENGTH = 600_000, 40
+#: Words, and pairs of neighbours, that a worker remembers at most before it drops the older half, and the longest word remembered.
+REMEMBERED, REMEMBERED_LENGTH = 1 << 18, 40
 #: Later than the rank of any merge.
 NEVER = 1 << 60
 
@@ -75,7 +75,11 @@ def read_vocabulary(path: str) -> Vocabulary:
 
 
 class Encoder(dict):
-    """Word to token ids, worked out at first use. Words are texts of one word pattern match."""
+    """Word to token ids (the bytes of int32 values), worked out at first use. Words are texts of one word pattern match.
+
+    Several workers share a machine, so what one remembers is bounded. When half of the
+    bound is new, the half before it goes; words in use come back from it without being worked out again.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         import ahocorasick
@@ -92,35 +96,28 @@ class Encoder(dict):
         # The next shorter token that a token begins with.
         self.shorter = {i: next((usable[t[:k]] for k in range(len(t) - 1, 0, -1) if t[:k] in usable), None) for t, i in usable.items()}
         self.rank = {(a, b): r for r, (a, b, _) in enumerate(vocabulary.merges)}
-        self.parts = {c: (a, b, r) for r, (a, b, c) in enumerate(vocabulary.merges)}
-        self.edges: tuple[dict, dict] = {}, {}
+        self.parts = dict.fromkeys(single.values(), (None, None, -1)) | {c: (a, b, r) for r, (a, b, c) in enumerate(vocabulary.merges)}
         self.neighbours: dict[tuple[int, int], bool] = {}
-
-    def edge(self, token: int, side: int) -> list[tuple[int, float, float]]:
-        """The tokens that end (side 1) or begin (side 0) it as it is merged, the last one
-        first: (token, from rank, until rank)."""
-        steps = self.edges[side].get(token)
-        if steps is None:
-            a, b, since = self.parts.get(token, (None, None, -1))
-            below = [] if a is None else self.edge((a, b)[side], side)
-            steps = self.edges[side][token] = [(token, since, NEVER), *((t, f, min(u, since)) for t, f, u in below)]
-        return steps
+        self.older: dict[str, bytes] = {}
 
     def may_follow(self, a: int, b: int) -> bool:
         """Whether merging by rank, leftmost first, leaves the border between a and b alone."""
-        left, right = self.edge(a, 1), self.edge(b, 0)
-        i = j = 0
+        x, y, x_until, y_until = a, b, NEVER, NEVER
+        (_, x_part, x_from), (y_part, _, y_from) = self.parts[x], self.parts[y]
         apart = True
-        while True:  # over all pairs that touch at some rank
-            x, x_from, x_until = left[i]
-            y, y_from, y_until = right[j]
+        while True:  # over all pairs that touch at some rank, the last one first
             rank = self.rank.get((x, y), NEVER)
             if rank < x_until and rank <= y_until and rank != NEVER:
                 apart = False
                 break
             if x_from == y_from == -1:
                 break
-            i, j = (i + 1, j) if x_from > y_from else (i, j + 1)
+            if x_from > y_from:
+                x, x_until = x_part, min(x_until, x_from)
+                _, x_part, x_from = self.parts[x]
+            else:
+                y, y_until = y_part, min(y_until, y_from)
+                y_part, _, y_from = self.parts[y]
         if len(self.neighbours) >= REMEMBERED:
             self.neighbours.clear()
         self.neighbours[a, b] = apart
@@ -158,10 +155,13 @@ class Encoder(dict):
                 token = out.pop()
                 at -= length[token]
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = tuple(self.encode(word))  # the garbage collector skips tuples of numbers
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = array("i", self.encode(word)).tobytes()
         if len(word) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED:
+            if len(self) >= REMEMBERED // 2:
+                self.older = dict(self)
                 self.clear()
             self[word] = ids
         return ids
@@ -176,7 +176,7 @@ def text_encoder(vocabulary: Vocabulary) -> Callable[[str], np.ndarray]:
     special = regex.compile("(" + "|".join(map(regex.escape, sorted(vocabulary.special, key=len, reverse=True))) + ")") if vocabulary.special else None
 
     def plain(text: str) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(encoder.__getitem__, words(text))), dtype=np.int32)
+        return np.frombuffer(b"".join(map(encoder.__getitem__, words(text))), dtype=np.int32)
 
     def encode(text: str) -> np.ndarray:
         if special is None or not special.search(text):
@@ -244,7 +244,7 @@ def decode_texts(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> D
         tokens = [t or b"" for t in vocabulary.tokens]
         return np.frombuffer(b"".join(tokens), dtype=np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in tokens])])
 
-    offsets = per_worker(vocabulary, rows.sparkSession, table)
+    offsets = per_worker(Vocabulary(vocabulary.tokens, [], {}), rows.sparkSession, table)
     given = rows.select(F.struct("*").alias("row"))
 
     def run(batches):
